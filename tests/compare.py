@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -42,6 +43,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm_value(x) for x in v.asDict().values())
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, np.generic):
         return _norm_value(v.item())
     return v
