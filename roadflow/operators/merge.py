@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.schemas import PLATE_READS
+from roadflow.schemas import PLATE_READS, PLATE_READS_BY_DAY
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -25,8 +25,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_with_day(spark: SparkSession, path: str) -> DataFrame:
-    schema = PLATE_READS.add("day", "date")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(PLATE_READS_BY_DAY).parquet(path)
 
 
 def merge_reads_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:

@@ -67,37 +67,60 @@ def with_previous(
     return rest.unionByName(firsts).drop("_bucket")
 
 
-def with_running_sum(
+def with_running(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    value: str,
-    out: str,
+    aggs: dict[str, tuple[str, str]],
     ts: str = "ts",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add `out`: the inclusive running sum of `value` per key in `order`.
+    """Add inclusive running aggregates per key in `order`: aggs = {out: (sum|min|max, column)}.
 
-    Same layout as `with_previous`: a running sum inside each (key, bucket)
-    plus the total of the key's earlier buckets, from a window over the
-    per-bucket sums.
+    Same layout as `with_previous`: the running value inside each (key,
+    bucket) is combined with the aggregate of the key's earlier buckets,
+    taken from a window over the per-bucket summary.
     """
+    funcs = {"sum": F.sum, "min": F.min, "max": F.max}
     b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    b = b.withColumn("_local", F.sum(value).over(in_bucket))
-    totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    for out, (fn, col) in aggs.items():
+        b = b.withColumn(f"_local_{out}", funcs[fn](col).over(in_bucket))
+    totals = b.groupBy(*keys, "_bucket").agg(
+        *[funcs[fn](col).alias(f"_total_{out}") for out, (fn, col) in aggs.items()]
+    )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+        *keys, "_bucket",
+        *[funcs[fn](f"_total_{out}").over(before).alias(f"_offset_{out}") for out, (fn, col) in aggs.items()],
     )
     o = offsets.alias("_o")
     joined = b.alias("_b").join(o, _join_keys(b.alias("_b"), o, keys + ["_bucket"]), "left")
-    return joined.select(
-        *[F.col(f"_b.{name}") for name in df.columns],
-        (F.col("_b._local") + F.col("_o._offset")).alias(out),
-    )
+    combined = []
+    for out, (fn, _) in aggs.items():
+        local, offset = F.col(f"_b._local_{out}"), F.col(f"_o._offset_{out}")
+        if fn == "sum":
+            combined.append((local + F.coalesce(offset, F.lit(0))).alias(out))
+        elif fn == "min":
+            combined.append(F.least(local, offset).alias(out))
+        else:
+            combined.append(F.greatest(local, offset).alias(out))
+    return joined.select(*[F.col(f"_b.{name}") for name in df.columns], *combined)
+
+
+def with_running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    ts: str = "ts",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add `out`: the inclusive running sum of `value` per key in `order`."""
+    return with_running(df, keys, order, {out: ("sum", value)}, ts=ts, bucket_seconds=bucket_seconds)
 
 
 def global_positions(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -99,3 +100,6 @@ TABLES = {
 }
 
 CORRUPT_FLAG = StructField("corrupt", BooleanType(), True)
+
+# Plate reads as stored in day-partitioned tables.
+PLATE_READS_BY_DAY = StructType(PLATE_READS.fields + [StructField("day", DateType(), True)])
