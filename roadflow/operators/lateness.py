@@ -33,7 +33,8 @@ def with_watermark_column(
         arrival_col,
         (F.max("_max_event").over(before) - F.make_interval(secs=F.lit(delay_seconds))).alias(out),
     )
-    return df.join(sized_broadcast(marks, MAX_BROADCAST_INSTANTS), arrival_col, "left")
+    joined = df.join(sized_broadcast(marks, MAX_BROADCAST_INSTANTS), arrival_col, "left")
+    return joined.select(*df.columns, out)
 
 
 def flag_late(df: DataFrame, event_col: str, watermark_col: str = "watermark", out: str = "late") -> DataFrame:
@@ -46,4 +47,4 @@ def drop_late(
 ) -> DataFrame:
     """Rows a stream with this watermark would keep (late rows removed)."""
     marked = flag_late(with_watermark_column(df, event_col, arrival_col, delay_seconds, "_wm"), event_col, "_wm", "_late")
-    return marked.filter(~F.col("_late")).drop("_wm", "_late")
+    return marked.filter(~F.col("_late")).select(*df.columns)

@@ -14,16 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadflow.fs import path_exists
 from roadflow.schemas import PLATE_READS, PLATE_READS_BY_DAY
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_table_with_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLATE_READS_BY_DAY).parquet(path)
 
@@ -31,7 +25,7 @@ def read_table_with_day(spark: SparkSession, path: str) -> DataFrame:
 def merge_reads_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Insert the batch's reads whose read_id is not yet in the table (partitioned by day of ts)."""
     rows = batch.dropDuplicates(["read_id"]).withColumn("day", F.to_date("ts"))
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         known = read_table_with_day(spark, table_path).select("read_id")
         rows = rows.join(known, "read_id", "left_anti")
     rows.select(*PLATE_READS.fieldNames(), "day").write.mode("append").partitionBy("day").parquet(table_path)
@@ -83,12 +77,12 @@ class PassageTable:
         self.markers = os.path.join(path, "batches")
 
     def applied(self) -> set[str]:
-        if not _exists(self.spark, self.markers):
+        if not path_exists(self.spark, self.markers):
             return set()
         return {r[0] for r in self.spark.read.text(self.markers).collect()}
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.data):
+        if not path_exists(self.spark, self.data):
             return None
         return self.spark.read.parquet(self.data)
 
