@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,15 @@ def normalize_country(country: Column | str) -> Column:
     """Trim surrounding white space and upper-case; NULL when nothing is left."""
     c = F.upper(F.regexp_replace(_col(country), r"^\s+|\s+$", ""))
     return F.when(c != "", c)
+
+
+def with_fields_once(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Select `keep` plus `fields`, evaluating the field expressions exactly once per row.
+
+    Filters written later on these fields would otherwise be pushed below
+    the projection with each field's whole expression inlined (a parse
+    repeated for every reference). Producing the fields from a one-row
+    `inline` generator keeps them computed once: predicates on generator
+    output stay above it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

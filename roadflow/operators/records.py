@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.text import empty_to_null, field_fails, typed_field
+from roadflow.functions.text import empty_to_null, field_fails, typed_field, with_fields_once
 from roadflow.functions.timeparse import WIRE_TS_FORMAT, parse_fixed_ts, parse_flexible_ts
 
 TOPIC_COLUMNS = ["kafka_partition", "msg_offset", "msg_time"]
@@ -44,7 +44,7 @@ def _decode(records: DataFrame, fields: list[tuple[str, str]], keep: list[str])
         | (F.size(F.col("_parts")) != len(fields))
         | F.coalesce(F.greatest(*[f.cast("int") for f in fails]) == 1, F.lit(False))
     )
-    return staged.select(*keep, *typed, corrupt.alias("corrupt"))
+    return with_fields_once(staged, keep, [*typed, corrupt.alias("corrupt")])
 
 
 DETECTION_LAYOUT = [("plate", "bigint"), ("gate", "int"), ("lane", "double"), ("ts", "flex_ts"), ("country", "string")]

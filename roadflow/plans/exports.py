@@ -25,7 +25,13 @@ from roadflow.sources.exports import (
     typed_export_lines,
     with_file_day,
 )
-from roadflow.sources.tables import read_export_lines as scan_export_lines
+from roadflow.sources.tables import read_export_lines as _scan_export_lines
+from roadflow.sources.tables import spread
+
+def scan_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines, spread over all cores (lines are long and parsing is CPU-bound)."""
+    return spread(_scan_export_lines(spark, tables_dir))
+
 
 CLEANED_SCHEMA = StructType(
     [StructField("file_day", DateType(), True)] + [f for f in CLEANED_DETECTIONS.fields if f.name != "file_day"]

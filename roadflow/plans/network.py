@@ -35,7 +35,18 @@ FROM ranked WHERE rn = 1
 """
 
 
-def section_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each section reachable from a start gate: start gate, position and km from the start."""
+def chains(road_sections: DataFrame) -> DataFrame:
+    """For each section reachable from a start gate: start gate, position and km from the start.
+
+    The recursion re-reads the section list at every level, so the (small,
+    fixed-size) list is cached for the duration of the walk.
+    """
+    spark = road_sections.sparkSession
+    sections = road_sections.select("entry_gate", "exit_gate", "length_km").cache()
     query = SECTION_CHAINS_SQL.replace("road_sections", "{road_sections}")
-    return spark.sql(query, road_sections=read_road_sections(spark, tables_dir))
+    return spark.sql(query, road_sections=sections)
+
+
+def section_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section chains of the section list in `tables_dir`."""
+    return chains(read_road_sections(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.text import empty_to_null, field_fails, typed_field
+from roadflow.functions.text import empty_to_null, field_fails, typed_field, with_fields_once
 from roadflow.functions.timeparse import parse_flexible_ts
 
 EXPORT_FIELDS = 5
@@ -53,8 +53,8 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     lane = typed_field(raw[2], "double")
     ts = F.when(raw[3] != "", parse_flexible_ts(raw[3]))
     country = empty_to_null(raw[4])
-    parsed = lines.withColumn("_text", text).withColumn("_parts", parts).select(
-        *lines.columns,
+    staged = lines.withColumn("_text", text).withColumn("_parts", parts)
+    parsed = with_fields_once(staged, lines.columns, [
         (F.col("_parts")[0] == "plate").alias("is_header"),
         (F.col("_text") == "").alias("is_empty"),
         F.size("_parts").alias("field_count"),
@@ -64,7 +64,7 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
         ts.alias("ts"),
         country.alias("country"),
         F.struct(*[r.alias(f"f{i}") for i, r in enumerate(raw)]).alias("_raw"),
-    )
+    ])
     fails = (
         field_fails(F.col("_raw.f0"), F.col("plate"))
         | field_fails(F.col("_raw.f1"), F.col("gate"))
