@@ -1,8 +1,10 @@
 import os
+import tempfile
 
 import pytest
 
 from roadflow.session import build_session
+from sample import READ_SCHEMA, SECTION_SCHEMA, read_rows, section_rows
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,27 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_reads(spark):
+    return spark.createDataFrame(read_rows(), READ_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def sample_sections(spark):
+    return spark.createDataFrame(section_rows(), SECTION_SCHEMA)
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="roadflow-test-")
+
+
+def write_tables(spark, folder, reads=None, sections=None):
+    """Write the given DataFrames as a tables folder the jobs can read."""
+    if reads is not None:
+        reads.write.mode("overwrite").parquet(os.path.join(folder, "plate_reads.parquet"))
+    if sections is not None:
+        sections.write.mode("overwrite").parquet(os.path.join(folder, "road_sections.parquet"))
+    return folder
