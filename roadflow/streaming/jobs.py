@@ -216,3 +216,95 @@ def ingest_stream(records: DataFrame, delay: str = "1 day") -> DataFrame:
         .dropDuplicates(fields)
         .select(*fields, F.to_date("ts").alias("day"), F.col("msg_time").alias("first_msg_time"))
     )
+
+
+# -- running the jobs ---------------------------------------------------------
+
+def run_preview(records: DataFrame, checkpoint: str, rows: int = 20, available_now: bool = False) -> StreamingQuery:
+    """Smoke job: decode the detection topic and print each micro-batch."""
+    return sinks.start(decode_detections(records), sinks.preview_writer(rows), checkpoint,
+                       output_mode="append", available_now=available_now)
+
+
+def run_latest_travel_times(records: DataFrame, out_path: str, checkpoint: str, delay: str | None = None,
+                            available_now: bool = False) -> StreamingQuery:
+    """Publish changed plates' latest travel times as speed records (update mode)."""
+    out = speed_records(latest_travel_time_stream(records, delay))
+    return sinks.start(out, sinks.record_file_writer(out_path), checkpoint,
+                       output_mode="update", available_now=available_now)
+
+
+def run_section_presence(records: DataFrame, out_path: str, checkpoint: str, complete: bool = True,
+                         available_now: bool = False) -> StreamingQuery:
+    """Publish net presence per section and window: the whole table each trigger, or only changes."""
+    out = presence_records(presence_stream(records))
+    return sinks.start(out, sinks.record_file_writer(out_path), checkpoint,
+                       output_mode="complete" if complete else "update", available_now=available_now)
+
+
+def run_section_flow(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append finished tumbling windows of section flow to a table."""
+    return sinks.start(section_flow_stream(records), sinks.batch_folder_writer(table_path), checkpoint,
+                       output_mode="append", available_now=available_now)
+
+
+def run_speeding_alerts(records: DataFrame, table_path: str, checkpoint: str, limit_kmh: float = 130.0,
+                        available_now: bool = False) -> StreamingQuery:
+    """Append each speeding traversal to the alert table exactly once."""
+    return sinks.start(speeding_stream(records, limit_kmh), sinks.keyed_append_writer(table_path, PASSAGE_KEY),
+                       checkpoint, output_mode="append", available_now=available_now)
+
+
+def run_dedup_reads(reads: DataFrame, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append each read once to a table partitioned by day of detection."""
+    out = dedup_read_stream(reads).withColumn("day", F.to_date("ts"))
+    return sinks.start(out, sinks.batch_folder_writer(table_path, ["day"]), checkpoint,
+                       output_mode="append", available_now=available_now)
+
+
+def run_gate_counts(reads: DataFrame, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append finished 10-minute windows of reads per gate and lane to a table."""
+    return sinks.start(gate_count_stream(reads), sinks.batch_folder_writer(table_path), checkpoint,
+                       output_mode="append", available_now=available_now)
+
+
+def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+               available_now: bool = False) -> list[StreamingQuery]:
+    """Ingest detections into a day-partitioned table; quarantine records that do not decode."""
+    good = sinks.start(ingest_stream(records), sinks.batch_folder_writer(table_path, ["day"]),
+                       checkpoint + "/table", output_mode="append", available_now=available_now)
+    bad = sinks.start(quarantined_records(records), sinks.batch_folder_writer(quarantine_path),
+                      checkpoint + "/quarantine", output_mode="append", available_now=available_now)
+    return [good, bad]
+
+
+def run_pipeline(spark, detection_records: DataFrame, road_sections: DataFrame, root: str,
+                 available_now: bool = False) -> list[StreamingQuery]:
+    """Detections to passage records, and passage records to speeds and presence.
+
+    Three queries linked by a file-based passage topic under `root`, as the
+    windowed passage changelog cannot feed another aggregation inside one
+    update-mode query. With `available_now` each stage drains before the
+    next one starts.
+    """
+    topic = f"{root}/topics/passages"
+    queries = run_live_passages(detection_records, road_sections, topic, f"{root}/quarantine",
+                                f"{root}/checkpoints/passages", available_now=available_now)
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    passage_feed = read_passage_topic_files(spark, topic)
+    speeds = run_latest_travel_times(passage_feed, f"{root}/topics/speeds", f"{root}/checkpoints/speeds",
+                                     available_now=available_now)
+    presence = run_section_presence(read_passage_topic_files(spark, topic), f"{root}/topics/presence",
+                                    f"{root}/checkpoints/presence", available_now=available_now)
+    return queries + [speeds, presence]
+
+
+def read_passage_topic_files(spark, path: str) -> DataFrame:
+    """Read passage records published by `record_file_writer` back as a stream of topic records."""
+    raw = spark.readStream.schema("value string").option("recursiveFileLookup", "true").parquet(path)
+    return raw.select(
+        F.lit(0).alias("kafka_partition"), F.lit(None).cast("long").alias("msg_offset"),
+        F.current_timestamp().alias("msg_time"), F.lit(None).cast("string").alias("msg_key"), "value",
+    )

@@ -173,3 +173,39 @@ def test_batch_folder_writer_is_idempotent(spark, scratch):
     writer(df, 7)  # the same batch again, as after a failure
     writer(df.limit(1), 8)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_pipeline_publishes_speeds_and_presence(spark, sample_sections, scratch):
+    source = os.path.join(scratch, "source")
+    rows = read_rows()
+    write_records(spark, source, "part-0", detection_records(rows))
+    root = os.path.join(scratch, "pipeline")
+    queries = jobs.run_pipeline(spark, read_record_files(spark, source), sample_sections, root, available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    speeds = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "topics", "speeds"))
+    latest = {}
+    for r in speeds.collect():
+        fields = r["value"].split(",")
+        latest[int(fields[0])] = (int(fields[2]), int(fields[3]), fields[5])
+    assert latest == {515364: (2, 16, "1692.0"), 199201: (26, 10, "720.0"),
+                      3053187: (4, 21, "3084.0"), 4156088: (4, 21, "3084.0")}
+    presence = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "topics", "presence"))
+    assert presence.count() > 0
+
+
+def test_ingest_table_matches_batch_and_quarantines(spark, scratch):
+    source = os.path.join(scratch, "source")
+    t0 = BASE
+    recs = [(0, 0, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),
+            (0, 1, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),  # redelivered
+            (0, 2, t0, None, "6,9x7,1.0,2021-03-01 08:00:00,I"),  # letters in the gate
+            (0, 3, t0, None, None)]
+    write_records(spark, source, "part-0", recs)
+    table, quarantine = os.path.join(scratch, "table"), os.path.join(scratch, "quarantine")
+    for q in jobs.run_ingest(read_record_files(spark, source), table, quarantine, os.path.join(scratch, "ckpt"),
+                             available_now=True):
+        q.awaitTermination()
+    assert [(r["plate"], r["gate"], r["day"]) for r in spark.read.parquet(table).collect()] == [
+        (5, 947, datetime(2021, 3, 1).date())]
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(quarantine).collect()) == [2, 3]
