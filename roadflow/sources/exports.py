@@ -91,3 +91,35 @@ def lines_of_their_day(lines: DataFrame) -> DataFrame:
     return typed.filter(~F.col("corrupt") & (F.to_date("ts") == F.col("file_day"))).select(
         "file_name", "line_no", "file_day", "plate", "gate", "lane", "ts", "country"
     )
+
+
+# Raw export file layout; the time is read as text and parsed strictly.
+RAW_EXPORT_SCHEMA = (
+    "plate BIGINT, gate INT, lane DOUBLE, timestamp STRING, country STRING, raw STRING"
+)
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Scan raw ';'-separated export files (with a header) into typed detections.
+
+    A fixed schema, no inference. Lines that do not fit it keep their text in
+    `raw` (Spark's corrupt-record column) and are flagged `corrupt`; the
+    source file name is kept for day attribution.
+    """
+    df = (
+        spark.read.schema(RAW_EXPORT_SCHEMA)
+        .option("sep", ";")
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "raw")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    ts = parse_flexible_ts(F.regexp_replace(F.col("timestamp"), "\r$", ""))
+    return df.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        "plate", "gate", "lane", ts.alias("ts"),
+        empty_to_null(F.regexp_replace("country", "\r$", "")).alias("country"),
+        (F.col("raw").isNotNull() | (F.col("timestamp").isNotNull() & ts.isNull())).alias("corrupt"),
+        "raw",
+    )

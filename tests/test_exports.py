@@ -59,3 +59,22 @@ def test_cleaning_keeps_own_day_and_rerun_replaces_days(spark, scratch):
     assert [(r["plate"], r["ts"]) for r in only] == [(12, datetime(2021, 3, 12, 1, 0, 0))]
     assert sorted(d for d in os.listdir(out) if d.startswith("file_day=")) == [
         "file_day=2021-03-01", "file_day=2021-03-12"]
+
+
+def test_read_export_files_from_disk(spark, scratch):
+    from roadflow.sources.exports import read_export_files
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "1.03.2021.csv"), "w", encoding="utf-8") as f:
+        f.write("plate;gate;lane;timestamp;country\n")
+        f.write("5;947;1.0;2021-03-01 02:03:52;I\n")
+        f.write("6;359;;2021-03-01 7:05:09;\n")
+        f.write("7;359;1.02021-03-01 02:00:55;D\n")
+    rows = sorted(read_export_files(spark, folder).collect(), key=lambda r: r["plate"])
+    assert [(r["plate"], r["ts"], r["corrupt"]) for r in rows] == [
+        (5, datetime(2021, 3, 1, 2, 3, 52), False),
+        (6, datetime(2021, 3, 1, 7, 5, 9), False),
+        (7, None, True),
+    ]
+    assert rows[0]["file_name"].endswith("1.03.2021.csv")
