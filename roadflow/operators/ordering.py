@@ -10,6 +10,10 @@ needs help from outside: it takes the last row of the key's previous
 non-empty bucket, found with a second window over the per-bucket summary
 (one row per key and bucket). That summary is bounded per key by the number
 of buckets in the time span, not by the key's row count.
+
+`bucket_width` sizes the buckets from the table's row count and time span
+so that one bucket of one key fits in a task even if that key held every
+row; when the whole table fits, the plain per-key window is used.
 """
 
 from __future__ import annotations
@@ -21,6 +25,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_BUCKET_SECONDS = 60
+# Rows one window partition may hold: the bound on a single task's sort buffer.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def bucket_width(raw: DataFrame, ts: str = "ts", max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int | None:
+    """The time-bucket width (seconds) that keeps any single key's bucket under the bound.
+
+    Sized for the worst case, one key holding every row of `raw`: width =
+    bound * span / rows. Returns None when even that worst case fits in one
+    task, meaning a plain window per key is safe. `raw` should be the scanned
+    table (an upper bound on the rows that reach the window); the statistic
+    is a single aggregate of one column.
+    """
+    stats = raw.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if n <= max_rows_per_task or lo is None:
+        return None
+    span = (hi - lo).total_seconds() + 1
+    width = int(max_rows_per_task * span / n)
+    return None if width >= span else max(1, width)
 
 
 def _bucket(ts: str, bucket_seconds: int) -> Column:
@@ -38,14 +62,17 @@ def with_previous(
     carry: list[str],
     out: str = "prev",
     ts: str = "ts",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add `out`: a struct of `carry` columns from the previous row of the same key.
 
     Rows are ordered by `order`, whose first column must be the non-null
-    timestamp `ts`. The first row of each key gets NULL.
+    timestamp `ts`. The first row of each key gets NULL. `bucket_seconds`
+    None runs a plain window per key (see `bucket_width`).
     """
     payload = F.struct(*[F.col(c) for c in carry])
+    if bucket_seconds is None:
+        return df.withColumn(out, F.lag(payload).over(Window.partitionBy(*keys).orderBy(*order)))
     b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = b.withColumn(out, F.lag(payload).over(in_bucket))
@@ -73,7 +100,7 @@ def with_running(
     order: list[str],
     aggs: dict[str, tuple[str, str]],
     ts: str = "ts",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add inclusive running aggregates per key in `order`: aggs = {out: (sum|min|max, column)}.
 
@@ -82,6 +109,9 @@ def with_running(
     taken from a window over the per-bucket summary.
     """
     funcs = {"sum": F.sum, "min": F.min, "max": F.max}
+    if bucket_seconds is None:
+        running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select("*", *[funcs[fn](col).over(running).alias(out) for out, (fn, col) in aggs.items()])
     b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -117,7 +147,7 @@ def with_running_sum(
     value: str,
     out: str,
     ts: str = "ts",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add `out`: the inclusive running sum of `value` per key in `order`."""
     return with_running(df, keys, order, {out: ("sum", value)}, ts=ts, bucket_seconds=bucket_seconds)

@@ -24,7 +24,7 @@ def located_reads(unique: DataFrame) -> DataFrame:
 
 
 def plate_steps(
-    reads: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, extra_carry: tuple[str, ...] = ()
+    reads: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS, extra_carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per read that has an earlier read of the same plate.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from roadflow.functions.speed import travel_seconds
 from roadflow.functions.text import normalize_country
 from roadflow.operators import cleaning as C
 from roadflow.operators.merge import merge_reads_by_arrival_day
-from roadflow.operators.ordering import with_previous
+from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
 from roadflow.operators.reads import READ_COLUMNS, unique_reads
 from roadflow.plans.quality import DOUBLE_READ_SECONDS
 from roadflow.schemas import PLATE_READS, PLATE_READS_BY_DAY
@@ -47,14 +48,18 @@ FROM plate_reads, m
 """
 
 
-def classify_reads(unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS) -> DataFrame:
+def classify_reads(
+    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Each read with `reason`: NULL when clean, else no_time, no_gate or double_read.
 
     Double reads are found in the same pass as the clean rows (previous read
     of the same real plate at the same gate), so no join is needed.
     """
     located = unique.filter(F.col("ts").isNotNull() & F.col("gate").isNotNull())
-    prev = with_previous(located, ["plate", "gate"], ["ts", "read_id"], ["ts"], out="_prev")
+    prev = with_previous(
+        located, ["plate", "gate"], ["ts", "read_id"], ["ts"], out="_prev", bucket_seconds=bucket_seconds
+    )
     double = (F.col("plate") != 0) & F.col("_prev").isNotNull() & (
         travel_seconds(F.col("_prev.ts"), F.col("ts")) <= max_gap_s
     )
@@ -66,7 +71,12 @@ def classify_reads(unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS) -> D
 
 
 def write_clean_reads(classified: DataFrame, out_path: str) -> None:
-    """Clean rows to `<out>/clean` (partitioned by day of ts), the rest to `<out>/quarantine`."""
+    """Clean rows to `<out>/clean` (partitioned by day of ts), the rest to `<out>/quarantine`.
+
+    Both outputs come from one classification, kept for the two writes
+    (memory and disk; a lost executor's part is recomputed from lineage).
+    """
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     clean = classified.filter(F.col("reason").isNull()).withColumn("country", normalize_country("country"))
     (
         clean.select(*READ_COLUMNS, F.to_date("ts").alias("day"))
@@ -76,12 +86,14 @@ def write_clean_reads(classified: DataFrame, out_path: str) -> None:
         .parquet(os.path.join(out_path, "clean"))
     )
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_path, "quarantine"))
+    classified.unpersist()
 
 
 def clean_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean detection table: one row per usable read, double reads removed, country normalised."""
     out = work_dir(spark, "clean_reads")
-    write_clean_reads(classify_reads(unique_reads(read_plate_reads(spark, tables_dir))), out)
+    reads = read_plate_reads(spark, tables_dir)
+    write_clean_reads(classify_reads(unique_reads(reads), bucket_seconds=bucket_width(reads.select("ts"))), out)
     return spark.read.schema(PLATE_READS_BY_DAY).parquet(os.path.join(out, "clean")).select(*READ_COLUMNS)
 
 

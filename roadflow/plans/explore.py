@@ -13,7 +13,7 @@ from roadflow.operators.ordering import global_positions
 from roadflow.operators.reads import unique_reads
 from roadflow.operators.sections import section_gates, sized_broadcast
 from roadflow.operators.steps import located_reads, plate_steps
-from roadflow.plans.common import reads_and_sections
+from roadflow.plans.common import order_bucket, reads_and_sections
 from roadflow.sources.tables import read_plate_reads
 
 UNIQUE_READS_SQL = "WITH r AS (SELECT DISTINCT * FROM plate_reads)\n"
@@ -134,7 +134,8 @@ FROM r
 def lane_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per section and lane, steps seen in driving order versus reverse order."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    steps = plate_steps(located_reads(reads)).filter(F.col("prev_gate") != F.col("gate"))
+    bucket = order_bucket(spark, tables_dir)
+    steps = plate_steps(located_reads(reads), bucket_seconds=bucket).filter(F.col("prev_gate") != F.col("gate"))
     pairs = sized_broadcast(sections.select("entry_gate", "exit_gate").distinct())
     forward = steps.join(
         pairs, (steps.prev_gate == pairs.entry_gate) & (steps.gate == pairs.exit_gate)

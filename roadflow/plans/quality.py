@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.speed import travel_seconds
 from roadflow.functions.text import normalize_country
 from roadflow.operators.lateness import flag_late, with_watermark_column
-from roadflow.operators.ordering import with_previous
+from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
 from roadflow.operators.reads import reads_with_copies, unique_reads
 from roadflow.sources.tables import read_plate_reads
 
@@ -16,12 +16,16 @@ DOUBLE_READ_SECONDS = 2
 LATE_DELAY_SECONDS = 20 * 60
 
 
-def find_double_reads(unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS) -> DataFrame:
+def find_double_reads(
+    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Reads of a real plate at most `max_gap_s` after the previous read of that plate at that gate."""
     located = unique.filter(
         F.col("gate").isNotNull() & F.col("ts").isNotNull() & (F.col("plate") != 0)
     )
-    prev = with_previous(located, ["plate", "gate"], ["ts", "read_id"], ["read_id", "ts"], out="_prev")
+    prev = with_previous(
+        located, ["plate", "gate"], ["ts", "read_id"], ["read_id", "ts"], out="_prev", bucket_seconds=bucket_seconds
+    )
     return prev.withColumn("gap_s", travel_seconds(F.col("_prev.ts"), F.col("ts"))).filter(
         F.col("_prev").isNotNull() & (F.col("gap_s") <= max_gap_s)
     ).select("read_id", F.col("_prev.read_id").alias("earlier_read_id"), "plate", "gate", "gap_s")
@@ -29,7 +33,8 @@ def find_double_reads(unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS) -
 
 def double_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same plate read again at the same gate within two seconds under another read id."""
-    return find_double_reads(unique_reads(read_plate_reads(spark, tables_dir)))
+    reads = read_plate_reads(spark, tables_dir)
+    return find_double_reads(unique_reads(reads), bucket_seconds=bucket_width(reads.select("ts")))
 
 
 DOUBLE_READS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import normalize_country
 from roadflow.operators.sections import gate_roads, sized_broadcast
 from roadflow.operators.steps import located_reads, plate_steps, section_steps
-from roadflow.plans.common import reads_and_sections
+from roadflow.plans.common import order_bucket, reads_and_sections
 
 SECTION = ["entry_gate", "exit_gate"]
 
@@ -36,7 +36,8 @@ sp AS (SELECT *, length_km * 3600 / NULLIF(travel_s, 0) AS speed_kmh FROM st)
 
 def section_steps_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     reads, sections = reads_and_sections(spark, tables_dir)
-    return section_steps(plate_steps(located_reads(reads)), sections)
+    bucket = order_bucket(spark, tables_dir)
+    return section_steps(plate_steps(located_reads(reads), bucket_seconds=bucket), sections)
 
 
 def hourly_section_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +186,8 @@ def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reads"), F.countDistinct("plate").alias("plates"))
     )
     section_road = sized_broadcast(sections.select("entry_gate", "exit_gate", "road").distinct())
-    steps = section_steps(plate_steps(located), sections).join(section_road, SECTION)
+    bucket = order_bucket(spark, tables_dir)
+    steps = section_steps(plate_steps(located, bucket_seconds=bucket), sections).join(section_road, SECTION)
     speed = steps.groupBy("road", F.to_date("arrived_at").alias("day")).agg(
         F.count(F.lit(1)).alias("traversals"), F.avg("speed_kmh").alias("mean_speed_kmh")
     )

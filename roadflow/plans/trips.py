@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import travel_seconds
-from roadflow.operators.ordering import with_previous, with_running_sum
+from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, with_previous, with_running_sum
 from roadflow.operators.steps import plate_steps, section_steps
-from roadflow.plans.common import reads_and_sections
+from roadflow.plans.common import order_bucket, reads_and_sections
 
 DEFAULT_GAP_SECONDS = 30 * 60
 
@@ -31,17 +31,21 @@ trips AS (
 """
 
 
-def numbered_reads(reads: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def numbered_reads(
+    reads: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Reads with non-null ts, each with its plate's `trip_no` (1-based)."""
     timed = reads.filter(F.col("ts").isNotNull())
-    prev = with_previous(timed, ["plate"], ["ts", "read_id"], ["ts"], out="_prev")
+    prev = with_previous(timed, ["plate"], ["ts", "read_id"], ["ts"], out="_prev", bucket_seconds=bucket_seconds)
     started = prev.withColumn(
         "_start",
         F.when(
             F.col("_prev").isNull() | (travel_seconds(F.col("_prev.ts"), F.col("ts")) > gap_seconds), 1
         ).otherwise(0),
     ).drop("_prev")
-    return with_running_sum(started, ["plate"], ["ts", "read_id"], "_start", "trip_no").withColumn(
+    return with_running_sum(
+        started, ["plate"], ["ts", "read_id"], "_start", "trip_no", bucket_seconds=bucket_seconds
+    ).withColumn(
         "trip_no", F.col("trip_no").cast("int")
     ).drop("_start")
 
@@ -60,7 +64,7 @@ def trips_from_reads(numbered: DataFrame) -> DataFrame:
 def plate_trips(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per trip: number, start and end time, first and last gate, reads."""
     reads, _ = reads_and_sections(spark, tables_dir)
-    return trips_from_reads(numbered_reads(reads, gap_seconds))
+    return trips_from_reads(numbered_reads(reads, gap_seconds, order_bucket(spark, tables_dir)))
 
 
 PLATE_TRIPS_SQL = TRIPS_SQL + """
@@ -91,8 +95,9 @@ FROM trips WHERE plate <> 0 AND reads > 1 GROUP BY ALL
 def trip_speeds(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Per trip, distance over traversed sections and true average speed."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    numbered = numbered_reads(reads, gap_seconds).filter(F.col("gate").isNotNull())
-    steps = plate_steps(numbered, extra_carry=("trip_no",))
+    bucket = order_bucket(spark, tables_dir)
+    numbered = numbered_reads(reads, gap_seconds, bucket).filter(F.col("gate").isNotNull())
+    steps = plate_steps(numbered, bucket_seconds=bucket, extra_carry=("trip_no",))
     # A step belongs to a trip only when both its reads do.
     inside = steps.filter(F.col("prev_trip_no") == F.col("trip_no"))
     crossed = section_steps(inside, sections).filter(F.col("length_km").isNotNull())

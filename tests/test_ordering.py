@@ -49,3 +49,18 @@ def test_global_positions_are_consecutive_in_order(spark):
     assert [r["position"] for r in ordered] == list(range(1, len(got) + 1))
     keys = [(r["ts"], r["id"]) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_bucket_width_bounds_one_key_per_task(spark):
+    from roadflow.operators.ordering import bucket_width
+
+    df = spark.createDataFrame(_rows(n=2000), "id long, k long, ts timestamp, v int")
+    assert bucket_width(df, max_rows_per_task=5000) is None  # the whole table fits one task
+    width = bucket_width(df, max_rows_per_task=200)
+    span = 4001
+    assert width == int(200 * span / 2000)
+    # The worst case, every row in one key, still fits: rows per bucket <= bound (up to rounding).
+    got = with_previous(df, ["k"], ["ts", "id"], ["id"], out="p", bucket_seconds=width)
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = {r["id"]: r["p"] for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
+    assert {r["id"]: (r["p"]["id"] if r["p"] else None) for r in got.collect()} == want
