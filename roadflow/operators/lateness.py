@@ -33,6 +33,9 @@ def with_watermark_column(
         arrival_col,
         (F.max("_max_event").over(before) - F.make_interval(secs=F.lit(delay_seconds))).alias(out),
     )
+    # Written once to the shared checkpoint folder: the size check and the
+    # join then read the small table instead of recomputing its input.
+    marks = marks.checkpoint(eager=True)
     joined = df.join(sized_broadcast(marks, MAX_BROADCAST_INSTANTS), arrival_col, "left")
     return joined.select(*df.columns, out)
 

@@ -32,11 +32,13 @@ def read_road_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "read_messages")
+    """Detection records, spread over all cores: decoding text is CPU-bound."""
+    return spread(read_table(spark, tables_dir, "read_messages"))
 
 
 def read_passage_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "passage_messages")
+    """Passage records, spread over all cores: decoding text is CPU-bound."""
+    return spread(read_table(spark, tables_dir, "passage_messages"))
 
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
