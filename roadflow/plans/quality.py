@@ -192,3 +192,24 @@ def distinct_plates_per_gate_day(spark: SparkSession, tables_dir: str) -> DataFr
     """Per gate and day: exact distinct reads and an estimate of distinct plates."""
     sketches = plates_sketch_per_gate_day(read_plate_reads(spark, tables_dir))
     return sketches.select("gate", "day", "reads", F.hll_sketch_estimate("plates_sketch").alias("plates"))
+
+
+def distinct_plates_per_gate_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gate and ISO week (starting Monday): reads and estimated distinct plates.
+
+    Built by merging the daily plate sketches of each gate (`hll_union_agg`),
+    the way a dashboard rolls days up into longer periods without
+    rescanning the reads. A plate seen on several days of the week counts once.
+    """
+    daily = plates_sketch_per_gate_day(read_plate_reads(spark, tables_dir))
+    weekly = daily.groupBy("gate", F.date_trunc("week", "day").cast("date").alias("week")).agg(
+        F.sum("reads").alias("reads"), F.hll_union_agg("plates_sketch").alias("_sketch")
+    )
+    return weekly.select("gate", "week", "reads", F.hll_sketch_estimate("_sketch").alias("plates"))
+
+
+DISTINCT_PLATES_PER_GATE_WEEK_EXACT_SQL = """
+WITH r AS (SELECT DISTINCT read_id, plate, gate, ts FROM plate_reads WHERE gate IS NOT NULL AND ts IS NOT NULL)
+SELECT gate, CAST(date_trunc('week', ts) AS DATE) AS week, count(*) AS reads, count(DISTINCT plate) AS plates
+FROM r GROUP BY ALL
+"""

@@ -37,3 +37,17 @@ def test_speed_quantiles_within_rank_error(spark, sf_small):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_weekly_plates_merge_daily_sketches(spark, sf_mid):
+    from compare import duck
+
+    from roadflow.plans.quality import DISTINCT_PLATES_PER_GATE_WEEK_EXACT_SQL, distinct_plates_per_gate_week
+
+    got = {(r["gate"], r["week"]): (r["reads"], r["plates"]) for r in distinct_plates_per_gate_week(spark, sf_mid).collect()}
+    exact = duck(sf_mid).execute(DISTINCT_PLATES_PER_GATE_WEEK_EXACT_SQL).fetchall()
+    assert len(got) == len(exact)
+    for gate, week, reads, plates in exact:
+        n_reads, est = got[(gate, week)]
+        assert n_reads == reads
+        assert est == plates if plates < 100 else abs(est - plates) <= 0.05 * plates
