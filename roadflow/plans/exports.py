@@ -38,9 +38,16 @@ CLEANED_SCHEMA = StructType(
 )
 
 
-def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed detections of every data line, flagging malformed ones."""
-    return typed_export_lines(scan_export_lines(spark, tables_dir))
+def read_export_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed detections of every data line, flagging malformed ones.
+
+    Corrupt lines also go to a quarantine output (`quarantine_path`, by
+    default a fresh folder under the shared checkpoint folder).
+    """
+    typed = typed_export_lines(scan_export_lines(spark, tables_dir)).checkpoint(eager=True)
+    target = quarantine_path or os.path.join(work_dir(spark, "read_export_lines"), "quarantine")
+    typed.filter("corrupt").write.mode("overwrite").parquet(target)
+    return typed
 
 
 def file_day_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

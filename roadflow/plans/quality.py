@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from roadflow.functions.text import normalize_country
 from roadflow.operators.lateness import flag_late, with_watermark_column
 from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
 from roadflow.operators.reads import reads_with_copies, unique_reads
+from roadflow.session import work_dir
 from roadflow.sources.tables import read_plate_reads
 
 DOUBLE_READ_SECONDS = 2
@@ -127,15 +130,23 @@ def late_read_flags(reads: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -
     return flag_late(marked, "ts").select("read_id", "ts", "received_at", "watermark", "late")
 
 
-def drop_late_reads(spark: SparkSession, tables_dir: str, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
-    """Every read with its watermark (arrival order, 20-minute delay) and late flag."""
-    return late_read_flags(unique_reads(read_plate_reads(spark, tables_dir)), delay_seconds)
+def drop_late_reads(
+    spark: SparkSession, tables_dir: str, delay_seconds: int = LATE_DELAY_SECONDS, late_path: str | None = None
+) -> DataFrame:
+    """Every read with its watermark (arrival order, 20-minute delay) and late flag.
+
+    Late reads also go to a side output (`late_path`, by default a fresh
+    folder under the shared checkpoint folder).
+    """
+    flags = late_read_flags(unique_reads(read_plate_reads(spark, tables_dir)), delay_seconds)
+    flags = flags.checkpoint(eager=True)
+    write_late_reads(flags, late_path or os.path.join(work_dir(spark, "drop_late_reads"), "late"))
+    return flags
 
 
-def split_late_reads(flags: DataFrame, late_path: str) -> DataFrame:
-    """Write late reads to a side output at `late_path`; return the on-time reads."""
+def write_late_reads(flags: DataFrame, late_path: str) -> None:
+    """Write the late reads of `flags` to a side output at `late_path`."""
     flags.filter("late").write.mode("overwrite").parquet(late_path)
-    return flags.filter(~F.col("late"))
 
 
 DROP_LATE_READS_SQL = """

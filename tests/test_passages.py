@@ -108,3 +108,20 @@ def test_load_sections_flags(spark):
     assert out[(3, 3, 1.0)] == (False, False)
     assert out[(4, 5, 1.0)] == (False, False)
     assert out[(1, 7, 0.0)] == (False, True)
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark, sf_small):
+    from roadflow.sources.tables import read_plate_reads, read_road_sections
+
+    reads = read_plate_reads(spark, sf_small)
+    sections = read_road_sections(spark, sf_small)
+
+    def latest(df):
+        from roadflow.operators.reads import unique_reads
+
+        t = P.traversals(passages_of(unique_reads(df), sections))
+        return sorted(tuple(r) for r in P.latest_speeds(t).collect())
+
+    base = latest(reads)
+    assert base == latest(reads.repartition(7))
+    assert base == latest(reads.orderBy(F.rand(seed=11)).coalesce(3))
