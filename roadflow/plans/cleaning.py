@@ -16,7 +16,7 @@ from roadflow.operators.merge import merge_reads_by_arrival_day
 from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
 from roadflow.operators.reads import READ_COLUMNS, unique_reads
 from roadflow.plans.quality import DOUBLE_READ_SECONDS
-from roadflow.schemas import PLATE_READS, PLATE_READS_BY_DAY
+from roadflow.schemas import PLATE_READS_BY_DAY
 from roadflow.session import work_dir
 from roadflow.sources.tables import read_plate_reads
 

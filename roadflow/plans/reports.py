@@ -8,7 +8,6 @@ a lazy DataFrame. The SQL constants state the same results in portable SQL
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.operators import passages as P
 from roadflow.operators.matching import match_sections

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from roadflow.operators.clustering import assign_clusters, fit_vehicle_clusters, scaled_features
+from roadflow.operators.clustering import assign_clusters, fit_vehicle_clusters
 from roadflow.plans.clusters import vehicle_clusters
 
 

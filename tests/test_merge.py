@@ -1,7 +1,7 @@
 """Merges into Parquet tables: batch by batch equals all at once, and re-applying is harmless."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
