@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.window import Window
+from roadflow.operators.ordering import with_running
 from roadflow.operators.passages import LATEST_ORDER
 
 SIZE = "20 minutes"
@@ -37,27 +37,32 @@ def windowed_passages(matched: DataFrame, size: str = SIZE, slide: str = SLIDE)
     )
 
 
-def passage_updates(matched: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+def passage_updates(
+    matched: DataFrame, size: str = SIZE, slide: str = SLIDE, bucket_seconds: int | None = None
+) -> DataFrame:
     """The changelog a stream emits when each read is processed on its own.
 
     For each read and each window and section it falls in: the passage of
     that window, plate and section over the reads up to and including it in
-    (ts, read_id) order. Each group is confined to one time window, so even
-    the busiest plate contributes at most one window's reads at one section
-    to a group; a plain window function is enough.
+    (ts, read_id) order, as a running count and minimum. Groups are confined
+    to one time window; when the table is large enough for even that to
+    overflow a task (`bucket_width`), the running aggregate is bucketed.
     """
     rows = matched.filter(F.col("entry_gate").isNotNull() & F.col("ts").isNotNull())
     windowed = rows.select(
         "read_id", "plate", "entry_gate", "exit_gate", "length_km", "ts",
         F.window("ts", size, slide).alias("w"),
-    ).select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).drop("w")
-    group = Window.partitionBy(*PASSAGE_GROUP)
-    running = group.orderBy("ts", "read_id")
-    return windowed.select(
+    ).select(
+        "*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.lit(1).alias("_one")
+    ).drop("w")
+    running = with_running(
+        windowed, PASSAGE_GROUP, ["ts", "read_id"],
+        {"sightings": ("sum", "_one"), "departed_at": ("min", "ts")},
+        bucket_seconds=bucket_seconds,
+    )
+    return running.select(
         "read_id", "window_start", "window_end", "plate", "entry_gate", "exit_gate", "length_km",
-        F.min("ts").over(group).alias("departed_at"),
-        F.col("ts").alias("arrived_at"),
-        F.row_number().over(running).cast("long").alias("sightings"),
+        "departed_at", F.col("ts").alias("arrived_at"), F.col("sightings").cast("long").alias("sightings"),
     )
 
 

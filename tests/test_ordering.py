@@ -64,3 +64,15 @@ def test_bucket_width_bounds_one_key_per_task(spark):
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = {r["id"]: r["p"] for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
     assert {r["id"]: (r["p"]["id"] if r["p"] else None) for r in got.collect()} == want
+
+
+def test_bucketed_passage_updates_match_plain(spark, sf_small):
+    from roadflow.operators.matching import match_sections
+    from roadflow.operators.windows import passage_updates
+    from roadflow.sources.tables import read_plate_reads, read_road_sections
+
+    matched = match_sections(read_plate_reads(spark, sf_small).dropDuplicates(["read_id"]),
+                             read_road_sections(spark, sf_small))
+    plain = sorted(tuple(r) for r in passage_updates(matched).collect())
+    bucketed = sorted(tuple(r) for r in passage_updates(matched, bucket_seconds=30).collect())
+    assert plain == bucketed
