@@ -209,3 +209,46 @@ def test_ingest_table_matches_batch_and_quarantines(spark, scratch):
     assert [(r["plate"], r["gate"], r["day"]) for r in spark.read.parquet(table).collect()] == [
         (5, 947, datetime(2021, 3, 1).date())]
     assert sorted(r["msg_offset"] for r in spark.read.parquet(quarantine).collect()) == [2, 3]
+
+
+def test_latest_travel_time_stream_matches_batch(spark, scratch):
+    from roadflow.plans.records import latest_travel_times
+
+    source = os.path.join(scratch, "source")
+    t0 = BASE
+    recs = [
+        passage_record(1, 10, 11, 5.0, t0, t0 + timedelta(seconds=150), 2),
+        passage_record(1, 11, 12, 7.0, t0 + timedelta(seconds=150), t0 + timedelta(seconds=360), 2),
+        passage_record(1, 11, 12, 7.0, t0 + timedelta(seconds=150), t0 + timedelta(seconds=360), 2),  # copy
+        passage_record(2, 10, 11, 5.0, t0, t0, 2),  # zero duration: NULL speed
+        passage_record(3, 10, 11, 5.0, t0, t0, 1),  # one sighting: not a traversal
+    ]
+    rows = [(0, i, t0 + timedelta(seconds=i), "k", v) for i, v in enumerate(recs)]
+    for i, row in enumerate(rows):
+        write_records(spark, source, f"part-{i}", [row])
+    final = {}
+
+    def apply(batch, batch_id):
+        for r in batch.collect():
+            final[r["plate"]] = (r["entry_gate"], r["exit_gate"], r["travel_s"], r["speed_kmh"])
+
+    stream = jobs.latest_travel_time_stream(read_record_files(spark, source, max_files_per_trigger=2))
+    drain(sinks.start(stream, apply, os.path.join(scratch, "ckpt"), output_mode="update", available_now=True))
+    batch = latest_travel_times(decode_passages(spark.createDataFrame(rows, TOPIC_RECORDS)).filter(~F.col("corrupt")))
+    want = {r["plate"]: (r["entry_gate"], r["exit_gate"], r["travel_s"], r["speed_kmh"]) for r in batch.collect()}
+    assert final == want == {1: (11, 12, 210, 120.0), 2: (10, 11, 0, None)}
+
+
+def test_gate_count_stream_counts_distinct_plates(spark, scratch):
+    source = os.path.join(scratch, "source")
+    t0 = BASE
+    first = [(1, 5, 10, 1.0, t0, "I", t0), (2, 5, 10, 1.0, t0 + timedelta(seconds=30), "I", t0),
+             (3, 6, 10, 1.0, t0 + timedelta(seconds=60), "I", t0), (3, 6, 10, 1.0, t0 + timedelta(seconds=60), "I", t0)]
+    later = [(4, 7, 10, 1.0, t0 + timedelta(hours=1), "I", t0 + timedelta(hours=1))]
+    land(spark.createDataFrame(first, READ_SCHEMA), source, "part-0")
+    land(spark.createDataFrame(later, READ_SCHEMA), source, "part-1")
+    out = []
+    stream = jobs.gate_count_stream(read_plate_read_files(spark, source, max_files_per_trigger=1))
+    drain(sinks.start(stream, lambda b, i: out.extend(b.collect()), os.path.join(scratch, "ckpt"),
+                      output_mode="append", available_now=True))
+    assert [(r["window_start"], r["gate"], r["reads"], r["plates"]) for r in out] == [(t0, 10, 3, 2)]
