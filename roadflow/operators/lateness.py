@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadflow.operators.sections import sized_broadcast
+from roadflow.session import checkpointed
 
 # Distinct arrival instants we are willing to broadcast (about 58 days of seconds).
 MAX_BROADCAST_INSTANTS = 5_000_000
@@ -35,7 +36,7 @@ def with_watermark_column(
     )
     # Written once to the shared checkpoint folder: the size check and the
     # join then read the small table instead of recomputing its input.
-    marks = marks.checkpoint(eager=True)
+    marks = checkpointed(marks)
     joined = df.join(sized_broadcast(marks, MAX_BROADCAST_INSTANTS), arrival_col, "left")
     return joined.select(*df.columns, out)
 

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadflow.session import checkpointed
+
 DEFAULT_BUCKET_SECONDS = 60
 # Rows one window partition may hold: the bound on a single task's sort buffer.
 MAX_ROWS_PER_TASK = 2_000_000
@@ -162,7 +164,7 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position")
     earlier partitions (a table with one row per partition) plus its index
     within its own partition.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_index", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

@@ -17,7 +17,7 @@ from roadflow.operators.clustering import (
 from roadflow.operators.matching import match_sections
 from roadflow.operators.passages import plate_passages, traversals
 from roadflow.plans.common import reads_and_sections
-from roadflow.session import work_dir
+from roadflow.session import checkpointed, work_dir
 
 DEFAULT_SPLIT = "2021-03-05 00:00:00"
 
@@ -30,7 +30,7 @@ def features_of(reads: DataFrame, sections: DataFrame) -> DataFrame:
 def vehicle_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Cluster plates by mean traversal speed and count; the model and centres are saved."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    features = features_of(reads, sections).checkpoint()
+    features = checkpointed(features_of(reads, sections))
     out = work_dir(spark, "vehicle_clusters")
     model = fit_vehicle_clusters(features, os.path.join(out, "model"), k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
@@ -45,7 +45,7 @@ def assign_vehicle_clusters(
     cut = F.lit(str(split)).cast("timestamp")
     out = work_dir(spark, "assign_vehicle_clusters")
     model_path = os.path.join(out, "model")
-    early = features_of(reads.filter(F.col("ts") < cut), sections).checkpoint()
+    early = checkpointed(features_of(reads.filter(F.col("ts") < cut), sections))
     model = fit_vehicle_clusters(early, model_path, k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
     late = features_of(reads.filter(F.col("ts") >= cut), sections)

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from roadflow.functions.timeparse import combine_day_time
 from roadflow.schemas import CLEANED_DETECTIONS
-from roadflow.session import work_dir
+from roadflow.session import checkpointed, work_dir
 from roadflow.sources.exports import (
     file_day,
     lines_of_their_day,
@@ -44,7 +44,7 @@ def read_export_lines(spark: SparkSession, tables_dir: str, quarantine_path: str
     Corrupt lines also go to a quarantine output (`quarantine_path`, by
     default a fresh folder under the shared checkpoint folder).
     """
-    typed = typed_export_lines(scan_export_lines(spark, tables_dir)).checkpoint(eager=True)
+    typed = checkpointed(typed_export_lines(scan_export_lines(spark, tables_dir)))
     target = quarantine_path or os.path.join(work_dir(spark, "read_export_lines"), "quarantine")
     typed.filter("corrupt").write.mode("overwrite").parquet(target)
     return typed

@@ -12,7 +12,7 @@ from roadflow.functions.text import normalize_country
 from roadflow.operators.lateness import flag_late, with_watermark_column
 from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
 from roadflow.operators.reads import reads_with_copies, unique_reads
-from roadflow.session import work_dir
+from roadflow.session import checkpointed, work_dir
 from roadflow.sources.tables import read_plate_reads
 
 DOUBLE_READ_SECONDS = 2
@@ -139,7 +139,7 @@ def drop_late_reads(
     folder under the shared checkpoint folder).
     """
     flags = late_read_flags(unique_reads(read_plate_reads(spark, tables_dir)), delay_seconds)
-    flags = flags.checkpoint(eager=True)
+    flags = checkpointed(flags)
     write_late_reads(flags, late_path or os.path.join(work_dir(spark, "drop_late_reads"), "late"))
     return flags
 

@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -76,7 +76,19 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Pin the settings results depend on, leaving sizing settings alone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def prepare_session(spark: SparkSession) -> None:
+    """Pin what results depend on: UTC day and hour boundaries, and a checkpoint folder.
+
+    All times in the data and in results are UTC, so the session clock is
+    pinned to UTC whatever the caller's default. Sizing settings are left
+    to the cluster.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df.checkpoint(eager=True)` into the shared checkpoint folder (set up if missing)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

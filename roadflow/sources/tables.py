@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.schemas import TABLES
+from roadflow.session import prepare_session
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,6 +21,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table with its fixed schema (no inference)."""
+    prepare_session(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
