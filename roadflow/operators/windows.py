@@ -66,6 +66,11 @@ def passage_updates(
     )
 
 
+def with_presence(df: DataFrame) -> DataFrame:
+    """presence = -1 for a traversal (exactly two sightings), +1 for anything else, NULL included."""
+    return df.withColumn("presence", F.when(F.col("sightings") == 2, -1).otherwise(1))
+
+
 def presence_from_updates(updates: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
     """Net presence per section and arrival window from passage updates.
 
@@ -75,10 +80,10 @@ def presence_from_updates(updates: DataFrame, size: str = SIZE, slide: str = SLI
     """
     order = F.struct("arrived_at", "read_id")
     first = updates.groupBy(*PASSAGE_KEY).agg(F.min_by("sightings", order).alias("sightings"))
-    presence = F.when(F.col("sightings") == 2, -1).otherwise(1)
     return (
-        first.groupBy(F.window("arrived_at", size, slide).alias("w"), "entry_gate", "exit_gate")
-        .agg(F.sum(presence).cast("long").alias("net_presence"))
+        with_presence(first)
+        .groupBy(F.window("arrived_at", size, slide).alias("w"), "entry_gate", "exit_gate")
+        .agg(F.sum("presence").cast("long").alias("net_presence"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "entry_gate", "exit_gate", "net_presence")
     )

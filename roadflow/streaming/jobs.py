@@ -32,7 +32,7 @@ from roadflow.operators.records import (
     encode_fields,
     render_ts,
 )
-from roadflow.operators.windows import windowed_passages
+from roadflow.operators.windows import windowed_passages, with_presence
 from roadflow.streaming import sinks
 
 DELAY = "20 minutes"
@@ -43,11 +43,21 @@ FLOW_WINDOW = "10 minutes"
 
 # -- detections to passages ------------------------------------------------
 
+def with_lateness(stream: DataFrame, column: str, delay: str = DELAY) -> DataFrame:
+    """Bound state and drop late rows: a watermark of `delay` on event-time `column`."""
+    return stream.withWatermark(column, delay)
+
+
+def with_emitted_at(df: DataFrame) -> DataFrame:
+    """Stamp rows with the processing time of the micro-batch that emits them."""
+    return df.withColumn("emitted_at", F.current_timestamp())
+
+
 def detection_stream(records: DataFrame, delay: str = DELAY) -> DataFrame:
     """Decoded, usable detections with a watermark on detection time."""
     decoded = decode_detections(records)
     good = decoded.filter(~F.col("corrupt") & F.col("ts").isNotNull()).drop("corrupt")
-    return good.withWatermark("ts", delay)
+    return with_lateness(good, "ts", delay)
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
@@ -123,12 +133,11 @@ def speed_records(latest: DataFrame) -> DataFrame:
 
 def presence_stream(records: DataFrame, delay: str = DELAY, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
     """Net presence per section and sliding arrival window (+1 lone sighting, -1 traversal)."""
-    rows = good_passage_stream(records).withWatermark("arrived_at", delay).dropDuplicates(PASSAGE_KEY)
-    presence = F.when(F.col("sightings") == 2, -1).otherwise(1)
+    rows = with_lateness(good_passage_stream(records), "arrived_at", delay).dropDuplicates(PASSAGE_KEY)
     return (
-        rows.filter(F.col("arrived_at").isNotNull())
+        with_presence(rows.filter(F.col("arrived_at").isNotNull()))
         .groupBy(F.window("arrived_at", size, slide).alias("w"), "entry_gate", "exit_gate")
-        .agg(F.sum(presence).cast("long").alias("net_presence"))
+        .agg(F.sum("presence").cast("long").alias("net_presence"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "entry_gate", "exit_gate", "net_presence")
     )
@@ -136,7 +145,7 @@ def presence_stream(records: DataFrame, delay: str = DELAY, size: str = SIZE, sl
 
 def presence_records(presence: DataFrame) -> DataFrame:
     """Presence records stamped with processing time, keeping the window bounds."""
-    return presence.withColumn("emitted_at", F.current_timestamp()).select(
+    return with_emitted_at(presence).select(
         encode_fields(
             F.col("entry_gate").cast("string"), F.col("exit_gate").cast("string"),
             F.col("net_presence").cast("string"), render_ts("emitted_at"),
