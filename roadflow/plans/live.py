@@ -74,10 +74,10 @@ def live_speeding_alerts(spark: SparkSession, tables_dir: str, limit_kmh: float
 
 def live_gate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads and distinct plates per gate, lane and tumbling 10-minute detection window."""
-    reads = unique_reads(read_plate_reads(spark, tables_dir)).filter(
+    # Every read moves the watermark; only located reads are counted.
+    kept = drop_late(unique_reads(read_plate_reads(spark, tables_dir)), "ts", "received_at", DELAY_S).filter(
         F.col("ts").isNotNull() & F.col("gate").isNotNull()
     )
-    kept = drop_late(reads, "ts", "received_at", DELAY_S)
     return kept.groupBy(F.window("ts", FLOW_WINDOW).alias("w"), "gate", "lane").agg(
         F.count(F.lit(1)).alias("reads"), F.countDistinct("plate").alias("plates")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -193,9 +193,10 @@ def dedup_read_stream(reads: DataFrame, delay: str = DELAY) -> DataFrame:
 
 def gate_count_stream(reads: DataFrame, delay: str = DELAY, window: str = FLOW_WINDOW) -> DataFrame:
     """Reads and distinct plates per gate, lane and tumbling window of detection time (append mode)."""
+    # Every read moves the watermark; only located reads are counted.
     rows = (
-        reads.filter(F.col("ts").isNotNull() & F.col("gate").isNotNull())
-        .withWatermark("ts", delay)
+        with_lateness(reads, "ts", delay)
+        .filter(F.col("ts").isNotNull() & F.col("gate").isNotNull())
         .dropDuplicates(["read_id", "ts"])
     )
     per_plate = rows.groupBy(F.window("ts", window).alias("window"), "gate", "lane", "plate").agg(
