@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from roadflow.functions.text import normalize_country
 from roadflow.operators.sections import gate_roads, sized_broadcast
@@ -214,3 +215,42 @@ spd AS (
 SELECT vol.road, vol.day, reads, plates, coalesce(traversals, 0) AS traversals, mean_speed_kmh
 FROM vol LEFT JOIN spd USING (road, day)
 """
+
+
+def _minute_ceiling(ts: str) -> F.Column:
+    """The first minute boundary at or after `ts`."""
+    return F.timestamp_seconds(F.ceil(F.unix_seconds(F.col(ts)) / F.lit(60)) * F.lit(60))
+
+
+def section_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles on each section at each minute boundary where the count changes.
+
+    A traversal step puts its vehicle on the section from departed_at
+    (inclusive) to arrived_at (exclusive). Changes are summed per section
+    and minute (a table bounded by sections x minutes in the time span,
+    reduced with a partial aggregate), then a running sum per section gives
+    the occupancy. Plate 0 is left out: it is not one vehicle.
+    """
+    steps = section_steps_of(spark, tables_dir).filter(F.col("plate") != 0)
+    changes = steps.select(*SECTION, _minute_ceiling("departed_at").alias("minute"), F.lit(1).alias("d")).unionByName(
+        steps.select(*SECTION, _minute_ceiling("arrived_at").alias("minute"), F.lit(-1).alias("d"))
+    )
+    per_minute = changes.groupBy(*SECTION, "minute").agg(F.sum("d").alias("change"))
+    running = Window.partitionBy(*SECTION).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_minute.select(
+        *SECTION, "minute", F.sum("change").over(running).cast("long").alias("vehicles")
+    )
+
+
+SECTION_OCCUPANCY_SQL = STEPS_SQL + """
+, ch AS (
+  SELECT entry_gate, exit_gate, to_timestamp(ceil(epoch(departed_at) / 60) * 60) AS minute, 1 AS d FROM sp WHERE plate <> 0
+  UNION ALL
+  SELECT entry_gate, exit_gate, to_timestamp(ceil(epoch(arrived_at) / 60) * 60), -1 FROM sp WHERE plate <> 0
+),
+pm AS (SELECT entry_gate, exit_gate, minute, sum(d) AS change FROM ch GROUP BY ALL)
+SELECT entry_gate, exit_gate, timezone('UTC', minute) AS minute,
+       CAST(sum(change) OVER (PARTITION BY entry_gate, exit_gate ORDER BY minute
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS vehicles
+FROM pm
+"""

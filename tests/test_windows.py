@@ -82,3 +82,17 @@ def test_rounded_speed_halves_to_even(spark):
     df = spark.createDataFrame([(0.25, 6), (0.125, 4), (0.1375, 4), (1.0, 0)], "length_km double, travel_s long")
     got = [r[0] for r in df.select(rounded_speed_kmh("length_km", "travel_s")).collect()]
     assert got == [150.0, 112.0, 124.0, None]
+
+
+def test_section_occupancy_counts_vehicles_between_gates(spark, sample_sections, scratch):
+    from conftest import write_tables
+
+    from roadflow.plans.steps import section_occupancy
+
+    # Vehicle 1 on 22->1 from 00:00:30 to 00:05:00, vehicle 2 from 00:02:00 to 00:03:00.
+    reads = _reads(spark, [(1, 22, 30), (1, 1, 300), (2, 22, 120), (2, 1, 180), (0, 22, 10), (0, 1, 20)])
+    folder = write_tables(spark, scratch, reads, sample_sections)
+    got = sorted((r["minute"], r["vehicles"]) for r in section_occupancy(spark, folder).collect())
+    t = datetime(2021, 3, 1)
+    assert got == [(t + timedelta(minutes=1), 1), (t + timedelta(minutes=2), 2), (t + timedelta(minutes=3), 1),
+                   (t + timedelta(minutes=5), 0)]
