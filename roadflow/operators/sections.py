@@ -15,12 +15,25 @@ from pyspark.sql.window import Window
 MAX_BROADCAST_SECTIONS = 100_000
 
 
+# A plan whose own size statistic is below this is broadcast without counting.
+SMALL_PLAN_BYTES = 1 << 20
+
+
+def plan_size_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for `df` (file sizes for scans), without running a job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_SECTIONS) -> DataFrame:
-    """Mark `df` for broadcast when it has at most `max_rows` rows.
+    """Mark `df` for broadcast when it is provably small; otherwise leave the join to Catalyst.
 
-    The count is one cheap job over a small table; beyond the bound the
-    caller's join stays a shuffle join planned by Catalyst.
+    Proof is either the plan's size statistic (a scan of a file of a few
+    kilobytes) or, when that estimate is large or unknown, a row count
+    capped at `max_rows + 1`. Beyond the bound the join stays a shuffle join.
     """
+    if plan_size_bytes(df) <= SMALL_PLAN_BYTES:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
