@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +64,3 @@ def assign_clusters(features: DataFrame, model_path: str) -> DataFrame:
     return model.transform(features).select(
         "plate", "mean_speed_kmh", "traversals", F.col("cluster").cast("int").alias("cluster")
     )
-
-
-def scaled_features(features: DataFrame, model: PipelineModel) -> DataFrame:
-    """The scaled feature values a model sees, as plain columns (for checks)."""
-    scaled = model.stages[1].transform(model.stages[0].transform(features))
-    arr = vector_to_array("_scaled")
-    return scaled.select("plate", arr[0].alias("x"), arr[1].alias("y"))

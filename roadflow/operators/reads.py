@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.text import normalize_country
 
 READ_COLUMNS = ["read_id", "plate", "gate", "lane", "ts", "country", "received_at"]
 
@@ -27,12 +26,3 @@ def reads_with_copies(reads: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in READ_COLUMNS if c != "read_id"],
         F.count(F.lit(1)).alias("copies"),
     ).select(*READ_COLUMNS, "copies")
-
-
-def with_day(df: DataFrame, ts: str = "ts", name: str = "day") -> DataFrame:
-    """UTC calendar day of `ts` (the session time zone is UTC)."""
-    return df.withColumn(name, F.to_date(F.col(ts)))
-
-
-def with_normalized_country(df: DataFrame) -> DataFrame:
-    return df.withColumn("country", normalize_country("country"))

@@ -7,7 +7,6 @@ with a drifted type fails loudly instead of silently changing results.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -71,26 +70,6 @@ CLEANED_DETECTIONS = _schema(
     ("country", StringType()),
 )
 
-# Decoded passage record fields, in wire order.
-PASSAGE_FIELDS = _schema(
-    ("plate", LongType()),
-    ("entry_gate", IntegerType()),
-    ("exit_gate", IntegerType()),
-    ("length_km", DoubleType()),
-    ("departed_at", TimestampType()),
-    ("arrived_at", TimestampType()),
-    ("sightings", IntegerType()),
-)
-
-# Decoded detection record fields, in wire order.
-DETECTION_FIELDS = _schema(
-    ("plate", LongType()),
-    ("gate", IntegerType()),
-    ("lane", DoubleType()),
-    ("ts", TimestampType()),
-    ("country", StringType()),
-)
-
 TABLES = {
     "plate_reads": PLATE_READS,
     "road_sections": ROAD_SECTIONS,
@@ -99,7 +78,5 @@ TABLES = {
     "export_lines": EXPORT_LINES,
 }
 
-CORRUPT_FLAG = StructField("corrupt", BooleanType(), True)
-
 # Plate reads as stored in day-partitioned tables.
 PLATE_READS_BY_DAY = StructType(PLATE_READS.fields + [StructField("day", DateType(), True)])

@@ -47,14 +47,6 @@ def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream source: new files become new micro-batches."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when a scan yields too few splits.
 

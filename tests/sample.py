@@ -1,5 +1,7 @@
 """A small road network and a four-vehicle sample, with hand-derived results.
 
+All plates, gates and times here are made up for the tests.
+
 The network is two chains of gates with fixed section lengths; each vehicle
 passes four gates thirty seconds apart starting just after midnight. The
 speeds are unrealistic on purpose (short gaps), which makes them easy to

@@ -9,6 +9,7 @@ from roadflow.sources.tables import read_plate_reads
 
 
 def test_attach_date_reads_one_digit_parts_and_never_rolls_over(spark):
+    # Times made up for the test, including malformed ones.
     df = spark.createDataFrame(
         [(date(2016, 2, 1), "0:00:01"), (date(2016, 2, 1), "23:59:40"), (date(2016, 2, 1), "24:00:00"),
          (date(2016, 2, 1), "7:5:9"), (None, "01:00:00"), (date(2016, 2, 1), "1.023:59:02")],

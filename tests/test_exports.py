@@ -6,6 +6,7 @@ from datetime import date, datetime
 from roadflow.plans.exports import cleaned_rows, clean_daily_exports_to, detections_from_cleaned, read_cleaned
 from roadflow.sources.exports import typed_export_lines, with_file_day
 
+# Export lines made up for the test, several deliberately malformed.
 LINES = [
     ("x/1.03.2021.csv", 1, "\ufeffplate;gate;lane;timestamp;country"),  # byte-order mark, then header
     ("x/1.03.2021.csv", 2, "5;947;1.0;2021-03-01 02:03:52;I"),
@@ -66,6 +67,7 @@ def test_read_export_files_from_disk(spark, scratch):
 
     folder = os.path.join(scratch, "exports")
     os.makedirs(folder)
+    # A made-up export file; the last line is deliberately malformed.
     with open(os.path.join(folder, "1.03.2021.csv"), "w", encoding="utf-8") as f:
         f.write("plate;gate;lane;timestamp;country\n")
         f.write("5;947;1.0;2021-03-01 02:03:52;I\n")

@@ -197,6 +197,7 @@ def test_pipeline_publishes_speeds_and_presence(spark, sample_sections, scratch)
 def test_ingest_table_matches_batch_and_quarantines(spark, scratch):
     source = os.path.join(scratch, "source")
     t0 = BASE
+    # Records made up for the test, two of them deliberately undecodable.
     recs = [(0, 0, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),
             (0, 1, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),  # redelivered
             (0, 2, t0, None, "6,9x7,1.0,2021-03-01 08:00:00,I"),  # letters in the gate
