@@ -92,15 +92,19 @@ FROM trips WHERE plate <> 0 AND reads > 1 GROUP BY ALL
 """
 
 
-def trip_speeds(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Per trip, distance over traversed sections and true average speed."""
+def trip_section_steps(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Section traversal steps that lie inside one trip (both reads in the same trip)."""
     reads, sections = reads_and_sections(spark, tables_dir)
     bucket = order_bucket(spark, tables_dir)
     numbered = numbered_reads(reads, gap_seconds, bucket).filter(F.col("gate").isNotNull())
     steps = plate_steps(numbered, bucket_seconds=bucket, extra_carry=("trip_no",))
-    # A step belongs to a trip only when both its reads do.
     inside = steps.filter(F.col("prev_trip_no") == F.col("trip_no"))
-    crossed = section_steps(inside, sections).filter(F.col("length_km").isNotNull())
+    return section_steps(inside, sections)
+
+
+def trip_speeds(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per trip, distance over traversed sections and true average speed."""
+    crossed = trip_section_steps(spark, tables_dir, gap_seconds).filter(F.col("length_km").isNotNull())
     return crossed.groupBy("plate", "trip_no").agg(
         F.count(F.lit(1)).alias("sections"),
         F.sum("length_km").alias("distance_km"),
@@ -129,3 +133,44 @@ SELECT plate, CAST(trip_no AS INTEGER) AS trip_no, count(*) AS sections, sum(len
        sum(travel_s) AS travel_s, sum(length_km) * 3600 / NULLIF(sum(travel_s), 0) AS avg_speed_kmh
 FROM st GROUP BY plate, trip_no
 """
+
+
+def trip_routes(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Each real plate's trips as ordered lists of traversed sections with times and speeds.
+
+    A trip of a real vehicle is bounded by how long one can drive without a
+    30-minute gap, so each row stays small however much data there is.
+    Plate 0 (unreadable) is left out: its reads belong to many vehicles.
+    """
+    steps = trip_section_steps(spark, tables_dir, gap_seconds).filter(F.col("plate") != 0)
+    legs = F.sort_array(F.collect_list(F.struct("departed_at", "arrived_at", "entry_gate", "exit_gate", "speed_kmh")))
+    return steps.groupBy("plate", "trip_no").agg(legs.alias("sections")).select(
+        "plate", "trip_no", "sections", F.size("sections").cast("long").alias("traversals")
+    )
+
+
+TRIP_ROUTES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM plate_reads WHERE ts IS NOT NULL),
+o AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS start
+  FROM r WINDOW w AS (PARTITION BY plate ORDER BY ts, read_id)
+),
+n AS (SELECT *, sum(start) OVER (PARTITION BY plate ORDER BY ts, read_id ROWS UNBOUNDED PRECEDING) AS trip_no FROM o),
+g AS (
+  SELECT *, lag(gate) OVER w AS prev_gate, lag(ts) OVER w AS prev_ts, lag(trip_no) OVER w AS prev_trip
+  FROM n WHERE gate IS NOT NULL WINDOW w AS (PARTITION BY plate ORDER BY ts, read_id)
+),
+s AS (SELECT DISTINCT entry_gate, exit_gate, length_km FROM road_sections),
+st AS (
+  SELECT g.plate, g.trip_no, g.prev_ts AS departed_at, g.ts AS arrived_at, s.entry_gate, s.exit_gate,
+         s.length_km * 3600 / NULLIF(CAST(epoch(g.ts) - epoch(g.prev_ts) AS BIGINT), 0) AS speed_kmh
+  FROM g JOIN s ON g.prev_gate = s.entry_gate AND g.gate = s.exit_gate
+  WHERE g.prev_trip = g.trip_no AND g.plate <> 0
+)
+SELECT plate, CAST(trip_no AS INTEGER) AS trip_no,
+       list(struct_pack(departed_at := timezone('UTC', departed_at), arrived_at := timezone('UTC', arrived_at),
+                        entry_gate := entry_gate, exit_gate := exit_gate, speed_kmh := speed_kmh)
+            ORDER BY departed_at, arrived_at, entry_gate, exit_gate) AS sections,
+       count(*) AS traversals
+FROM st GROUP BY plate, trip_no
+"""
