@@ -19,9 +19,15 @@ MAX_BROADCAST_SECTIONS = 100_000
 SMALL_PLAN_BYTES = 1 << 20
 
 
-def plan_size_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate for `df` (file sizes for scans), without running a job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def plan_size_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate for `df` (file sizes for scans), without running a job.
+
+    None when the plan is not reachable from Python (a remote client session).
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return None
     return int(size if isinstance(size, int) else size.toString())
 
 
@@ -32,7 +38,8 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_SECTIONS) -> Da
     kilobytes) or, when that estimate is large or unknown, a row count
     capped at `max_rows + 1`. Beyond the bound the join stays a shuffle join.
     """
-    if plan_size_bytes(df) <= SMALL_PLAN_BYTES:
+    estimate = plan_size_bytes(df)
+    if estimate is not None and estimate <= SMALL_PLAN_BYTES:
         return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

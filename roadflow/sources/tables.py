@@ -54,8 +54,10 @@ def spread(df: DataFrame) -> DataFrame:
     file stored as one row group scans into a single split, which would
     leave one task to parse every line.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote client sessions expose neither; leave the plan as it is.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)

@@ -41,3 +41,17 @@ def test_merge_reads_is_idempotent(spark, sf_small, scratch):
     table = read_table_with_day(spark, path)
     assert table.count() == reads.select("read_id").distinct().count()
     assert table.groupBy("read_id").count().filter("count > 1").count() == 0
+
+
+def test_incremental_merge_equals_single_merge_on_a_small_topic(spark, sf_small, scratch):
+    from roadflow.plans.records import merge_passage_updates, merge_passage_updates_incremental
+
+    # Only the first six hours of records, to keep the number of batches small.
+    records = read_passage_messages(spark, sf_small)
+    start = records.agg(F.min("msg_time")).first()[0]
+    folder = os.path.join(scratch, "tables")
+    records.filter(F.col("msg_time") < F.lit(start + timedelta(hours=6))).write.parquet(
+        os.path.join(folder, "passage_messages.parquet"))
+    got = merge_passage_updates_incremental(spark, folder, os.path.join(scratch, "table"))
+    want = merge_passage_updates(spark, folder)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
