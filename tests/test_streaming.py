@@ -253,3 +253,17 @@ def test_gate_count_stream_counts_distinct_plates(spark, scratch):
     drain(sinks.start(stream, lambda b, i: out.extend(b.collect()), os.path.join(scratch, "ckpt"),
                       output_mode="append", available_now=True))
     assert [(r["window_start"], r["gate"], r["reads"], r["plates"]) for r in out] == [(t0, 10, 3, 2)]
+
+
+def test_run_dedup_reads_restarts_without_duplicates(spark, scratch):
+    source, table, ckpt = (os.path.join(scratch, n) for n in ("source", "table", "ckpt"))
+    t0 = BASE
+    first = [(1, 5, 10, 1.0, t0, "I", t0), (2, 6, 10, 1.0, t0 + timedelta(seconds=5), "I", t0)]
+    again = [(2, 6, 10, 1.0, t0 + timedelta(seconds=5), "I", t0), (3, 7, 10, 1.0, t0 + timedelta(seconds=9), "I", t0)]
+    land(spark.createDataFrame(first, READ_SCHEMA), source, "part-0")
+    drain(jobs.run_dedup_reads(read_plate_read_files(spark, source), table, ckpt, available_now=True))
+    land(spark.createDataFrame(again, READ_SCHEMA), source, "part-1")
+    drain(jobs.run_dedup_reads(read_plate_read_files(spark, source), table, ckpt, available_now=True))
+    rows = spark.read.parquet(table).collect()
+    assert sorted(r["read_id"] for r in rows) == [1, 2, 3]
+    assert {str(r["day"]) for r in rows} == {"2021-03-01"}
