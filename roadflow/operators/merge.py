@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.fs import path_exists
+from roadflow.fs import partition_filter, path_exists
 from roadflow.schemas import PLATE_READS, PLATE_READS_BY_DAY
 
 
@@ -23,10 +23,16 @@ def read_table_with_day(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_reads_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
-    """Insert the batch's reads whose read_id is not yet in the table (partitioned by day of ts)."""
+    """Insert the batch's reads whose read_id is not yet in the table (partitioned by day of ts).
+
+    A re-sent copy has the same ts as its original, so it can only collide
+    with rows in the same day partition: the lookup reads just the days the
+    batch touches (a handful of literal values), not the whole table.
+    """
     rows = batch.dropDuplicates(["read_id"]).withColumn("day", F.to_date("ts"))
     if path_exists(spark, table_path):
-        known = read_table_with_day(spark, table_path).select("read_id")
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        known = read_table_with_day(spark, table_path).filter(partition_filter("day", days)).select("read_id")
         rows = rows.join(known, "read_id", "left_anti")
     rows.select(*PLATE_READS.fieldNames(), "day").write.mode("append").partitionBy("day").parquet(table_path)
 
@@ -90,8 +96,8 @@ class PassageTable:
         latest = last_record_per_key(records).withColumn("day", F.to_date("departed_at"))
         current = self.read()
         if current is not None:
-            days = latest.select("day").distinct()
-            touched = current.join(F.broadcast(days), "day", "left_semi")
+            days = [r[0] for r in latest.select("day").distinct().collect()]
+            touched = current.filter(partition_filter("day", days))
             both = touched.unionByName(latest)
             newest = Window.partitionBy(*PASSAGE_KEY).orderBy(F.col("_order").desc())
             latest = both.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n")

@@ -261,8 +261,9 @@ def run_section_flow(records: DataFrame, table_path: str, checkpoint: str, avail
 def run_speeding_alerts(records: DataFrame, table_path: str, checkpoint: str, limit_kmh: float = 130.0,
                         available_now: bool = False) -> StreamingQuery:
     """Append each speeding traversal to the alert table exactly once."""
-    return sinks.start(speeding_stream(records, limit_kmh), sinks.keyed_append_writer(table_path, PASSAGE_KEY),
-                       checkpoint, output_mode="append", available_now=available_now)
+    alerts = speeding_stream(records, limit_kmh).withColumn("day", F.to_date("departed_at"))
+    writer = sinks.keyed_append_writer(table_path, PASSAGE_KEY, partition_by=["day"])
+    return sinks.start(alerts, writer, checkpoint, output_mode="append", available_now=available_now)
 
 
 def run_dedup_reads(reads: DataFrame, table_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

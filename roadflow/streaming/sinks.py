@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.fs import path_exists
+from roadflow.fs import partition_filter, path_exists
 
 
 def start(
@@ -55,12 +55,20 @@ def batch_folder_writer(path: str, partition_by: list[str] | None = None, fmt: s
 
 
 def keyed_append_writer(path: str, key: list[str], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """Append rows whose key is not yet in the table at `path` (exactly once per key)."""
+    """Append rows whose key is not yet in the table at `path` (exactly once per key).
+
+    With `partition_by` (a column determined by the key, such as a day), the
+    lookup reads only the partitions the batch touches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(key)
         spark = batch.sparkSession
         if path_exists(spark, path):
-            known = spark.read.parquet(path).select(*key)
+            existing = spark.read.parquet(path)
+            if partition_by:
+                values = [r[0] for r in rows.select(partition_by[0]).distinct().collect()]
+                existing = existing.filter(partition_filter(partition_by[0], values))
+            known = existing.select(*key)
             rows = rows.join(known, [rows[k].eqNullSafe(known[k]) for k in key], "left_anti")
         writer = rows.write.mode("append")
         if partition_by:

@@ -117,10 +117,9 @@ def test_speeding_alerts_are_written_once(spark, scratch):
     slow = passage_record(4, 10, 11, 10.0, t0, t0 + timedelta(seconds=600), 2)  # 60 km/h
     write_records(spark, source, "part-0", [(0, 0, t0, "k", fast), (0, 1, t0, "k", slow), (0, 2, t0, "k", fast)])
     table = os.path.join(scratch, "alerts")
-    writer = sinks.keyed_append_writer(table, ["plate", "entry_gate", "exit_gate", "departed_at", "arrived_at"])
     for run in range(2):  # a second run with a fresh checkpoint replays everything
-        stream = jobs.speeding_stream(read_record_files(spark, source))
-        drain(sinks.start(stream, writer, os.path.join(scratch, f"ckpt{run}"), output_mode="append", available_now=True))
+        drain(jobs.run_speeding_alerts(read_record_files(spark, source), table, os.path.join(scratch, f"ckpt{run}"),
+                                       available_now=True))
     alerts = spark.read.parquet(table).collect()
     assert len(alerts) == 1
     assert alerts[0]["plate"] == 3 and abs(alerts[0]["speed_kmh"] - 180.0) < 1e-9
