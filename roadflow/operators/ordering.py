@@ -34,8 +34,8 @@ MAX_ROWS_PER_TASK = 2_000_000
 def bucket_width(raw: DataFrame, ts: str = "ts", max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int | None:
     """The time-bucket width (seconds) that keeps any single key's bucket under the bound.
 
-    Sized for the worst case, one key holding every row of `raw`: width =
-    bound * span / rows. Returns None when even that worst case fits in one
+    Sized for the worst case, one key holding every row of `raw` spread over
+    the span like the table itself: width = bound * span / rows. Returns None when even that worst case fits in one
     task, meaning a plain window per key is safe. `raw` should be the scanned
     table (an upper bound on the rows that reach the window); the statistic
     is a single aggregate of one column.
