@@ -22,7 +22,14 @@ WITH r AS (SELECT DISTINCT * FROM plate_reads),
 s AS (SELECT DISTINCT entry_gate, exit_gate, length_km FROM road_sections),
 m AS (
   SELECT r.read_id, r.plate, r.gate, r.lane, r.ts, r.country, s.entry_gate, s.exit_gate, s.length_km
-  FROM r LEFT JOIN s ON r.gate = s.entry_gate OR r.gate = s.exit_gate
+  FROM r JOIN s ON r.gate = s.entry_gate
+  UNION ALL
+  SELECT r.read_id, r.plate, r.gate, r.lane, r.ts, r.country, s.entry_gate, s.exit_gate, s.length_km
+  FROM r JOIN s ON r.gate = s.exit_gate AND s.exit_gate <> s.entry_gate
+  UNION ALL
+  SELECT r.read_id, r.plate, r.gate, r.lane, r.ts, r.country, NULL, NULL, NULL
+  FROM r WHERE r.gate IS NULL
+     OR r.gate NOT IN (SELECT entry_gate FROM s UNION SELECT exit_gate FROM s)
 ),
 p AS (
   SELECT plate, entry_gate, exit_gate, length_km, min(ts) AS departed_at, max(ts) AS arrived_at,
