@@ -136,14 +136,15 @@ def lane_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
     reads, sections = reads_and_sections(spark, tables_dir)
     bucket = order_bucket(spark, tables_dir)
     steps = plate_steps(located_reads(reads), bucket_seconds=bucket).filter(F.col("prev_gate") != F.col("gate"))
-    pairs = sized_broadcast(sections.select("entry_gate", "exit_gate").distinct())
-    forward = steps.join(
-        pairs, (steps.prev_gate == pairs.entry_gate) & (steps.gate == pairs.exit_gate)
-    ).select("entry_gate", "exit_gate", "lane", F.lit(1).alias("f"), F.lit(0).alias("b"))
-    backward = steps.join(
-        pairs, (steps.prev_gate == pairs.exit_gate) & (steps.gate == pairs.entry_gate)
-    ).select("entry_gate", "exit_gate", "lane", F.lit(0).alias("f"), F.lit(1).alias("b"))
-    return forward.unionByName(backward).groupBy("entry_gate", "exit_gate", "lane").agg(
+    pairs = sections.select("entry_gate", "exit_gate").distinct()
+    # Each section as two oriented gate pairs, so one equi-join finds both directions.
+    oriented = sized_broadcast(
+        pairs.select(F.col("entry_gate").alias("prev_gate"), F.col("exit_gate").alias("gate"),
+                     "entry_gate", "exit_gate", F.lit(1).alias("f"), F.lit(0).alias("b"))
+        .unionByName(pairs.select(F.col("exit_gate").alias("prev_gate"), F.col("entry_gate").alias("gate"),
+                                  "entry_gate", "exit_gate", F.lit(0).alias("f"), F.lit(1).alias("b")))
+    )
+    return steps.join(oriented, ["prev_gate", "gate"]).groupBy("entry_gate", "exit_gate", "lane").agg(
         F.sum("f").cast("long").alias("forward"), F.sum("b").cast("long").alias("backward")
     )
 

@@ -232,9 +232,11 @@ def section_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     the occupancy. Plate 0 is left out: it is not one vehicle.
     """
     steps = section_steps_of(spark, tables_dir).filter(F.col("plate") != 0)
-    changes = steps.select(*SECTION, _minute_ceiling("departed_at").alias("minute"), F.lit(1).alias("d")).unionByName(
-        steps.select(*SECTION, _minute_ceiling("arrived_at").alias("minute"), F.lit(-1).alias("d"))
+    both_ends = F.array(
+        F.struct(_minute_ceiling("departed_at").alias("minute"), F.lit(1).alias("d")),
+        F.struct(_minute_ceiling("arrived_at").alias("minute"), F.lit(-1).alias("d")),
     )
+    changes = steps.select(*SECTION, F.inline(both_ends))
     per_minute = changes.groupBy(*SECTION, "minute").agg(F.sum("d").alias("change"))
     running = Window.partitionBy(*SECTION).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_minute.select(
