@@ -96,3 +96,14 @@ def test_section_occupancy_counts_vehicles_between_gates(spark, sample_sections,
     t = datetime(2021, 3, 1)
     assert got == [(t + timedelta(minutes=1), 1), (t + timedelta(minutes=2), 2), (t + timedelta(minutes=3), 1),
                    (t + timedelta(minutes=5), 0)]
+
+
+def test_latest_travel_times_rounded_and_unrounded(spark):
+    from roadflow.plans.records import latest_travel_times
+
+    t0 = datetime(2021, 3, 1, 8, 0, 0)
+    rows = [(0, 0, t0, "k", f"1,10,11,0.125,{t0:%Y-%m-%d %H:%M:%S},{t0 + timedelta(seconds=4):%Y-%m-%d %H:%M:%S},2")]
+    records = decode_passages(spark.createDataFrame(
+        rows, "kafka_partition int, msg_offset long, msg_time timestamp, msg_key string, value string"))
+    assert latest_travel_times(records).first()["speed_kmh"] == 112.0
+    assert latest_travel_times(records, rounded=False).first()["speed_kmh"] == 112.5
