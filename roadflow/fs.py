@@ -20,6 +20,13 @@ def partition_filter(column: str, values: list) -> "Column":
     return cond
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create `path` (and parents) on its file system if missing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -33,6 +33,7 @@ from roadflow.operators.records import (
     render_ts,
 )
 from roadflow.operators.windows import windowed_passages, with_presence
+from roadflow.fs import make_dirs
 from roadflow.streaming import sinks
 
 DELAY = "20 minutes"
@@ -299,6 +300,8 @@ def run_pipeline(spark, detection_records: DataFrame, road_sections: DataFrame,
     next one starts.
     """
     topic = f"{root}/topics/passages"
+    # Readers of the passage topic may start before its first batch is written.
+    make_dirs(spark, topic)
     queries = run_live_passages(detection_records, road_sections, topic, f"{root}/quarantine",
                                 f"{root}/checkpoints/passages", available_now=available_now)
     if available_now:

@@ -266,3 +266,17 @@ def test_run_dedup_reads_restarts_without_duplicates(spark, scratch):
     rows = spark.read.parquet(table).collect()
     assert sorted(r["read_id"] for r in rows) == [1, 2, 3]
     assert {str(r["day"]) for r in rows} == {"2021-03-01"}
+
+
+def test_pipeline_starts_before_any_passage_is_written(spark, sample_sections, scratch):
+    source = os.path.join(scratch, "source")
+    write_records(spark, source, "part-0", detection_records(read_rows()[:2]))
+    root = os.path.join(scratch, "pipeline")
+    queries = jobs.run_pipeline(spark, read_record_files(spark, source), sample_sections, root)
+    try:
+        queries[0].processAllAvailable()
+        for q in queries:
+            assert q.isActive and q.exception() is None
+    finally:
+        for q in queries:
+            q.stop()
