@@ -40,10 +40,15 @@ def start(
 
 
 def batch_folder_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch to `<path>/batch_id=<id>/...`, replacing that batch's folder on re-runs."""
+    """Write each micro-batch under `<path>/<partitions>/batch_id=<id>/`, replacing it on re-runs.
+
+    The table's own partition columns (such as day) come first, so readers
+    prune by them; the batch id level makes a re-run overwrite exactly the
+    folders that batch wrote before.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        parts = ["batch_id"] + (partition_by or [])
+        parts = (partition_by or []) + ["batch_id"]
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
