@@ -63,3 +63,36 @@ def test_cluster_scoring_is_the_nearest_saved_centre(spark, sf_small, scratch):
     x = scored[["mean_speed_kmh", "traversals"]].astype(float).to_numpy() / std
     distances = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     assert (scored["cluster"].to_numpy() == distances.argmin(axis=1)).all()
+
+
+def test_live_section_presence_matches_brute_force(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators.records import good_passages
+    from roadflow.plans.records import live_section_presence
+    from roadflow.sources.tables import read_passage_messages
+
+    decoded = good_passages(read_passage_messages(spark, sf_small)).filter(
+        F.col("entry_gate").isNotNull() & F.col("exit_gate").isNotNull()
+    ).toPandas()
+    for c in ("msg_time", "departed_at", "arrived_at"):
+        decoded[c] = pd.to_datetime(decoded[c])
+    per_arrival = decoded.groupby("msg_time")["arrived_at"].max().sort_index()
+    watermark = decoded["msg_time"].map(per_arrival.cummax().shift(1)) - DELAY
+    late = decoded["arrived_at"].notna() & watermark.notna() & (decoded["arrived_at"] < watermark)
+    kept = decoded[~late].sort_values(["msg_time", "kafka_partition", "msg_offset"])
+    key = ["plate", "entry_gate", "exit_gate", "departed_at", "arrived_at"]
+    first = kept.drop_duplicates(key, keep="first")
+    first = first[first["arrived_at"].notna()]
+    presence = np.where(first["sightings"] == 2, -1, 1)
+    rows = []
+    for offset in (0, 1):
+        start = first["arrived_at"].dt.floor("10min") - pd.Timedelta(minutes=10 * offset)
+        rows.append(pd.DataFrame({"window_start": start, "entry_gate": first["entry_gate"],
+                                  "exit_gate": first["exit_gate"], "p": presence}))
+    want = pd.concat(rows).groupby(["window_start", "entry_gate", "exit_gate"])["p"].sum().to_dict()
+    got = {
+        (pd.Timestamp(r["window_start"]), r["entry_gate"], r["exit_gate"]): r["net_presence"]
+        for r in live_section_presence(spark, sf_small).collect()
+    }
+    assert got == want
