@@ -96,3 +96,36 @@ def test_live_section_presence_matches_brute_force(spark, sf_small):
         for r in live_section_presence(spark, sf_small).collect()
     }
     assert got == want
+
+
+def test_live_passages_match_brute_force(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators.records import decode_detections
+    from roadflow.sources.tables import read_read_messages
+
+    decoded = decode_detections(read_read_messages(spark, sf_small)).filter(
+        ~F.col("corrupt") & F.col("ts").isNotNull()
+    ).toPandas()
+    for c in ("msg_time", "ts"):
+        decoded[c] = pd.to_datetime(decoded[c])
+    per_arrival = decoded.groupby("msg_time")["ts"].max().sort_index()
+    watermark = decoded["msg_time"].map(per_arrival.cummax().shift(1)) - DELAY
+    kept = decoded[~(watermark.notna() & (decoded["ts"] < watermark))]
+    sections = pd.read_parquet(os.path.join(sf_small, "road_sections.parquet"))[
+        ["entry_gate", "exit_gate", "length_km"]].drop_duplicates()
+    ends = pd.concat([sections.assign(gate=sections["entry_gate"]), sections.assign(gate=sections["exit_gate"])])
+    ends = ends.drop_duplicates()
+    matched = kept.dropna(subset=["gate"]).astype({"gate": int}).merge(ends, on="gate")
+    parts = []
+    for offset in (0, 1):
+        parts.append(matched.assign(window_start=matched["ts"].dt.floor("10min") - pd.Timedelta(minutes=10 * offset)))
+    windowed = pd.concat(parts)
+    grouped = windowed.groupby(["window_start", "plate", "entry_gate", "exit_gate"])["ts"]
+    want = {k: (v.min(), v.max(), len(v)) for k, v in grouped}
+    got = {
+        (pd.Timestamp(r["window_start"]), r["plate"], r["entry_gate"], r["exit_gate"]):
+            (pd.Timestamp(r["departed_at"]), pd.Timestamp(r["arrived_at"]), r["sightings"])
+        for r in live.live_passages(spark, sf_small).collect()
+    }
+    assert got == want
