@@ -129,3 +129,68 @@ def test_live_passages_match_brute_force(spark, sf_small):
         for r in live.live_passages(spark, sf_small).collect()
     }
     assert got == want
+
+
+def _gated_passages(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators.records import good_passages
+    from roadflow.sources.tables import read_passage_messages
+
+    df = good_passages(read_passage_messages(spark, sf_small)).filter(
+        F.col("entry_gate").isNotNull() & F.col("exit_gate").isNotNull()
+    ).toPandas()
+    for c in ("msg_time", "departed_at", "arrived_at"):
+        df[c] = pd.to_datetime(df[c])
+    return df.sort_values(["msg_time", "kafka_partition", "msg_offset"])
+
+
+KEY = ["plate", "entry_gate", "exit_gate", "departed_at", "arrived_at"]
+
+
+def test_live_section_flow_matches_brute_force(spark, sf_small):
+    df = _gated_passages(spark, sf_small)
+    per_arrival = df.groupby("msg_time")["arrived_at"].max().sort_index()
+    watermark = df["msg_time"].map(per_arrival.cummax().shift(1)) - DELAY
+    kept = df[~(df["arrived_at"].notna() & watermark.notna() & (df["arrived_at"] < watermark))]
+    trav = kept[kept["sightings"] == 2].drop_duplicates(KEY, keep="first")
+    trav = trav[trav["arrived_at"].notna()].assign(window_start=lambda d: d["arrived_at"].dt.floor("10min"))
+    want = {k: (len(g), g["plate"].nunique()) for k, g in trav.groupby(["window_start", "entry_gate", "exit_gate"])}
+    got = {
+        (pd.Timestamp(r["window_start"]), r["entry_gate"], r["exit_gate"]): (r["traversals"], r["plates"])
+        for r in live.live_section_flow(spark, sf_small).collect()
+    }
+    assert got == want
+
+
+def test_live_speeding_alerts_match_brute_force(spark, sf_small):
+    df = _gated_passages(spark, sf_small)
+    trav = df[(df["sightings"] == 2) & df["length_km"].notna()].drop_duplicates(KEY, keep="first")
+    travel = (trav["arrived_at"] - trav["departed_at"]).dt.total_seconds()
+    speed = trav["length_km"] * 1000 / travel.where(travel != 0) * 3.6
+    fast = trav[speed > 130]
+    want = {tuple(pd.Timestamp(v) if isinstance(v, pd.Timestamp) else v for v in row) for row in fast[KEY].itertuples(index=False)}
+    got = {
+        (r["plate"], r["entry_gate"], r["exit_gate"], pd.Timestamp(r["departed_at"]), pd.Timestamp(r["arrived_at"]))
+        for r in live.live_speeding_alerts(spark, sf_small).collect()
+    }
+    assert got == want and len(got) > 0
+
+
+def test_ingest_read_messages_matches_brute_force(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators.records import decode_detections
+    from roadflow.sources.tables import read_read_messages
+
+    df = decode_detections(read_read_messages(spark, sf_small)).filter(
+        ~F.col("corrupt") & F.col("plate").isNotNull() & F.col("gate").isNotNull() & F.col("ts").isNotNull()
+    ).toPandas()
+    fields = ["plate", "gate", "lane", "ts", "country"]
+    want = df.fillna({"lane": -1.0, "country": "<null>"}).groupby(fields)["msg_time"].min()
+    got = {
+        (r["plate"], r["gate"], -1.0 if r["lane"] is None else r["lane"], pd.Timestamp(r["ts"]),
+         "<null>" if r["country"] is None else r["country"]): pd.Timestamp(r["first_msg_time"])
+        for r in live.ingest_read_messages(spark, sf_small).collect()
+    }
+    assert got == {(k[0], k[1], k[2], pd.Timestamp(k[3]), k[4]): pd.Timestamp(v) for k, v in want.items()}
