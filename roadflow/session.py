@@ -32,6 +32,8 @@ DEFAULT_CONF = {
     # dedup keys) lives off-heap in RocksDB, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Spark removes a checkpoint's files once the DataFrame that made it is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
