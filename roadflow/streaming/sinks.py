@@ -110,3 +110,17 @@ def preview_writer(rows: int = 20) -> Callable[[DataFrame, int], None]:
         print(f"-- batch {batch_id}")
         batch.show(rows, truncate=False)
     return write
+
+
+def preview(df: DataFrame, rows: int = 20, checkpoint: str | None = None) -> StreamingQuery | None:
+    """Print a table's schema and first rows, or attach a printing sink to a stream.
+
+    For a stream, `checkpoint` is required and the started query is returned.
+    """
+    if not df.isStreaming:
+        df.printSchema()
+        df.show(rows, truncate=False)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming preview needs a checkpoint location")
+    return start(df, preview_writer(rows), checkpoint, output_mode="append")

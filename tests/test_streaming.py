@@ -280,3 +280,17 @@ def test_pipeline_starts_before_any_passage_is_written(spark, sample_sections, s
     finally:
         for q in queries:
             q.stop()
+
+
+def test_preview_prints_tables_and_streams(spark, scratch, capsys):
+    from roadflow.operators.records import decode_detections
+
+    source = os.path.join(scratch, "source")
+    write_records(spark, source, "part-0", detection_records(read_rows()[:3]))
+    assert sinks.preview(decode_detections(spark.read.parquet(source)), rows=3) is None
+    q = sinks.preview(decode_detections(read_record_files(spark, source)), rows=3,
+                      checkpoint=os.path.join(scratch, "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    printed = capsys.readouterr().out
+    assert "plate" in printed and "-- batch 0" in printed
