@@ -8,6 +8,7 @@ and running it again is safe.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,18 @@ def read_table_with_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLATE_READS_BY_DAY).parquet(path)
 
 
-def merge_reads_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+def merge_reads_batch(spark: SparkSession, table_path: str, batch: DataFrame, days: list | None = None) -> None:
     """Insert the batch's reads whose read_id is not yet in the table (partitioned by day of ts).
 
     A re-sent copy has the same ts as its original, so it can only collide
     with rows in the same day partition: the lookup reads just the days the
-    batch touches (a handful of literal values), not the whole table.
+    batch touches (a handful of literal values, computed here unless given),
+    not the whole table.
     """
     rows = batch.dropDuplicates(["read_id"]).withColumn("day", F.to_date("ts"))
     if path_exists(spark, table_path):
-        days = [r[0] for r in rows.select("day").distinct().collect()]
+        if days is None:
+            days = [r[0] for r in rows.select("day").distinct().collect()]
         known = read_table_with_day(spark, table_path).filter(partition_filter("day", days)).select("read_id")
         rows = rows.join(known, "read_id", "left_anti")
     rows.select(*PLATE_READS.fieldNames(), "day").write.mode("append").partitionBy("day").parquet(table_path)
@@ -44,9 +47,17 @@ def merge_reads_by_arrival_day(spark: SparkSession, table_path: str, reads: Data
     is a distributed job.
     """
     arrival = reads.withColumn("_arrival_day", F.to_date("received_at"))
-    days = [r[0] for r in arrival.select("_arrival_day").distinct().orderBy("_arrival_day").collect()]
-    for day in days:
-        merge_reads_batch(spark, table_path, arrival.filter(F.col("_arrival_day") == F.lit(day)).drop("_arrival_day"))
+    # One small job lists every batch and the detection days it touches.
+    plan = (
+        arrival.groupBy("_arrival_day")
+        .agg(F.collect_set(F.coalesce(F.to_date("ts").cast("string"), F.lit(""))).alias("_days"))
+        .orderBy("_arrival_day")
+        .collect()
+    )
+    for row in plan:
+        days = [None if d == "" else datetime.date.fromisoformat(d) for d in row["_days"]]
+        batch = arrival.filter(F.col("_arrival_day") == F.lit(row["_arrival_day"])).drop("_arrival_day")
+        merge_reads_batch(spark, table_path, batch, days)
     return read_table_with_day(spark, table_path)
 
 

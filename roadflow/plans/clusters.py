@@ -34,7 +34,10 @@ def vehicle_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFr
     out = work_dir(spark, "vehicle_clusters")
     model = fit_vehicle_clusters(features, os.path.join(out, "model"), k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
-    return assign_clusters(features, os.path.join(out, "model"))
+    # Scored with the fitted model in hand; the saved copy serves later data.
+    return model.transform(features).select(
+        "plate", "mean_speed_kmh", "traversals", F.col("cluster").cast("int").alias("cluster")
+    )
 
 
 def assign_vehicle_clusters(
