@@ -64,3 +64,49 @@ def test_latest_speeds_match_brute_force(spark, reads, resend):
         g = got[plate]
         assert g[:3] == (entry, exit_, arrived)
         assert (g[3] is None and speed is None) or abs(g[3] - speed) < 1e-9
+
+
+trip_read = st.tuples(
+    st.integers(min_value=0, max_value=2),                        # plate
+    st.one_of(st.none(), st.sampled_from([1, 2, 3])),             # gate
+    st.integers(min_value=0, max_value=4 * 3600),                 # seconds after BASE
+)
+
+
+def brute_force_trips(rows, gap=1800):
+    by_plate = {}
+    for read_id, plate, gate, seconds in rows:
+        by_plate.setdefault(plate, []).append((seconds, read_id, gate))
+    trips = {}
+    for plate, reads in by_plate.items():
+        reads.sort()
+        trip, prev = 0, None
+        for seconds, read_id, gate in reads:
+            if prev is None or seconds - prev > gap:
+                trip += 1
+            prev = seconds
+            t = trips.setdefault((plate, trip), [])
+            t.append((seconds, gate))
+    return {
+        key: (ts[0][0], ts[-1][0], ts[0][1], ts[-1][1], len(ts))
+        for key, ts in trips.items()
+    }
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(trip_read, min_size=1, max_size=30))
+def test_trips_match_brute_force_with_small_buckets(spark, reads):
+    from roadflow.plans.trips import numbered_reads, trips_from_reads
+
+    rows = [(i, plate, gate, s) for i, (plate, gate, s) in enumerate(reads)]
+    df = spark.createDataFrame(
+        [(i, plate, gate, 1.0, BASE + timedelta(seconds=s), "I", BASE) for i, plate, gate, s in rows], READ_SCHEMA
+    )
+    # Ten-minute buckets force the boundary stitching that protects hot plates.
+    trips = trips_from_reads(numbered_reads(df, bucket_seconds=600))
+    got = {
+        (r["plate"], r["trip_no"]): (int((r["start_ts"] - BASE).total_seconds()), int((r["end_ts"] - BASE).total_seconds()),
+                                     r["first_gate"], r["last_gate"], r["reads"])
+        for r in trips.collect()
+    }
+    assert got == brute_force_trips(rows)
