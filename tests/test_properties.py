@@ -110,3 +110,66 @@ def test_trips_match_brute_force_with_small_buckets(spark, reads):
         for r in trips.collect()
     }
     assert got == brute_force_trips(rows)
+
+
+# Fields for made-up export lines, valid and deliberately malformed.
+plate_text = st.sampled_from(["5", "123456", "", "12A4", "0"])
+gate_text = st.sampled_from(["947", "9", "", "9x7"])
+lane_text = st.sampled_from(["1.0", "2.0", "", "x"])
+time_text = st.one_of(
+    st.tuples(st.integers(1, 12), st.integers(1, 28), st.integers(0, 25), st.integers(0, 59), st.integers(0, 60),
+              st.booleans()).map(
+        lambda t: (f"2021-{t[0]:02d}-{t[1]:02d} {t[2]:02d}:{t[3]:02d}:{t[4]:02d}" if t[5]
+                   else f"2021-{t[0]}-{t[1]} {t[2]}:{t[3]}:{t[4]}")),
+    st.sampled_from(["", "1.02021-03-01 02:00:55", "2021-03-01T02:00:55", "2021-03-01 002:00:55"]),
+)
+country_text = st.sampled_from(["I", "", "ch "])
+
+
+def parse_line(line):
+    """Plain-Python reading of one export line: (plate, gate, lane, ts, country, corrupt)."""
+    import re
+
+    fields = line.split(";")
+    def get(i):
+        return fields[i] if i < len(fields) else None
+
+    bad = False
+
+    def typed(text, pattern, cast):
+        nonlocal bad
+        if text is None or text == "":
+            return None
+        if re.fullmatch(pattern, text):
+            return cast(text)
+        bad = True
+        return None
+
+    plate = typed(get(0), r"\d+", int)
+    gate = typed(get(1), r"\d+", int)
+    lane = typed(get(2), r"\d+(\.\d+)?", float)
+    ts = None
+    if get(3):
+        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", get(3))
+        try:
+            ts = datetime(*map(int, m.groups())) if m else None
+        except ValueError:
+            ts = None
+        bad = bad or ts is None
+    country = get(4) or None
+    return plate, gate, lane, ts, country, bad or len(fields) != 5
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(plate_text, gate_text, lane_text, time_text, country_text, st.integers(3, 6)),
+                min_size=1, max_size=20))
+def test_export_parsing_matches_plain_python(spark, specs):
+    from roadflow.sources.exports import typed_export_lines
+
+    lines = [";".join([p, g, l, t, c, "extra"][:n]) for p, g, l, t, c, n in specs]
+    df = spark.createDataFrame([("x/1.03.2021.csv", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["plate"], r["gate"], r["lane"], r["ts"], r["country"], r["corrupt"])
+           for r in typed_export_lines(df).collect()}
+    want = {i + 1: parse_line(line) for i, line in enumerate(lines) if line != ""}
+    assert got == want
