@@ -173,3 +173,36 @@ def test_export_parsing_matches_plain_python(spark, specs):
            for r in typed_export_lines(df).collect()}
     want = {i + 1: parse_line(line) for i, line in enumerate(lines) if line != ""}
     assert got == want
+
+
+passage = st.tuples(
+    st.one_of(st.none(), st.integers(0, 10**7)),
+    st.one_of(st.none(), st.integers(1, 999)),
+    st.one_of(st.none(), st.integers(1, 999)),
+    st.one_of(st.none(), st.floats(min_value=0.1, max_value=60, allow_nan=False).map(lambda x: round(x, 2))),
+    st.one_of(st.none(), st.integers(0, 7 * 86400)),
+    st.one_of(st.none(), st.integers(0, 3600)),
+    st.one_of(st.none(), st.integers(1, 4)),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(passage, min_size=1, max_size=20))
+def test_passage_records_round_trip(spark, items):
+    from roadflow.operators.records import decode_passages, encode_passage_value
+
+    rows = [
+        (plate, entry, exit_, km,
+         None if dep is None else BASE + timedelta(seconds=dep),
+         None if dep is None or dur is None else BASE + timedelta(seconds=dep + dur), n)
+        for plate, entry, exit_, km, dep, dur, n in items
+    ]
+    schema = ("plate long, entry_gate int, exit_gate int, length_km double, departed_at timestamp, "
+              "arrived_at timestamp, sightings int")
+    values = spark.createDataFrame(rows, schema).select(encode_passage_value().alias("value"))
+    records = values.selectExpr("0 AS kafka_partition", "CAST(0 AS BIGINT) AS msg_offset",
+                                "CAST(NULL AS TIMESTAMP) AS msg_time", "CAST(NULL AS STRING) AS msg_key", "value")
+    decoded = decode_passages(records).collect()
+    assert not any(r["corrupt"] for r in decoded)
+    back = sorted((tuple(r)[3:10] for r in decoded), key=repr)
+    assert back == sorted(rows, key=repr)
