@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import byte_bpe, language, quality, simhash, substrings, templates, toxicity, urls
+from roadflow.llm import byte_bpe, language, mixing, quality, simhash, substrings, templates, token_store, toxicity, urls
 from roadflow.llm.tables import fold, read_texts
+from roadflow.session import work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +75,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = substrings.remove_repeats(read_texts(spark, tables_dir, "documents").select("doc_id", "text"), size=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a unigram model and a bit-mixing model of six of seven folds."""
+    docs = read_texts(spark, tables_dir, "documents")
+    return mixing.score(docs, docs.where(fold("doc_id", 7) != 2), group="lang").withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's ids to compressed shards, and describe them as read back from there."""
+    path = work_dir(spark, "token_store")
+    token_store.write(read_texts(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return token_store.read(spark, path).select(
+        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), token_store.ids_crc32(F.col("token_ids")).alias("ids_crc32"))
