@@ -75,7 +75,8 @@ def near_pairs(points: np.ndarray, at: np.ndarray, radius: int) -> Iterator[tupl
             middle = int(np.median(distance))
             # A far point within reach of a near one has that one in this band below the boundary.
             far = distance > middle - radius
-            if not far.all():
+            # Where the branches overlap too much, comparing all points is the shorter way.
+            if far.sum() <= 0.8 * len(at):
                 todo += [at[distance <= middle], at[far]]
                 continue
         for first in range(0, len(at), LEAF):
