@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files roadflow.zip -m roadflow plans.reports.batch_latest_speeds <tables_dir> <out_dir>
+    spark-submit --py-files roadflow.zip roadflow/__main__.py plans.reports.batch_latest_speeds <tables_dir> <out_dir>
     python -m roadflow plans.steps.hourly_section_speeds <tables_dir> <out_dir>
 
 The job is named by its module path under `roadflow` and must take

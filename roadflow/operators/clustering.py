@@ -42,6 +42,9 @@ def cluster_pipeline(k: int = 4, seed: int = 7) -> Pipeline:
 def fit_vehicle_clusters(features: DataFrame, model_path: str, k: int = 4, seed: int = 7) -> PipelineModel:
     """Fit the pipeline on `features` and save it to `model_path` (overwriting)."""
     model = cluster_pipeline(k, seed).fit(features)
+    kmeans = model.stages[2]
+    if kmeans.summary.numIter >= kmeans.getMaxIter():
+        raise RuntimeError(f"k-means did not settle in {kmeans.getMaxIter()} iterations")
     model.write().overwrite().save(model_path)
     return model
 

@@ -4,16 +4,12 @@
 plate, but a plain `Window.partitionBy("plate")` sends every read of plate 0
 (the unreadable-plate code, a tenth or more of all reads) to a single task.
 
-Here the window runs over (key, time bucket) instead, so a hot key is spread
-over as many tasks as it has buckets. Only the first row of each bucket
-needs help from outside: it takes the last row of the key's previous
-non-empty bucket, found with a second window over the per-bucket summary
-(one row per key and bucket). That summary is bounded per key by the number
-of buckets in the time span, not by the key's row count.
-
-`bucket_width` sizes the buckets from the table's row count and time span
-so that one bucket of one key fits in a task even if that key held every
-row; when the whole table fits, the plain per-key window is used.
+Reads of a real plate are bounded by what one vehicle can drive, so they are
+windowed by key alone. Reads of plate 0 are split into time buckets of a fixed
+width. Only the first row of each bucket needs help from outside: it takes the
+last row of the previous non-empty bucket, found with a second window over a
+summary with one row per bucket. That summary is bounded by the time span, not
+by the number of reads. The plan is the same at every size of the table.
 """
 
 from __future__ import annotations
@@ -24,37 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadflow.operators.sections import sized_broadcast
 from roadflow.session import checkpointed
 
-DEFAULT_BUCKET_SECONDS = 60
-# Rows one window partition may hold: the bound on a single task's sort buffer.
-MAX_ROWS_PER_TASK = 2_000_000
+# The key value that may hold a large share of all rows: plate 0, an unreadable plate.
+HOT_KEY = 0
+# Width of its time buckets: an hour of unreadable plates sorts within one task.
+DEFAULT_BUCKET_SECONDS = 3600
+# Summary rows (buckets of the hot key) that are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_BUCKETS = 500_000
 
 
-def bucket_width(raw: DataFrame, ts: str = "ts", max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int | None:
-    """The time-bucket width (seconds) that keeps any single key's bucket under the bound.
-
-    Sized for the worst case, one key holding every row of `raw` spread over
-    the span like the table itself: width = bound * span / rows. Returns None when even that worst case fits in one
-    task, meaning a plain window per key is safe. `raw` should be the scanned
-    table (an upper bound on the rows that reach the window); the statistic
-    is a single aggregate of one column.
-    """
-    stats = raw.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n <= max_rows_per_task or lo is None:
-        return None
-    span = (hi - lo).total_seconds() + 1
-    width = int(max_rows_per_task * span / n)
-    return None if width >= span else max(1, width)
+def _hot(keys: list[str]) -> Column:
+    return F.col("plate" if "plate" in keys else keys[0]) == HOT_KEY
 
 
-def _bucket(ts: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_seconds))
+def _bucket(keys: list[str], ts: str, bucket_seconds: int) -> Column:
+    """The time bucket of a hot row; all rows of other keys share one."""
+    return F.when(_hot(keys), F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_seconds))).otherwise(F.lit(-1))
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _join_keys(left: str, right: str, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
 def with_previous(
@@ -70,30 +57,23 @@ def with_previous(
 
     Rows are ordered by `order`, whose first column must be the non-null
     timestamp `ts`. The first row of each key gets NULL. `bucket_seconds`
-    None runs a plain window per key (see `bucket_width`).
+    None splits no key: for callers that have left plate 0 out.
     """
     payload = F.struct(*[F.col(c) for c in carry])
     if bucket_seconds is None:
         return df.withColumn(out, F.lag(payload).over(Window.partitionBy(*keys).orderBy(*order)))
-    b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
+    b = df.withColumn("_bucket", _bucket(keys, ts, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = b.withColumn(out, F.lag(payload).over(in_bucket))
 
-    last = b.groupBy(*keys, "_bucket").agg(
+    last = b.filter(_hot(keys)).groupBy(*keys, "_bucket").agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
     )
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_carried"))
-
-    firsts = b.filter(F.col(out).isNull())
-    rest = b.filter(F.col(out).isNotNull())
-    c = carried.alias("_c")
-    joined = firsts.alias("_f").join(c, _join_keys(firsts.alias("_f"), c, keys + ["_bucket"]), "left")
-    firsts = joined.select(
-        *[F.col(f"_f.{name}") for name in b.columns if name != out],
-        F.col("_c._carried").alias(out),
-    )
-    return rest.unionByName(firsts).drop("_bucket")
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_carried")).filter("_carried IS NOT NULL")
+    c = sized_broadcast(carried, MAX_BROADCAST_BUCKETS).alias("_c")
+    joined = b.alias("_b").join(c, _join_keys("_b", "_c", keys + ["_bucket"]), "left")
+    return joined.select(*[F.col(f"_b.{name}") for name in df.columns], F.coalesce(F.col(f"_b.{out}"), F.col("_c._carried")).alias(out))
 
 
 def with_running(
@@ -114,13 +94,13 @@ def with_running(
     if bucket_seconds is None:
         running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select("*", *[funcs[fn](col).over(running).alias(out) for out, (fn, col) in aggs.items()])
-    b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
+    b = df.withColumn("_bucket", _bucket(keys, ts, bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     for out, (fn, col) in aggs.items():
         b = b.withColumn(f"_local_{out}", funcs[fn](col).over(in_bucket))
-    totals = b.groupBy(*keys, "_bucket").agg(
+    totals = b.filter(_hot(keys)).groupBy(*keys, "_bucket").agg(
         *[funcs[fn](col).alias(f"_total_{out}") for out, (fn, col) in aggs.items()]
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,8 +108,8 @@ def with_running(
         *keys, "_bucket",
         *[funcs[fn](f"_total_{out}").over(before).alias(f"_offset_{out}") for out, (fn, col) in aggs.items()],
     )
-    o = offsets.alias("_o")
-    joined = b.alias("_b").join(o, _join_keys(b.alias("_b"), o, keys + ["_bucket"]), "left")
+    o = sized_broadcast(offsets, MAX_BROADCAST_BUCKETS).alias("_o")
+    joined = b.alias("_b").join(o, _join_keys("_b", "_o", keys + ["_bucket"]), "left")
     combined = []
     for out, (fn, _) in aggs.items():
         local, offset = F.col(f"_b._local_{out}"), F.col(f"_o._offset_{out}")

@@ -1,9 +1,9 @@
 """Camera reads: one row per read, copies counted, double reads, cleaning.
 
 Re-sent copies share every column with the original, so "one row per
-read_id" is a plain `dropDuplicates`, planned as a partial aggregate before
-and a final aggregate after one shuffle on read_id. read_id is close to
-unique, so this shuffle never skews, whatever the plate distribution.
+read_id" is a plain `distinct`: hash aggregates before and after one shuffle,
+which filters pass on their way to the scan. read_id is close to unique, so
+this shuffle never skews, whatever the plate distribution.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ READ_COLUMNS = ["read_id", "plate", "gate", "lane", "ts", "country", "received_a
 
 def unique_reads(reads: DataFrame) -> DataFrame:
     """One row per read_id (re-sent copies are identical, so any copy will do)."""
-    return reads.dropDuplicates(["read_id"])
+    return reads.distinct()
 
 
 def reads_with_copies(reads: DataFrame) -> DataFrame:

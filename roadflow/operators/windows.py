@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.ordering import with_running
+from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, with_running
 from roadflow.operators.passages import LATEST_ORDER
 
 SIZE = "20 minutes"
@@ -38,15 +38,14 @@ def windowed_passages(matched: DataFrame, size: str = SIZE, slide: str = SLIDE)
 
 
 def passage_updates(
-    matched: DataFrame, size: str = SIZE, slide: str = SLIDE, bucket_seconds: int | None = None
+    matched: DataFrame, size: str = SIZE, slide: str = SLIDE, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """The changelog a stream emits when each read is processed on its own.
 
     For each read and each window and section it falls in: the passage of
     that window, plate and section over the reads up to and including it in
     (ts, read_id) order, as a running count and minimum. Groups are confined
-    to one time window; when the table is large enough for even that to
-    overflow a task (`bucket_width`), the running aggregate is bucketed.
+    to one time window; those of plate 0 are split further by time.
     """
     rows = matched.filter(F.col("entry_gate").isNotNull() & F.col("ts").isNotNull())
     windowed = rows.select(

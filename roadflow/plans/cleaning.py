@@ -13,7 +13,7 @@ from roadflow.functions.speed import travel_seconds
 from roadflow.functions.text import normalize_country
 from roadflow.operators import cleaning as C
 from roadflow.operators.merge import merge_reads_by_arrival_day
-from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
+from roadflow.operators.ordering import with_previous
 from roadflow.operators.reads import READ_COLUMNS, unique_reads
 from roadflow.plans.quality import DOUBLE_READ_SECONDS
 from roadflow.schemas import PLATE_READS_BY_DAY
@@ -49,7 +49,7 @@ FROM plate_reads, m
 
 
 def classify_reads(
-    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
+    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS
 ) -> DataFrame:
     """Each read with `reason`: NULL when clean, else no_time, no_gate or double_read.
 
@@ -57,17 +57,19 @@ def classify_reads(
     of the same real plate at the same gate), so no join is needed.
     """
     located = unique.filter(F.col("ts").isNotNull() & F.col("gate").isNotNull())
+    # Plate 0 is not one vehicle, so it has no double reads and skips the window.
+    unreadable = located.filter(F.col("plate") == 0).withColumn("reason", F.lit(None).cast("string"))
     prev = with_previous(
-        located, ["plate", "gate"], ["ts", "read_id"], ["ts"], out="_prev", bucket_seconds=bucket_seconds
+        located.filter(F.col("plate") != 0), ["plate", "gate"], ["ts", "read_id"], ["ts"], out="_prev", bucket_seconds=None
     )
-    double = (F.col("plate") != 0) & F.col("_prev").isNotNull() & (
+    double = F.col("_prev").isNotNull() & (
         travel_seconds(F.col("_prev.ts"), F.col("ts")) <= max_gap_s
     )
     located = prev.withColumn("reason", F.when(double, F.lit("double_read"))).drop("_prev")
     unusable = unique.filter(F.col("ts").isNull() | F.col("gate").isNull()).withColumn(
         "reason", F.when(F.col("ts").isNull(), F.lit("no_time")).otherwise(F.lit("no_gate"))
     )
-    return located.unionByName(unusable)
+    return located.unionByName(unreadable).unionByName(unusable)
 
 
 def write_clean_reads(classified: DataFrame, out_path: str) -> None:
@@ -93,7 +95,7 @@ def clean_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean detection table: one row per usable read, double reads removed, country normalised."""
     out = work_dir(spark, "clean_reads")
     reads = read_plate_reads(spark, tables_dir)
-    write_clean_reads(classify_reads(unique_reads(reads), bucket_seconds=bucket_width(reads.select("ts"))), out)
+    write_clean_reads(classify_reads(unique_reads(reads)), out)
     return spark.read.schema(PLATE_READS_BY_DAY).parquet(os.path.join(out, "clean")).select(*READ_COLUMNS)
 
 

@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.matching import match_sections
-from roadflow.operators.ordering import bucket_width
 from roadflow.operators.passages import plate_passages, traversals
 from roadflow.operators.reads import unique_reads
 from roadflow.sources.tables import read_plate_reads, read_road_sections
 
 
 def reads_and_sections(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return unique_reads(read_plate_reads(spark, tables_dir)), read_road_sections(spark, tables_dir)
-
-
-def order_bucket(spark: SparkSession, tables_dir: str) -> int | None:
-    """Time-bucket width for per-plate ordering, sized from the raw read table."""
-    return bucket_width(read_plate_reads(spark, tables_dir).select("ts"))
+    # No job on passages, steps or trips needs the arrival time.
+    return unique_reads(read_plate_reads(spark, tables_dir).drop("received_at")), read_road_sections(spark, tables_dir)
 
 
 def passages_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from roadflow.operators.ordering import global_positions
 from roadflow.operators.reads import unique_reads
 from roadflow.operators.sections import section_gates, sized_broadcast
 from roadflow.operators.steps import located_reads, plate_steps
-from roadflow.plans.common import order_bucket, reads_and_sections
+from roadflow.plans.common import reads_and_sections
 from roadflow.sources.tables import read_plate_reads
 
 UNIQUE_READS_SQL = "WITH r AS (SELECT DISTINCT * FROM plate_reads)\n"
@@ -102,11 +102,9 @@ def plate_history(spark: SparkSession, tables_dir: str, plates: list[int] | None
     """
     reads = unique_reads(read_plate_reads(spark, tables_dir))
     if plates is None:
-        chosen = top_plates(reads.filter(F.col("plate") != 0), 5).select("plate")
-    else:
-        chosen = spark.createDataFrame([(int(p),) for p in plates], "plate bigint")
-    # At most five (or the caller's list of) plates: a bounded broadcast.
-    return reads.join(F.broadcast(chosen), "plate").select(
+        plates = [r["plate"] for r in top_plates(reads.filter(F.col("plate") != 0), 5).collect()]
+    # The chosen plates are literals, so the filter reaches the scan.
+    return reads.filter(F.col("plate").isin([int(p) for p in plates])).select(
         "read_id", "plate", "gate", "lane", "ts", "country", "received_at"
     ).orderBy("plate", F.asc_nulls_last("ts"), "read_id")
 
@@ -134,8 +132,7 @@ FROM r
 def lane_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per section and lane, steps seen in driving order versus reverse order."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    bucket = order_bucket(spark, tables_dir)
-    steps = plate_steps(located_reads(reads), bucket_seconds=bucket).filter(F.col("prev_gate") != F.col("gate"))
+    steps = plate_steps(located_reads(reads)).filter(F.col("prev_gate") != F.col("gate"))
     pairs = sections.select("entry_gate", "exit_gate").distinct()
     # Each section as two oriented gate pairs, so one equi-join finds both directions.
     oriented = sized_broadcast(

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from roadflow.functions.timeparse import combine_day_time
 from roadflow.schemas import CLEANED_DETECTIONS
@@ -105,6 +105,9 @@ def write_cleaned_days(kept: DataFrame, out_path: str, partitions: int | None =
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_day")
         .option("header", True)
+        # Fields stay as written, blanks included.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_path)
     )
 
@@ -120,8 +123,10 @@ def read_cleaned(spark: SparkSession, path: str, days: list[str] | None = None)
     """Read cleaned daily files with their fixed schema and header; only `days` if given.
 
     A filter on file_day prunes whole day folders before any file is opened.
+    Lines that do not fit keep their text in `corrupt_line`.
     """
-    df = spark.read.schema(CLEANED_SCHEMA).option("header", True).csv(path)
+    schema = StructType([*CLEANED_SCHEMA.fields, StructField("corrupt_line", StringType(), True)])
+    df = spark.read.schema(schema).option("header", True).option("columnNameOfCorruptRecord", "corrupt_line").csv(path)
     if days is not None:
         df = df.filter(F.col("file_day").isin([F.lit(d).cast("date") for d in days]))
     return df
@@ -140,7 +145,10 @@ def clean_daily_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean_daily_exports_to(
         scan_export_lines(spark, tables_dir), os.path.join(out, "days"), os.path.join(out, "quarantine")
     )
-    return read_cleaned(spark, os.path.join(out, "days")).select(
+    # Part files of a day are numbered in row order, and lines keep their order within a file.
+    return read_cleaned(spark, os.path.join(out, "days")).withColumns({
+        "_file": F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1), "_line": F.monotonically_increasing_id(),
+    }).orderBy("file_day", "time_of_day", "_file", "_line").select(
         "file_day", "plate", "gate", "lane", "time_of_day", "country"
     )
 
@@ -178,8 +186,8 @@ c AS (
   SELECT *, n <> 5
          OR (coalesce(f0, '') <> '' AND plate IS NULL) OR (coalesce(f1, '') <> '' AND gate IS NULL)
          OR (coalesce(f2, '') <> '' AND lane IS NULL) OR (coalesce(f3, '') <> '' AND ts IS NULL) AS corrupt,
-         CASE WHEN regexp_matches(file_name, '(^|/)\d{1,2}\.\d{1,2}\.\d{4}\.csv$')
-              THEN TRY_STRPTIME(regexp_extract(file_name, '(\d{1,2})\.(\d{1,2})\.(\d{4})\.csv$', 0), '%d.%m.%Y.csv')::DATE
+         CASE WHEN regexp_matches(file_name, '(^|/)\d{1,2}\.\d{2}\.\d{4}\.csv$')
+              THEN TRY_STRPTIME(regexp_extract(file_name, '(\d{1,2})\.(\d{2})\.(\d{4})\.csv$', 0), '%d.%m.%Y.csv')::DATE
          END AS file_day
   FROM t WHERE coalesce(f0, '') <> 'plate' AND text <> ''
 )
@@ -197,8 +205,8 @@ WHERE NOT corrupt AND CAST(ts AS DATE) = file_day
 FILE_DAY_OF_LINES_SQL = r"""
 WITH d AS (
   SELECT file_name, line_no, line,
-         CASE WHEN regexp_matches(file_name, '(^|/)\d{1,2}\.\d{1,2}\.\d{4}\.csv$')
-              THEN TRY_STRPTIME(regexp_extract(file_name, '(\d{1,2})\.(\d{1,2})\.(\d{4})\.csv$', 0), '%d.%m.%Y.csv')::DATE
+         CASE WHEN regexp_matches(file_name, '(^|/)\d{1,2}\.\d{2}\.\d{4}\.csv$')
+              THEN TRY_STRPTIME(regexp_extract(file_name, '(\d{1,2})\.(\d{2})\.(\d{4})\.csv$', 0), '%d.%m.%Y.csv')::DATE
          END AS file_day
   FROM export_lines
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.speed import travel_seconds
 from roadflow.functions.text import normalize_country
 from roadflow.operators.lateness import flag_late, with_watermark_column
-from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, bucket_width, with_previous
+from roadflow.operators.ordering import with_previous
 from roadflow.operators.reads import reads_with_copies, unique_reads
 from roadflow.session import checkpointed, work_dir
 from roadflow.sources.tables import read_plate_reads
@@ -20,14 +20,14 @@ LATE_DELAY_SECONDS = 20 * 60
 
 
 def find_double_reads(
-    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS
+    unique: DataFrame, max_gap_s: int = DOUBLE_READ_SECONDS
 ) -> DataFrame:
     """Reads of a real plate at most `max_gap_s` after the previous read of that plate at that gate."""
     located = unique.filter(
         F.col("gate").isNotNull() & F.col("ts").isNotNull() & (F.col("plate") != 0)
     )
     prev = with_previous(
-        located, ["plate", "gate"], ["ts", "read_id"], ["read_id", "ts"], out="_prev", bucket_seconds=bucket_seconds
+        located, ["plate", "gate"], ["ts", "read_id"], ["read_id", "ts"], out="_prev", bucket_seconds=None
     )
     return prev.withColumn("gap_s", travel_seconds(F.col("_prev.ts"), F.col("ts"))).filter(
         F.col("_prev").isNotNull() & (F.col("gap_s") <= max_gap_s)
@@ -37,7 +37,7 @@ def find_double_reads(
 def double_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same plate read again at the same gate within two seconds under another read id."""
     reads = read_plate_reads(spark, tables_dir)
-    return find_double_reads(unique_reads(reads), bucket_seconds=bucket_width(reads.select("ts")))
+    return find_double_reads(unique_reads(reads))
 
 
 DOUBLE_READS_SQL = """
@@ -193,8 +193,10 @@ def plates_sketch_per_gate_day(reads: DataFrame, lg_k: int = PLATES_SKETCH_LG_K)
     dashboards over long periods without rescanning the reads.
     """
     located = reads.filter(F.col("gate").isNotNull() & F.col("ts").isNotNull())
-    return located.groupBy("gate", F.to_date("ts").alias("day")).agg(
-        F.countDistinct("read_id").alias("reads"),
+    # Copies go first, so that counting and sketching share one plain aggregate.
+    unique = located.select("gate", F.to_date("ts").alias("day"), "read_id", "plate").distinct()
+    return unique.groupBy("gate", "day").agg(
+        F.count(F.lit(1)).alias("reads"),
         F.hll_sketch_agg("plate", lg_k).alias("plates_sketch"),
     )
 

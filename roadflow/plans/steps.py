@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from roadflow.functions.text import normalize_country
 from roadflow.operators.sections import gate_roads, sized_broadcast
 from roadflow.operators.steps import located_reads, plate_steps, section_steps
-from roadflow.plans.common import order_bucket, reads_and_sections
+from roadflow.plans.common import reads_and_sections
 
 SECTION = ["entry_gate", "exit_gate"]
 
@@ -35,10 +35,12 @@ sp AS (SELECT *, length_km * 3600 / NULLIF(travel_s, 0) AS speed_kmh FROM st)
 """
 
 
-def section_steps_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def section_steps_of(spark: SparkSession, tables_dir: str, real_plates: bool = False) -> DataFrame:
+    """Section steps of all plates, or of real ones only (plate 0 then never reaches the window)."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    bucket = order_bucket(spark, tables_dir)
-    return section_steps(plate_steps(located_reads(reads), bucket_seconds=bucket), sections)
+    if real_plates:
+        return section_steps(plate_steps(located_reads(reads.filter(F.col("plate") != 0)), bucket_seconds=None), sections)
+    return section_steps(plate_steps(located_reads(reads)), sections)
 
 
 def hourly_section_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def section_speed_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 def speeding_traversals(spark: SparkSession, tables_dir: str, limit_kmh: float = 130.0) -> DataFrame:
     """Every section step above `limit_kmh`, plate 0 excluded, with the excess."""
-    steps = section_steps_of(spark, tables_dir).filter(F.col("plate") != 0)
+    steps = section_steps_of(spark, tables_dir, real_plates=True)
     return steps.filter(F.col("speed_kmh") > F.lit(limit_kmh)).select(
         "plate", *SECTION, "departed_at", "arrived_at", "travel_s", "speed_kmh",
         (F.col("speed_kmh") - F.lit(limit_kmh)).alias("excess_kmh"),
@@ -187,8 +189,7 @@ def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reads"), F.countDistinct("plate").alias("plates"))
     )
     section_road = sized_broadcast(sections.select("entry_gate", "exit_gate", "road").distinct())
-    bucket = order_bucket(spark, tables_dir)
-    steps = section_steps(plate_steps(located, bucket_seconds=bucket), sections).join(section_road, SECTION)
+    steps = section_steps(plate_steps(located), sections).join(section_road, SECTION)
     speed = steps.groupBy("road", F.to_date("arrived_at").alias("day")).agg(
         F.count(F.lit(1)).alias("traversals"), F.avg("speed_kmh").alias("mean_speed_kmh")
     )
@@ -231,13 +232,13 @@ def section_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     reduced with a partial aggregate), then a running sum per section gives
     the occupancy. Plate 0 is left out: it is not one vehicle.
     """
-    steps = section_steps_of(spark, tables_dir).filter(F.col("plate") != 0)
+    steps = section_steps_of(spark, tables_dir, real_plates=True)
     both_ends = F.array(
         F.struct(_minute_ceiling("departed_at").alias("minute"), F.lit(1).alias("d")),
         F.struct(_minute_ceiling("arrived_at").alias("minute"), F.lit(-1).alias("d")),
     )
     changes = steps.select(*SECTION, F.inline(both_ends))
-    per_minute = changes.groupBy(*SECTION, "minute").agg(F.sum("d").alias("change"))
+    per_minute = changes.groupBy(*SECTION, "minute").agg(F.sum("d").alias("change")).filter("change != 0")
     running = Window.partitionBy(*SECTION).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_minute.select(
         *SECTION, "minute", F.sum("change").over(running).cast("long").alias("vehicles")
@@ -250,7 +251,7 @@ SECTION_OCCUPANCY_SQL = STEPS_SQL + """
   UNION ALL
   SELECT entry_gate, exit_gate, to_timestamp(ceil(epoch(arrived_at) / 60) * 60), -1 FROM sp WHERE plate <> 0
 ),
-pm AS (SELECT entry_gate, exit_gate, minute, sum(d) AS change FROM ch GROUP BY ALL)
+pm AS (SELECT entry_gate, exit_gate, minute, sum(d) AS change FROM ch GROUP BY ALL HAVING sum(d) <> 0)
 SELECT entry_gate, exit_gate, timezone('UTC', minute) AS minute,
        CAST(sum(change) OVER (PARTITION BY entry_gate, exit_gate ORDER BY minute
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS vehicles

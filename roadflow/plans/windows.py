@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import windows as W
 from roadflow.operators.matching import match_sections
-from roadflow.plans.common import order_bucket, reads_and_sections, traversals_of
+from roadflow.plans.common import reads_and_sections, traversals_of
 from roadflow.plans.reports import PASSAGES_SQL
 
 
@@ -22,12 +22,12 @@ def windowed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passage_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changelog of windowed passages, one update per read, window and section."""
-    return W.passage_updates(_matched(spark, tables_dir), bucket_seconds=order_bucket(spark, tables_dir))
+    return W.passage_updates(_matched(spark, tables_dir))
 
 
 def section_presence_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net section presence per arrival window, each read taken as its own micro-batch."""
-    updates = W.passage_updates(_matched(spark, tables_dir), bucket_seconds=order_bucket(spark, tables_dir))
+    updates = W.passage_updates(_matched(spark, tables_dir))
     return W.presence_from_updates(updates)
 
 

@@ -15,8 +15,8 @@ from roadflow.functions.timeparse import parse_flexible_ts
 
 EXPORT_FIELDS = 5
 BOM = "\ufeff"  # byte-order mark some export files start with
-# Last path part of an export file name: D.MM.YYYY.csv, D with one or two digits.
-FILE_DAY_PATTERN = r"(?:^|/)(\d{1,2})\.(\d{1,2})\.(\d{4})\.csv$"
+# Last path part of an export file name: D.MM.YYYY.csv, D with one or two digits, MM with two.
+FILE_DAY_PATTERN = r"(?:^|/)(\d{1,2})\.(\d{2})\.(\d{4})\.csv$"
 
 
 def file_day(file_name: Column | str) -> Column:

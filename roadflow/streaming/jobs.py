@@ -18,6 +18,8 @@ Spark rules shape the layout:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +43,9 @@ SIZE = "20 minutes"
 SLIDE = "10 minutes"
 FLOW_WINDOW = "10 minutes"
 
+# Writes one micro-batch, given its rows and its number; `sinks.topic_writer` publishes to a topic.
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 # -- detections to passages ------------------------------------------------
 
@@ -80,10 +85,10 @@ def passage_records(passages: DataFrame) -> DataFrame:
 
 
 def run_live_passages(records: DataFrame, road_sections: DataFrame, out_path: str, quarantine_path: str,
-                      checkpoint: str, available_now: bool = False) -> list[StreamingQuery]:
-    """Publish passage updates as record files and quarantine undecodable records."""
+                      checkpoint: str, available_now: bool = False, writer: BatchWriter | None = None) -> list[StreamingQuery]:
+    """Publish passage updates, as record files unless another `writer` is given, and quarantine undecodable records."""
     passages = passage_records(passage_stream(records, road_sections))
-    main = sinks.start(passages, sinks.record_file_writer(out_path), checkpoint + "/passages",
+    main = sinks.start(passages, writer or sinks.record_file_writer(out_path), checkpoint + "/passages",
                        output_mode="update", available_now=available_now)
     bad = sinks.start(quarantined_records(records), sinks.batch_folder_writer(quarantine_path),
                       checkpoint + "/quarantine", output_mode="append", available_now=available_now)
@@ -211,22 +216,16 @@ def gate_count_stream(reads: DataFrame, delay: str = DELAY, window: str = FLOW_W
     )
 
 
-def ingest_stream(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Good detections once per distinct record, with the day and first broker time.
+INGEST_KEY = ["plate", "gate", "lane", "ts", "country"]
 
-    The watermark bounds the dedup state; copies redelivered later than
-    `delay` after newer data would be dropped as late.
-    """
+
+def ingest_stream(records: DataFrame) -> DataFrame:
+    """Good detections with their day and broker time; copies are left to the sink, which has no lateness limit."""
     decoded = decode_detections(records)
     good = decoded.filter(
         ~F.col("corrupt") & F.col("plate").isNotNull() & F.col("gate").isNotNull() & F.col("ts").isNotNull()
     )
-    fields = ["plate", "gate", "lane", "ts", "country"]
-    return (
-        good.withWatermark("ts", delay)
-        .dropDuplicates(fields)
-        .select(*fields, F.to_date("ts").alias("day"), F.col("msg_time").alias("first_msg_time"))
-    )
+    return good.select(*INGEST_KEY, F.to_date("ts").alias("day"), F.col("msg_time").alias("first_msg_time"))
 
 
 # -- running the jobs ---------------------------------------------------------
@@ -238,18 +237,18 @@ def run_preview(records: DataFrame, checkpoint: str, rows: int = 20, available_n
 
 
 def run_latest_travel_times(records: DataFrame, out_path: str, checkpoint: str, delay: str | None = None,
-                            available_now: bool = False) -> StreamingQuery:
+                            available_now: bool = False, writer: BatchWriter | None = None) -> StreamingQuery:
     """Publish changed plates' latest travel times as speed records (update mode)."""
     out = speed_records(latest_travel_time_stream(records, delay))
-    return sinks.start(out, sinks.record_file_writer(out_path), checkpoint,
+    return sinks.start(out, writer or sinks.record_file_writer(out_path), checkpoint,
                        output_mode="update", available_now=available_now)
 
 
 def run_section_presence(records: DataFrame, out_path: str, checkpoint: str, complete: bool = True,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False, writer: BatchWriter | None = None) -> StreamingQuery:
     """Publish net presence per section and window: the whole table each trigger, or only changes."""
     out = presence_records(presence_stream(records))
-    return sinks.start(out, sinks.record_file_writer(out_path), checkpoint,
+    return sinks.start(out, writer or sinks.record_file_writer(out_path), checkpoint,
                        output_mode="complete" if complete else "update", available_now=available_now)
 
 
@@ -283,7 +282,7 @@ def run_gate_counts(reads: DataFrame, table_path: str, checkpoint: str, availabl
 def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                available_now: bool = False) -> list[StreamingQuery]:
     """Ingest detections into a day-partitioned table; quarantine records that do not decode."""
-    good = sinks.start(ingest_stream(records), sinks.batch_folder_writer(table_path, ["day"]),
+    good = sinks.start(ingest_stream(records), sinks.keyed_append_writer(table_path, INGEST_KEY, ["day"], "first_msg_time"),
                        checkpoint + "/table", output_mode="append", available_now=available_now)
     bad = sinks.start(quarantined_records(records), sinks.batch_folder_writer(quarantine_path),
                       checkpoint + "/quarantine", output_mode="append", available_now=available_now)

@@ -59,14 +59,20 @@ def batch_folder_writer(path: str, partition_by: list[str] | None = None, fmt: s
     return write
 
 
-def keyed_append_writer(path: str, key: list[str], partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+def keyed_append_writer(
+    path: str, key: list[str], partition_by: list[str] | None = None, earliest: str | None = None,
+) -> Callable[[DataFrame, int], None]:
     """Append rows whose key is not yet in the table at `path` (exactly once per key).
 
     With `partition_by` (a column determined by the key, such as a day), the
-    lookup reads only the partitions the batch touches.
+    lookup reads only the partitions the batch touches. Of several rows of a
+    batch with one key, the one with the smallest `earliest` column stays.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(key)
+        if earliest:
+            rows = batch.groupBy(*[c for c in batch.columns if c != earliest]).agg(F.min(earliest).alias(earliest))
+        else:
+            rows = batch.dropDuplicates(key)
         spark = batch.sparkSession
         if path_exists(spark, path):
             existing = spark.read.parquet(path)
@@ -99,8 +105,8 @@ def topic_writer(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
 def record_file_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Publish each micro-batch's records as files, one folder per batch (a file-based topic)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in ("key", "value") if c in batch.columns]
-        batch.select(*cols).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:012d}"))
+        key = F.col("key") if "key" in batch.columns else F.lit(str(batch_id))
+        batch.select(key.alias("key"), "value").write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:012d}"))
     return write
 
 

@@ -39,7 +39,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        # Records that are gone from the topic are an error, never skipped.
+        .option("failOnDataLoss", "true")
         .load()
     )
     return kafka_records(raw)

@@ -42,12 +42,3 @@ def sample_sections(spark):
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="roadflow-test-")
-
-
-def write_tables(spark, folder, reads=None, sections=None):
-    """Write the given DataFrames as a tables folder the jobs can read."""
-    if reads is not None:
-        reads.write.mode("overwrite").parquet(os.path.join(folder, "plate_reads.parquet"))
-    if sections is not None:
-        sections.write.mode("overwrite").parquet(os.path.join(folder, "road_sections.parquet"))
-    return folder

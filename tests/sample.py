@@ -1,57 +1,57 @@
-"""A small road network and a four-vehicle sample, with hand-derived results.
+"""A small road network and three vehicles, with results worked out by hand.
 
-All plates, gates and times here are made up for the tests.
-
-The network is two chains of gates with fixed section lengths; each vehicle
-passes four gates thirty seconds apart starting just after midnight. The
-speeds are unrealistic on purpose (short gaps), which makes them easy to
-derive by hand.
+All plates, gates, lengths and times are made up for the tests. Vehicles pass
+one gate a minute, so a section of n km is driven at 60 * n km/h.
 """
 
+import os
 from datetime import datetime, timedelta
 
-CHAIN_A = [27, 9, 26, 10, 18, 23, 15, 5, 8, 3, 13]
-LENGTHS_A = [8.48, 17.42, 6.0, 12.3, 14.0, 17.6, 7.7, 10.9, 6.9, 9.8]
-CHAIN_B = [22, 1, 12, 25, 20, 2, 16, 4, 21]
-LENGTHS_B = [10.6, 10.9, 7.7, 17.7, 13.8, 14.1, 14.0, 25.7]
-
-
-def section_rows():
-    rows = []
-    for gates, lengths, road in ((CHAIN_A, LENGTHS_A, "A"), (CHAIN_B, LENGTHS_B, "B")):
-        for (a, b), km in zip(zip(gates, gates[1:]), lengths):
-            rows.append((a, b, km, road))
-    return rows
-
+SECTIONS = [
+    (301, 302, 5.0, "north"),
+    (302, 303, 8.0, "north"),
+    (303, 304, 12.0, "north"),
+    (304, 305, 6.0, "north"),
+    (305, 306, 9.0, "north"),
+    (401, 402, 4.0, "south"),
+    (402, 403, 10.0, "south"),
+    (403, 404, 7.0, "south"),
+]
 
-DAY = datetime(2016, 2, 1)
+DAY = datetime(2022, 5, 3)
 # (plate, lane, country, gates, first second after midnight)
 VEHICLES = [
-    (515364, 2.0, "I", [25, 20, 2, 16], 0),
-    (199201, 1.0, "I", [27, 9, 26, 10], 1),
-    (3053187, 1.0, "H", [2, 16, 4, 21], 2),
-    (4156088, 1.0, "RO", [2, 16, 4, 21], 3),
+    (71, 2.0, "D", [302, 303, 304], 0),
+    (72, 1.0, "I", [301, 302, 303, 304, 305], 10),
+    (73, 1.0, "CH", [401, 402, 403], 20),
 ]
 
-
-def read_rows():
-    rows = []
-    read_id = 1
-    for plate, lane, country, gates, first in VEHICLES:
-        for i, gate in enumerate(gates):
-            ts = DAY + timedelta(seconds=first + 30 * i)
-            rows.append((read_id, plate, gate, lane, ts, country, ts + timedelta(seconds=5)))
-            read_id += 1
-    return rows
-
+# Latest section, arrival second, latest speed, mean speed.
+EXPECTED = {
+    71: ((303, 304), 120, 720.0, 600.0),
+    72: ((304, 305), 250, 360.0, 465.0),
+    73: ((402, 403), 140, 600.0, 420.0),
+}
 
 READ_SCHEMA = "read_id bigint, plate bigint, gate int, lane double, ts timestamp, country string, received_at timestamp"
 SECTION_SCHEMA = "entry_gate int, exit_gate int, length_km double, road string"
 
-# Hand-derived: latest section, arrival second, latest speed, mean speed.
-EXPECTED = {
-    515364: ((2, 16), 90, 1692.0, 1824.0),
-    199201: ((26, 10), 91, 720.0, 1276.0),
-    3053187: ((4, 21), 92, 3084.0, 2152.0),
-    4156088: ((4, 21), 93, 3084.0, 2152.0),
-}
+
+def section_rows():
+    return list(SECTIONS)
+
+
+def read_rows():
+    passed = [(plate, gate, lane, country, DAY + timedelta(seconds=first + 60 * i))
+              for plate, lane, country, gates, first in VEHICLES for i, gate in enumerate(gates)]
+    return [(i, plate, gate, lane, ts, country, ts + timedelta(seconds=5))
+            for i, (plate, gate, lane, country, ts) in enumerate(passed, 1)]
+
+
+def write_tables(folder, reads=None, sections=None):
+    """Write the given DataFrames as a tables folder the jobs can read."""
+    if reads is not None:
+        reads.write.mode("overwrite").parquet(os.path.join(folder, "plate_reads.parquet"))
+    if sections is not None:
+        sections.write.mode("overwrite").parquet(os.path.join(folder, "road_sections.parquet"))
+    return folder

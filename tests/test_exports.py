@@ -80,3 +80,24 @@ def test_read_export_files_from_disk(spark, scratch):
         (7, None, True),
     ]
     assert rows[0]["file_name"].endswith("1.03.2021.csv")
+
+
+def test_country_keeps_its_blanks_and_rows_come_in_order(spark, scratch):
+    from roadflow.plans.exports import clean_daily_exports
+
+    # Made up for the test: blanks around countries, and a file whose month has one digit.
+    lines = [("x/2.03.2021.csv", 1, "3;1;1.0;2021-03-02 09:00:00;d "), ("x/2.03.2021.csv", 2, "4;1;1.0;2021-03-02 08:00:00; I"),
+             ("x/1.03.2021.csv", 1, "5;1;1.0;2021-03-01 10:00:00;F"), ("x/1.3.2021.csv", 1, "6;1;1.0;2021-03-01 07:00:00;F"),
+             ("a/2.03.2021.csv", 7, "8;1;1.0;2021-03-02 09:00:00;H")]
+    spark.createDataFrame(lines, SCHEMA).write.parquet(os.path.join(scratch, "export_lines.parquet"))
+    rows = [(r["file_day"].day, r["plate"], r["country"]) for r in clean_daily_exports(spark, scratch).collect()]
+    assert rows == [(1, 5, "F"), (2, 4, " I"), (2, 8, "H"), (2, 3, "d ")]
+
+
+def test_cleaned_lines_that_do_not_fit_are_shown(spark, scratch):
+    folder = os.path.join(scratch, "file_day=2021-03-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as out:
+        out.write("plate,gate,lane,time_of_day,country\n7,1,1.0,08:00:00,I\n7x,1,1.0,08:00:00,I\n")  # a letter in the plate
+    got = {r["corrupt_line"]: r["plate"] for r in read_cleaned(spark, scratch).collect()}
+    assert got == {None: 7, "7x,1,1.0,08:00:00,I": None}

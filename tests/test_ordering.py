@@ -51,19 +51,15 @@ def test_global_positions_are_consecutive_in_order(spark):
     assert keys == sorted(keys)
 
 
-def test_bucket_width_bounds_one_key_per_task(spark):
-    from roadflow.operators.ordering import bucket_width
-
-    df = spark.createDataFrame(_rows(n=2000), "id long, k long, ts timestamp, v int")
-    assert bucket_width(df, max_rows_per_task=5000) is None  # the whole table fits one task
-    width = bucket_width(df, max_rows_per_task=200)
-    span = 4001
-    assert width == int(200 * span / 2000)
-    # The worst case, every row in one key, still fits: rows per bucket <= bound (up to rounding).
-    got = with_previous(df, ["k"], ["ts", "id"], ["id"], out="p", bucket_seconds=width)
-    w = Window.partitionBy("k").orderBy("ts", "id")
-    want = {r["id"]: r["p"] for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
-    assert {r["id"]: (r["p"]["id"] if r["p"] else None) for r in got.collect()} == want
+def test_default_plan_orders_mostly_unreadable_plates(spark):
+    rnd = random.Random(4)
+    rows = [(i, 0 if rnd.random() < 0.8 else rnd.randint(1, 5), datetime(2021, 3, 1) + timedelta(seconds=rnd.randint(0, 200_000)))
+            for i in range(2000)]
+    got = with_previous(spark.createDataFrame(rows, "read_id long, plate long, ts timestamp"), ["plate"], ["ts", "read_id"], ["read_id"])
+    want, last = {}, {}
+    for read_id, plate, _ in sorted(rows, key=lambda r: (r[2], r[0])):
+        want[read_id], last[plate] = last.get(plate), read_id
+    assert {r["read_id"]: r["prev"] and r["prev"]["read_id"] for r in got.collect()} == want
 
 
 def test_bucketed_passage_updates_match_plain(spark, sf_small):
@@ -73,6 +69,6 @@ def test_bucketed_passage_updates_match_plain(spark, sf_small):
 
     matched = match_sections(read_plate_reads(spark, sf_small).dropDuplicates(["read_id"]),
                              read_road_sections(spark, sf_small))
-    plain = sorted(tuple(r) for r in passage_updates(matched).collect())
+    plain = sorted(tuple(r) for r in passage_updates(matched, bucket_seconds=None).collect())
     bucketed = sorted(tuple(r) for r in passage_updates(matched, bucket_seconds=30).collect())
     assert plain == bucketed

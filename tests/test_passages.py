@@ -1,4 +1,4 @@
-"""Passages, traversals and the per-plate reports on the four-vehicle sample."""
+"""Passages, traversals and the per-plate reports on the three-vehicle sample."""
 
 from datetime import datetime, timedelta
 
@@ -16,14 +16,14 @@ def passages_of(reads, sections):
 
 
 def test_match_gives_one_row_per_section_end(sample_reads, sample_sections):
-    assert match_sections(sample_reads, sample_sections).count() == 29
+    assert match_sections(sample_reads, sample_sections).count() == 20
 
 
 def test_passage_counts(sample_reads, sample_sections):
     p = passages_of(sample_reads, sample_sections)
-    assert p.count() == 17
+    assert p.count() == 12
     counts = {r["sightings"]: r["n"] for r in p.groupBy("sightings").agg(F.count("*").alias("n")).collect()}
-    assert counts == {1: 5, 2: 12}
+    assert counts == {1: 4, 2: 8}
 
 
 def test_latest_and_average_speeds(sample_reads, sample_sections):
@@ -41,10 +41,10 @@ def test_latest_and_average_speeds(sample_reads, sample_sections):
 def test_vehicles_and_flow(sample_reads, sample_sections):
     t = P.traversals(passages_of(sample_reads, sample_sections))
     vehicles = {(r["entry_gate"], r["exit_gate"]): r["vehicles"] for r in P.vehicles_per_section(t).collect()}
-    assert vehicles == {(26, 10): 1, (2, 16): 1, (4, 21): 2}
+    assert vehicles == {(303, 304): 1, (304, 305): 1, (402, 403): 1}
     assert sum(vehicles.values()) == P.latest_section(t).count()
     flow = {(r["entry_gate"], r["exit_gate"]): r["traversals"] for r in P.section_flow(t).collect()}
-    assert flow == {(27, 9): 1, (9, 26): 1, (26, 10): 1, (25, 20): 1, (20, 2): 1, (2, 16): 3, (16, 4): 2, (4, 21): 2}
+    assert flow == {(301, 302): 1, (302, 303): 2, (303, 304): 2, (304, 305): 1, (401, 402): 1, (402, 403): 1}
 
 
 def _reads(spark, rows):
@@ -57,10 +57,10 @@ def _reads(spark, rows):
 
 
 def test_out_of_order_rows_use_event_time(spark, sample_sections):
-    # Gate 20 is listed first but read 40 s after gate 25: 40 s, never -40 s.
-    reads = _reads(spark, [(7, 20, 40), (7, 25, 0)])
+    # Gate 303 is listed first but read 40 s after gate 302: 40 s, never -40 s.
+    reads = _reads(spark, [(7, 303, 40), (7, 302, 0)])
     t = P.traversal_speeds(passages_of(reads, sample_sections)).collect()
-    assert [(r["entry_gate"], r["exit_gate"], r["travel_s"]) for r in t] == [(25, 20, 40)]
+    assert [(r["entry_gate"], r["exit_gate"], r["travel_s"]) for r in t] == [(302, 303, 40)]
 
 
 def test_unmapped_gate_gives_null_section_and_no_traversal(spark, sample_sections):
@@ -71,30 +71,30 @@ def test_unmapped_gate_gives_null_section_and_no_traversal(spark, sample_section
 
 
 def test_same_gate_twice_is_a_traversal(spark, sample_sections):
-    reads = _reads(spark, [(9, 27, 0), (9, 27, 60)])
+    reads = _reads(spark, [(9, 301, 0), (9, 301, 60)])
     t = P.traversal_speeds(passages_of(reads, sample_sections)).collect()
-    assert [(r["entry_gate"], r["exit_gate"]) for r in t] == [(27, 9)]
+    assert [(r["entry_gate"], r["exit_gate"]) for r in t] == [(301, 302)]
 
 
 def test_section_driven_twice_is_discarded(spark, sample_sections):
-    reads = _reads(spark, [(10, 27, 0), (10, 9, 300), (10, 27, 3600), (10, 9, 3900)])
+    reads = _reads(spark, [(10, 301, 0), (10, 302, 300), (10, 301, 3600), (10, 302, 3900)])
     p = {(r["entry_gate"], r["exit_gate"]): r["sightings"] for r in passages_of(reads, sample_sections).collect()}
-    assert p[(27, 9)] == 4
+    assert p[(301, 302)] == 4
     t = P.traversals(passages_of(reads, sample_sections)).collect()
-    assert [(r["entry_gate"], r["exit_gate"]) for r in t] == [(9, 26)]
+    assert [(r["entry_gate"], r["exit_gate"]) for r in t] == [(302, 303)]
 
 
 def test_zero_duration_gives_null_speed(spark, sample_sections):
-    reads = _reads(spark, [(11, 22, 0), (11, 1, 0)])
+    reads = _reads(spark, [(11, 401, 0), (11, 402, 0)])
     t = P.traversal_speeds(passages_of(reads, sample_sections)).collect()
     assert len(t) == 1 and t[0]["travel_s"] == 0 and t[0]["speed_kmh"] is None
 
 
 def test_fork_adds_no_rows_to_attach_length(spark, sample_sections):
-    fork = sample_sections.unionByName(spark.createDataFrame([(27, 99, 3.0, "A")], sample_sections.schema))
-    recs = spark.createDataFrame([(27, 9, 1), (27, 99, 2), (5, 6, 3)], "entry_gate int, exit_gate int, id int")
+    fork = sample_sections.unionByName(spark.createDataFrame([(301, 99, 3.0, "north")], sample_sections.schema))
+    recs = spark.createDataFrame([(301, 302, 1), (301, 99, 2), (5, 6, 3)], "entry_gate int, exit_gate int, id int")
     out = {r["id"]: r["section_length_km"] for r in attach_length(recs, fork).collect()}
-    assert out == {1: 8.48, 2: 3.0, 3: None}
+    assert out == {1: 5.0, 2: 3.0, 3: None}
 
 
 def test_load_sections_flags(spark):

@@ -78,7 +78,7 @@ def test_passage_stream_matches_batch_after_restart(spark, sample_sections, scra
         for r in windowed_passages(match_sections(batch_reads, sample_sections)).collect()
     }
     assert final == expected
-    assert len(expected) == 34
+    assert len(expected) == 24
 
 
 def passage_record(plate, entry, exit_, km, dep, arr, n):
@@ -187,10 +187,12 @@ def test_pipeline_publishes_speeds_and_presence(spark, sample_sections, scratch)
     for r in speeds.collect():
         fields = r["value"].split(",")
         latest[int(fields[0])] = (int(fields[2]), int(fields[3]), fields[5])
-    assert latest == {515364: (2, 16, "1692.0"), 199201: (26, 10, "720.0"),
-                      3053187: (4, 21, "3084.0"), 4156088: (4, 21, "3084.0")}
+    assert latest == {71: (303, 304, "720.0"), 72: (304, 305, "360.0"), 73: (402, 403, "600.0")}
     presence = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "topics", "presence"))
-    assert presence.count() > 0
+    # All reads came in one batch, so a traversal counts -1 and a lone sighting +1.
+    net = {tuple(map(int, r["value"].split(",")[:3])) for r in presence.collect()}
+    assert net == {(301, 302, 0), (302, 303, -2), (303, 304, -2), (304, 305, 0), (305, 306, 1),
+                   (401, 402, -1), (402, 403, -1), (403, 404, 1)}
 
 
 def test_ingest_table_matches_batch_and_quarantines(spark, scratch):
@@ -200,14 +202,17 @@ def test_ingest_table_matches_batch_and_quarantines(spark, scratch):
     recs = [(0, 0, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),
             (0, 1, t0, None, "5,947,1.0,2021-03-01 08:00:00,I"),  # redelivered
             (0, 2, t0, None, "6,9x7,1.0,2021-03-01 08:00:00,I"),  # letters in the gate
-            (0, 3, t0, None, None)]
-    write_records(spark, source, "part-0", recs)
+            (0, 3, t0, None, None),
+            (0, 4, t0 - timedelta(minutes=5), None, "5,947,1.0,2021-03-01 08:00:00,I"),  # the same, sent earlier
+            (0, 5, t0, None, "7,947,1.0,2021-02-20 08:00:00,I")]  # more than a week late
+    write_records(spark, source, "part-0", recs[:1] + recs[2:])
+    write_records(spark, source, "part-1", recs[1:2])
     table, quarantine = os.path.join(scratch, "table"), os.path.join(scratch, "quarantine")
     for q in jobs.run_ingest(read_record_files(spark, source), table, quarantine, os.path.join(scratch, "ckpt"),
                              available_now=True):
         q.awaitTermination()
-    assert [(r["plate"], r["gate"], r["day"]) for r in spark.read.parquet(table).collect()] == [
-        (5, 947, datetime(2021, 3, 1).date())]
+    got = sorted((r["plate"], r["gate"], r["day"], r["first_msg_time"]) for r in spark.read.parquet(table).collect())
+    assert got == [(5, 947, datetime(2021, 3, 1).date(), t0 - timedelta(minutes=5)), (7, 947, datetime(2021, 2, 20).date(), t0)]
     assert sorted(r["msg_offset"] for r in spark.read.parquet(quarantine).collect()) == [2, 3]
 
 

@@ -9,7 +9,7 @@ from roadflow.operators import windows as W
 from roadflow.operators.matching import match_sections
 from roadflow.operators.passages import plate_passages
 from roadflow.operators.records import decode_passages, encode_passage_value
-from sample import READ_SCHEMA
+from sample import READ_SCHEMA, write_tables
 
 
 def _reads(spark, rows, base=datetime(2021, 3, 1, 0, 0, 0)):
@@ -21,29 +21,30 @@ def _reads(spark, rows, base=datetime(2021, 3, 1, 0, 0, 0)):
 
 def test_window_phase_decides_pairing(spark, sample_sections):
     # 00:00 and 00:15 share the window [00:00, 00:20).
-    paired = _reads(spark, [(1, 22, 0), (1, 1, 15 * 60)])
+    paired = _reads(spark, [(1, 401, 0), (1, 402, 15 * 60)])
     # 00:09 and 00:24 share no 20-minute window starting on a 10-minute mark.
-    apart = _reads(spark, [(2, 22, 9 * 60), (2, 1, 24 * 60)])
+    apart = _reads(spark, [(2, 401, 9 * 60), (2, 402, 24 * 60)])
     for reads, expected in ((paired, 1), (apart, 0)):
         passages = W.windowed_passages(match_sections(reads, sample_sections))
-        pairs = passages.filter((F.col("entry_gate") == 22) & (F.col("sightings") == 2)).count()
+        pairs = passages.filter((F.col("entry_gate") == 401) & (F.col("sightings") == 2)).count()
         assert pairs == expected
 
 
 def test_sample_windows_and_presence(spark, sample_reads, sample_sections):
     matched = match_sections(sample_reads, sample_sections)
     passages = W.windowed_passages(matched)
-    assert passages.count() == 34
+    assert passages.count() == 24
     starts = {r[0] for r in passages.select("window_start").distinct().collect()}
-    assert starts == {datetime(2016, 1, 31, 23, 50), datetime(2016, 2, 1, 0, 0)}
+    assert starts == {datetime(2022, 5, 2, 23, 50), datetime(2022, 5, 3, 0, 0)}
     presence = W.presence_from_updates(W.passage_updates(matched))
     by_window = {}
     for r in presence.collect():
         by_window.setdefault(r["window_start"], {})[(r["entry_gate"], r["exit_gate"])] = r["net_presence"]
-    expected = {(27, 9): 0, (9, 26): 0, (26, 10): 0, (10, 18): 1, (12, 25): 1, (25, 20): 0,
-                (20, 2): 2, (2, 16): 0, (16, 4): 1, (4, 21): 0}
-    assert by_window[datetime(2016, 2, 1, 0, 0)] == expected
-    assert by_window[datetime(2016, 1, 31, 23, 50)] == expected
+    # A vehicle counts where it was seen at one end only.
+    expected = {(301, 302): 1, (302, 303): 0, (303, 304): 0, (304, 305): 1, (305, 306): 1,
+                (401, 402): 0, (402, 403): 0, (403, 404): 1}
+    assert by_window[datetime(2022, 5, 3, 0, 0)] == expected
+    assert by_window[datetime(2022, 5, 2, 23, 50)] == expected
 
 
 def test_last_update_equals_windowed_passage(spark, sample_reads, sample_sections):
@@ -60,12 +61,12 @@ def test_last_update_equals_windowed_passage(spark, sample_reads, sample_section
 
 
 def test_passage_records_keep_every_field_and_round_trip(spark, sample_sections):
-    reads = _reads(spark, [(5, 22, 0), (5, 1, 300)])
+    reads = _reads(spark, [(5, 401, 0), (5, 402, 300)])
     passages = plate_passages(match_sections(reads, sample_sections)).filter(F.col("entry_gate").isNotNull())
     with_null = passages.withColumn("length_km", F.lit(None).cast("double"))
     values = [r[0] for r in with_null.select(encode_passage_value()).collect()]
     assert all(len(v.split(",")) == 7 for v in values)
-    assert "5,22,1,,2021-03-01 00:00:00,2021-03-01 00:05:00,2" in values
+    assert "5,401,402,,2021-03-01 00:00:00,2021-03-01 00:05:00,2" in values
     records = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)],
                                     "kafka_partition int, msg_offset long, msg_time timestamp, msg_key string, value string")
     decoded = decode_passages(records)
@@ -85,19 +86,27 @@ def test_rounded_speed_halves_to_even(spark):
 
 
 def test_section_occupancy_counts_vehicles_between_gates(spark, sample_sections, scratch):
-    from conftest import write_tables
-
     from roadflow.plans.steps import section_occupancy
 
-    # Vehicle 1 on 22->1 from 00:00:30 to 00:05:00, vehicle 2 from 00:02:00 to 00:03:00.
-    reads = _reads(spark, [(1, 22, 30), (1, 1, 300), (2, 22, 120), (2, 1, 180), (0, 22, 10), (0, 1, 20)])
-    folder = write_tables(spark, scratch, reads, sample_sections)
+    # Vehicle 1 on 401->402 from 00:00:30 to 00:05:00, vehicle 2 from 00:02:00 to 00:03:00.
+    reads = _reads(spark, [(1, 401, 30), (1, 402, 300), (2, 401, 120), (2, 402, 180), (0, 401, 10), (0, 402, 20)])
+    folder = write_tables(scratch, reads, sample_sections)
     got = sorted((r["minute"], r["vehicles"]) for r in section_occupancy(spark, folder).collect())
     t = datetime(2021, 3, 1)
     assert got == [(t + timedelta(minutes=1), 1), (t + timedelta(minutes=2), 2), (t + timedelta(minutes=3), 1),
                    (t + timedelta(minutes=5), 0)]
 
 
+def test_section_occupancy_skips_minutes_without_change(spark, sample_sections, scratch):
+    from roadflow.plans.steps import section_occupancy
+
+    # Vehicle 1 enters and leaves within one minute, while vehicle 2 stays from 00:01 to 00:04.
+    reads = _reads(spark, [(1, 401, 130), (1, 402, 150), (2, 401, 60), (2, 402, 240)])
+    got = sorted((r["minute"], r["vehicles"]) for r in section_occupancy(spark, write_tables(scratch, reads, sample_sections)).collect())
+    t = datetime(2021, 3, 1)
+    assert got == [(t + timedelta(minutes=1), 1), (t + timedelta(minutes=4), 0)]
+
+
 def test_latest_travel_times_rounded_and_unrounded(spark):
     from roadflow.plans.records import latest_travel_times
 
