@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,26 +67,68 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut) + 1
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class PieceEncoder:
+    """Encodes pieces of text, each different one once; keeps up to `limit` of them for later texts."""
+
+    def __init__(self, definition: str, limit: int = 300_000) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.first_rule = self.tokenizer.get_vocab_size()
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.codes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def places(self, codes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of each piece stand: piece i of `flat[starts[i]:starts[i + 1]]`."""
+        if len(self.codes) > self.limit:
+            self.forget()
+        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
+        new = np.flatnonzero(self.codes[at] != codes) if len(self.codes) else np.arange(len(codes))
+        if len(new):
+            pieces, ids = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())], []
+            # The library's results are large objects, so only a few live at a time.
+            for first in range(0, len(pieces), 5_000):
+                ids += [array("i", e.ids) for e in self.tokenizer.encode_batch(pieces[first:first + 5_000], add_special_tokens=False)]
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            place = len(self.starts) - 1 + np.arange(len(new))
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(size)])
+            order = np.argsort(merged := np.concatenate([self.codes, codes[new]]), kind="stable")
+            self.codes, self.place = merged[order], np.concatenate([self.place, place])[order]
+        return self.place[np.searchsorted(self.codes, codes)]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    """One encoder for each worker process, so that pieces stay known from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return PieceEncoder(definition)
+
+
+def encode_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by the end id, and where each text starts; every different piece is encoded once."""
     data, offsets = text_bytes(texts)
-    filled = offsets[:-1][np.diff(offsets) > 0]
-    starts = np.union1d(safe_cuts(data), filled) if len(data) else np.zeros(0, np.int64)
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    if len(data):
+        first[safe_cuts(data)] = True
+    starts = np.flatnonzero(first[:-1])
     ends = np.append(starts[1:], len(data))[:len(starts)]
     codes, different = pd.factorize(span_hashes(data, starts, ends))
     first = np.zeros(len(different), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
-    raw = data.tobytes()
-    found = [e.ids for e in tokenizer.encode_batch([raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())], add_special_tokens=False)]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.int32, int(size.sum()))
+    place = encoder.places(different, data.tobytes(), starts[first], ends[first])
+    size = (encoder.starts[place + 1] - encoder.starts[place])
     n = size[codes]
     # Each text ends with one more id, so its pieces move on by the texts before it.
     row = np.searchsorted(offsets, starts, "right") - 1
     total = np.concatenate([[0], np.cumsum(n)])
     out = np.full(total[-1] + len(texts), end_id, np.int32)
     inner = np.arange(total[-1]) - np.repeat(total[:-1], n)
-    out[np.repeat(total[:-1] + row, n) + inner] = flat[np.repeat((np.cumsum(size) - size)[codes], n) + inner]
+    out[np.repeat(total[:-1] + row, n) + inner] = encoder.flat[np.repeat(encoder.starts[place][codes], n) + inner]
     return out, total[np.searchsorted(starts, offsets)] + np.arange(len(texts) + 1)
 
 
@@ -169,16 +214,13 @@ def write(docs: DataFrame, tokenizer_file: str, path: str, key: str = "doc_id",
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        first_rule = tokenizer.get_vocab_size()
+        encoder = piece_encoder(definition.value)
         for batch in batches:
             for part in slices(batch, "text", SHARD_BYTES):
-                ids, starts = encode_texts(tokenizer, part.column("text"), end_id)
-                symbols, offsets, rules, lengths = compress(ids, starts, first_rule)
+                ids, starts = encode_texts(encoder, part.column("text"), end_id)
+                symbols, offsets, rules, lengths = compress(ids, starts, encoder.first_rule)
                 keys = part.column("key").to_numpy()
-                columns = [keys.astype("<i8"), starts.astype("<i8"), offsets.astype("<i8"), symbols.astype("<i4"), np.append(rules.ravel(), first_rule).astype("<i4"), lengths.astype("<i4")]
+                columns = [keys.astype("<i8"), starts.astype("<i8"), offsets.astype("<i8"), symbols.astype("<i4"), np.append(rules.ravel(), encoder.first_rule).astype("<i4"), lengths.astype("<i4")]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([keys[0]], pa.int64()), *(pa.array([c.tobytes()], pa.binary()) for c in columns), pa.array([len(ids)], pa.int64())],
                     ["first_key", "keys", "starts", "offsets", "symbols", "rules", "lengths", "n_ids"])
