@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -38,6 +37,7 @@ SHARD_BYTES = 4 << 20
 ROUNDS = 8
 MIN_COUNT = 6  # a rule costs three numbers, so rarer pairs do not pay
 TABLE_BITS = 18
+JOINED_PIECES = 500
 MAX_BROADCAST_SHARDS = 200_000
 KEY_BITS = np.uint64(21)  # ids and rule numbers stay below 2**21
 
@@ -74,6 +74,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.first_rule = self.tokenizer.get_vocab_size()
+        # Byte-level vocabularies write each byte as one character.
+        self.widths = np.zeros(self.first_rule, np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.widths[number] = len(token)
         self.limit = limit
         self.forget()
 
@@ -81,25 +85,39 @@ class PieceEncoder:
         self.codes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def places(self, codes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def places(self, codes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where the ids of each piece stand: piece i of `flat[starts[i]:starts[i + 1]]`."""
         if len(self.codes) > self.limit:
             self.forget()
         at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
         new = np.flatnonzero(self.codes[at] != codes) if len(self.codes) else np.arange(len(codes))
         if len(new):
-            pieces, ids = [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())], []
-            # The library's results are large objects, so only a few live at a time.
-            for first in range(0, len(pieces), 5_000):
-                ids += [array("i", e.ids) for e in self.tokenizer.encode_batch(pieces[first:first + 5_000], add_special_tokens=False)]
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            # Pieces from a space to a visible sign can follow each other as one text and keep their ids.
+            last = data[ends[new] - 1]
+            joined = (data[starts[new]] == 0x20) & (last > 0x20) & (last < 0x7F)
+            new = np.concatenate([new[joined], new[~joined]])
+            ids, size = self.encode(data.tobytes(), starts[new], ends[new], int(joined.sum()))
             place = len(self.starts) - 1 + np.arange(len(new))
-            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))])
+            self.flat = np.concatenate([self.flat, ids])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(size)])
             order = np.argsort(merged := np.concatenate([self.codes, codes[new]]), kind="stable")
             self.codes, self.place = merged[order], np.concatenate([self.place, place])[order]
         return self.place[np.searchsorted(self.codes, codes)]
 
+    def encode(self, data: bytes, starts: np.ndarray, ends: np.ndarray, joined: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces end to end, and how many each piece has; the first `joined` pieces are encoded many at a time."""
+        pieces, ids = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], []
+        texts = [b"".join(pieces[i:min(i + JOINED_PIECES, joined)]).decode() for i in range(0, joined, JOINED_PIECES)]
+        texts += [piece.decode() for piece in pieces[joined:]]
+        # The library's results are large objects, so only a few live at a time.
+        for first in range(0, len(texts), 1_000):
+            found = self.tokenizer.encode_batch_fast(texts[first:first + 1_000], add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in found), np.int32))
+        ids = np.concatenate(ids)
+        # Each id stands for a known number of bytes, which shows where a piece ends.
+        last = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(ends - starts))
+        return ids, np.diff(last, prepend=-1)
+
 
 @lru_cache(maxsize=1)
 def piece_encoder(definition: str) -> PieceEncoder:
@@ -120,7 +138,7 @@ def encode_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[n
     codes, different = pd.factorize(span_hashes(data, starts, ends))
     first = np.zeros(len(different), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
-    place = encoder.places(different, data.tobytes(), starts[first], ends[first])
+    place = encoder.places(different, data, starts[first], ends[first])
     size = (encoder.starts[place + 1] - encoder.starts[place])
     n = size[codes]
     # Each text ends with one more id, so its pieces move on by the texts before it.
@@ -152,12 +170,12 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
         chosen = ordered[edges[often]]
         # One pair for each cell of a small table; the most frequent one wins, others wait for the next round.
         cell = lambda keys: (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
-        table = np.full(1 << TABLE_BITS, -1, np.int64)
+        table = np.full(1 << TABLE_BITS, -1, np.int32)
         table[cell(chosen)] = np.arange(len(chosen))
         number = table[cell(pairs)]
-        hit = open_pairs & (number >= 0) & (chosen[number] == pairs)
+        at = np.flatnonzero(open_pairs & (number >= 0))
+        at = at[chosen[number[at]] == pairs[at]]
         # In a row of overlapping pairs each second one is replaced.
-        at = np.flatnonzero(hit)
         new = np.concatenate([[True], at[1:] != at[:-1] + 1])[:len(at)]
         begin = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - begin) % 2 == 0]
@@ -206,7 +224,7 @@ def decompress(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.nd
 
 
 def write(docs: DataFrame, tokenizer_file: str, path: str, key: str = "doc_id", text: str = "text", end_id: int = 2) -> None:
-    """Encode all texts and write their ids to a new folder in ascending key order.
+    """Encode all texts with a byte-level tokenizer and write their ids to a new folder in ascending key order.
 
     NULL and empty texts hold the end id alone. Rows with equal keys stay next
     to each other; rows without a key are left out.
