@@ -1,7 +1,8 @@
 """Trips: a plate's reads split wherever it is unseen for longer than a gap.
 
-Trip numbers come from a running count of trip starts per plate, computed
-with the bucketed running sum so that plate 0 is not numbered on one task.
+Trip numbers come from a running count of trip starts per plate. Real plates
+are windowed by plate alone, so all their steps share one shuffle and one sort;
+plate 0 goes its own way through time buckets, so that no task gets all of it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import travel_seconds
-from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, with_previous, with_running_sum
+from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, HOT_KEY, with_previous, with_running_sum
 from roadflow.operators.steps import plate_steps, section_steps
 from roadflow.plans.common import reads_and_sections
 
@@ -50,6 +51,12 @@ def numbered_reads(
     ).drop("_start")
 
 
+def real_and_unreadable(reads: DataFrame) -> list[tuple[DataFrame, int | None]]:
+    """Reads of real plates and of plate 0, each with the width of its time buckets."""
+    unreadable = F.col("plate").eqNullSafe(F.lit(HOT_KEY))
+    return [(reads.filter(~unreadable), None), (reads.filter(unreadable), DEFAULT_BUCKET_SECONDS)]
+
+
 def trips_from_reads(numbered: DataFrame) -> DataFrame:
     order = F.struct("ts", "read_id")
     return numbered.groupBy("plate", "trip_no").agg(
@@ -64,7 +71,8 @@ def trips_from_reads(numbered: DataFrame) -> DataFrame:
 def plate_trips(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per trip: number, start and end time, first and last gate, reads."""
     reads, _ = reads_and_sections(spark, tables_dir)
-    return trips_from_reads(numbered_reads(reads, gap_seconds))
+    real, unreadable = [trips_from_reads(numbered_reads(part, gap_seconds, width)) for part, width in real_and_unreadable(reads)]
+    return real.union(unreadable)
 
 
 PLATE_TRIPS_SQL = TRIPS_SQL + """
@@ -95,9 +103,11 @@ FROM trips WHERE plate <> 0 AND reads > 1 GROUP BY ALL
 def trip_section_steps(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Section traversal steps that lie inside one trip (both reads in the same trip)."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    numbered = numbered_reads(reads, gap_seconds).filter(F.col("gate").isNotNull())
-    steps = plate_steps(numbered, extra_carry=("trip_no",))
-    inside = steps.filter(F.col("prev_trip_no") == F.col("trip_no"))
+    real, unreadable = [
+        plate_steps(numbered_reads(part, gap_seconds, width).filter(F.col("gate").isNotNull()), width, extra_carry=("trip_no",))
+        for part, width in real_and_unreadable(reads)
+    ]
+    inside = real.union(unreadable).filter(F.col("prev_trip_no") == F.col("trip_no"))
     return section_steps(inside, sections)
 
 
