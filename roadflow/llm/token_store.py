@@ -70,7 +70,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes pieces of text, each different one once; keeps up to `limit` of them for later texts."""
 
-    def __init__(self, definition: str, limit: int = 300_000) -> None:
+    def __init__(self, definition: str, limit: int = 1_500_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.first_rule = self.tokenizer.get_vocab_size()
@@ -142,12 +142,13 @@ def encode_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[n
     size = (encoder.starts[place + 1] - encoder.starts[place])
     n = size[codes]
     # Each text ends with one more id, so its pieces move on by the texts before it.
-    row = np.searchsorted(offsets, starts, "right") - 1
+    first = np.searchsorted(starts, offsets)
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
     total = np.concatenate([[0], np.cumsum(n)])
     out = np.full(total[-1] + len(texts), end_id, np.int32)
     inner = np.arange(total[-1]) - np.repeat(total[:-1], n)
     out[np.repeat(total[:-1] + row, n) + inner] = encoder.flat[np.repeat(encoder.starts[place][codes], n) + inner]
-    return out, total[np.searchsorted(starts, offsets)] + np.arange(len(texts) + 1)
+    return out, total[first] + np.arange(len(texts) + 1)
 
 
 def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -169,17 +170,19 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
         often = often[np.argsort(counts[often], kind="stable")]
         chosen = ordered[edges[often]]
         # One pair for each cell of a small table; the most frequent one wins, others wait for the next round.
-        cell = lambda keys: (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
+        cell = lambda keys: ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
         table = np.full(1 << TABLE_BITS, -1, np.int32)
         table[cell(chosen)] = np.arange(len(chosen))
-        number = table[cell(pairs)]
+        number = table.take(cell(pairs))
         at = np.flatnonzero(open_pairs & (number >= 0))
-        at = at[chosen[number[at]] == pairs[at]]
+        at = at[chosen.take(number.take(at)) == pairs.take(at)]
         # In a row of overlapping pairs each second one is replaced.
         new = np.concatenate([[True], at[1:] != at[:-1] + 1])[:len(at)]
         begin = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - begin) % 2 == 0]
-        used, rule = np.unique(number[at], return_inverse=True)
+        number = number.take(at)
+        seen = np.bincount(number, minlength=len(chosen)) > 0
+        used, rule = np.flatnonzero(seen), (np.cumsum(seen) - 1).take(number)
         rules.append(np.stack([chosen[used] >> KEY_BITS, chosen[used] & ((np.uint64(1) << KEY_BITS) - np.uint64(1))], 1))
         symbols[at] = rule.astype(np.uint64) + np.uint64(next_rule)
         next_rule += len(used)
