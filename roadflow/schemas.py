@@ -41,6 +41,13 @@ ROAD_SECTIONS = _schema(
     ("road", StringType()),
 )
 
+# Speed limits of sections.
+SECTION_LIMITS = _schema(
+    ("entry_gate", LongType()),
+    ("exit_gate", LongType()),
+    ("limit_kmh", IntegerType()),
+)
+
 # A raw topic record as a table (partition, offset, broker time, key, text).
 TOPIC_RECORDS = _schema(
     ("kafka_partition", IntegerType()),
@@ -73,6 +80,7 @@ CLEANED_DETECTIONS = _schema(
 TABLES = {
     "plate_reads": PLATE_READS,
     "road_sections": ROAD_SECTIONS,
+    "section_limits": SECTION_LIMITS,
     "read_messages": READ_MESSAGES,
     "passage_messages": PASSAGE_MESSAGES,
     "export_lines": EXPORT_LINES,

@@ -33,6 +33,10 @@ def read_road_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "road_sections")
 
 
+def read_section_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "section_limits")
+
+
 def read_read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection records, spread over all cores: decoding text is CPU-bound."""
     return spread(read_table(spark, tables_dir, "read_messages"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.speed import rounded_speed_kmh, speed_kmh, travel_seconds
+from roadflow.operators.limits import over_limit
 from roadflow.operators.matching import match_sections
 from roadflow.operators.records import (
     PASSAGE_KEY,
@@ -80,15 +81,26 @@ def passage_stream(records: DataFrame, road_sections: DataFrame, delay: str = DE
 
 
 def passage_records(passages: DataFrame) -> DataFrame:
-    """Changed passages as passage records (key = micro-batch id, added by the sink)."""
-    return passages.select(encode_passage_value().alias("value"))
+    """Changed passages with their passage record as `value` (key = micro-batch id, added by the sink)."""
+    return passages.withColumn("value", encode_passage_value())
+
+
+def publisher(writer: BatchWriter | None, out_path: str, changes_path: str | None) -> BatchWriter:
+    """The given writer, or record files at `out_path`; also keeps a change table if it has a path."""
+    publish = writer or sinks.record_file_writer(out_path)
+    return sinks.keeping_changes(publish, changes_path) if changes_path else publish
 
 
 def run_live_passages(records: DataFrame, road_sections: DataFrame, out_path: str, quarantine_path: str,
-                      checkpoint: str, available_now: bool = False, writer: BatchWriter | None = None) -> list[StreamingQuery]:
-    """Publish passage updates, as record files unless another `writer` is given, and quarantine undecodable records."""
+                      checkpoint: str, available_now: bool = False, writer: BatchWriter | None = None,
+                      changes_path: str | None = None) -> list[StreamingQuery]:
+    """Publish passage updates, as record files unless another `writer` is given, and quarantine undecodable records.
+
+    With `changes_path`, every changed passage is also added to a table there,
+    with its window; `sinks.current_rows` gives the newest state.
+    """
     passages = passage_records(passage_stream(records, road_sections))
-    main = sinks.start(passages, writer or sinks.record_file_writer(out_path), checkpoint + "/passages",
+    main = sinks.start(passages, publisher(writer, out_path, changes_path), checkpoint + "/passages",
                        output_mode="update", available_now=available_now)
     bad = sinks.start(quarantined_records(records), sinks.batch_folder_writer(quarantine_path),
                       checkpoint + "/quarantine", output_mode="append", available_now=available_now)
@@ -107,28 +119,28 @@ def good_passage_stream(records: DataFrame) -> DataFrame:
 def latest_travel_time_stream(records: DataFrame, delay: str | None = None) -> DataFrame:
     """Per plate, its latest distinct traversal with travel time and rounded speed.
 
-    Without `delay` the dedup and the per-plate state grow with the number of
-    traversals and plates; with it, copies older than the watermark are
-    dropped and their dedup state evicted.
+    State is one row for each plate: copies of a traversal cannot change which
+    one is the latest, so they need no state of their own. Of copies with
+    different lengths the longest counts. With `delay`, traversals older than
+    the watermark are dropped.
     """
     rows = good_passage_stream(records).filter(F.col("sightings") == 2)
     if delay:
-        rows = rows.withWatermark("arrived_at", delay)
-    rows = rows.dropDuplicates(PASSAGE_KEY)
+        rows = rows.withWatermark("arrived_at", delay).dropDuplicates([*PASSAGE_KEY, "length_km"])
     travel = travel_seconds("departed_at", "arrived_at")
     payload = F.struct("arrived_at", "entry_gate", "exit_gate", travel.alias("travel_s"),
                        rounded_speed_kmh("length_km", travel).alias("speed_kmh"))
-    order = F.struct("departed_at", "arrived_at", "entry_gate", "exit_gate")
+    order = F.struct("departed_at", "arrived_at", "entry_gate", "exit_gate", "length_km")
     return rows.groupBy("plate").agg(F.max_by(payload, order).alias("_l")).select(
         "plate", "_l.arrived_at", "_l.entry_gate", "_l.exit_gate", "_l.travel_s", "_l.speed_kmh"
     )
 
 
 def speed_records(latest: DataFrame) -> DataFrame:
-    """Speed records with lag_s measured at processing time, keyed by plate."""
+    """Latest traversals with lag_s measured at processing time and their speed record, keyed by plate."""
     lag = F.unix_seconds(F.current_timestamp()) - F.unix_seconds("arrived_at")
     return latest.withColumn("lag_s", lag).select(
-        F.col("plate").cast("string").alias("key"),
+        "*", F.col("plate").cast("string").alias("key"),
         encode_fields(
             F.col("plate").cast("string"), render_ts("arrived_at"),
             F.col("entry_gate").cast("string"), F.col("exit_gate").cast("string"),
@@ -150,9 +162,9 @@ def presence_stream(records: DataFrame, delay: str = DELAY, size: str = SIZE, sl
 
 
 def presence_records(presence: DataFrame) -> DataFrame:
-    """Presence records stamped with processing time, keeping the window bounds."""
+    """Presence stamped with processing time, with its record, which keeps the window bounds."""
     return with_emitted_at(presence).select(
-        encode_fields(
+        "*", encode_fields(
             F.col("entry_gate").cast("string"), F.col("exit_gate").cast("string"),
             F.col("net_presence").cast("string"), render_ts("emitted_at"),
             render_ts("window_start"), render_ts("window_end"),
@@ -179,15 +191,20 @@ def section_flow_stream(records: DataFrame, delay: str = DELAY, window: str = FL
     )
 
 
-def speeding_stream(records: DataFrame, limit_kmh: float = 130.0) -> DataFrame:
-    """Traversals faster than `limit_kmh` (stateless; the sink keeps each alert once)."""
+def traversal_speed_stream(records: DataFrame) -> DataFrame:
+    """Every traversal of a section of known length, with its speed."""
     rows = good_passage_stream(records).filter(
         (F.col("sightings") == 2) & F.col("length_km").isNotNull()
     )
     travel = travel_seconds("departed_at", "arrived_at")
     return rows.select(
-        *PASSAGE_KEY, travel.alias("travel_s"), speed_kmh("length_km", travel).alias("speed_kmh")
-    ).filter(F.col("speed_kmh") > F.lit(limit_kmh))
+        *PASSAGE_KEY, "length_km", travel.alias("travel_s"), speed_kmh("length_km", travel).alias("speed_kmh")
+    )
+
+
+def speeding_stream(records: DataFrame, limit_kmh: float = 130.0) -> DataFrame:
+    """Traversals faster than `limit_kmh` (stateless; the sink keeps each alert once)."""
+    return traversal_speed_stream(records).filter(F.col("speed_kmh") > F.lit(limit_kmh)).drop("length_km")
 
 
 # -- plate reads ------------------------------------------------------------
@@ -199,7 +216,7 @@ def dedup_read_stream(reads: DataFrame, delay: str = DELAY) -> DataFrame:
 
 def gate_count_stream(reads: DataFrame, delay: str = DELAY, window: str = FLOW_WINDOW) -> DataFrame:
     """Reads and distinct plates per gate, lane and tumbling window of detection time (append mode)."""
-    # Every read moves the watermark; only located reads are counted.
+    # Spark filters before it notes event times, so only located reads move the watermark.
     rows = (
         with_lateness(reads, "ts", delay)
         .filter(F.col("ts").isNotNull() & F.col("gate").isNotNull())
@@ -237,18 +254,20 @@ def run_preview(records: DataFrame, checkpoint: str, rows: int = 20, available_n
 
 
 def run_latest_travel_times(records: DataFrame, out_path: str, checkpoint: str, delay: str | None = None,
-                            available_now: bool = False, writer: BatchWriter | None = None) -> StreamingQuery:
+                            available_now: bool = False, writer: BatchWriter | None = None,
+                            changes_path: str | None = None) -> StreamingQuery:
     """Publish changed plates' latest travel times as speed records (update mode)."""
     out = speed_records(latest_travel_time_stream(records, delay))
-    return sinks.start(out, writer or sinks.record_file_writer(out_path), checkpoint,
+    return sinks.start(out, publisher(writer, out_path, changes_path), checkpoint,
                        output_mode="update", available_now=available_now)
 
 
 def run_section_presence(records: DataFrame, out_path: str, checkpoint: str, complete: bool = True,
-                         available_now: bool = False, writer: BatchWriter | None = None) -> StreamingQuery:
+                         available_now: bool = False, writer: BatchWriter | None = None,
+                         changes_path: str | None = None) -> StreamingQuery:
     """Publish net presence per section and window: the whole table each trigger, or only changes."""
     out = presence_records(presence_stream(records))
-    return sinks.start(out, writer or sinks.record_file_writer(out_path), checkpoint,
+    return sinks.start(out, publisher(writer, out_path, changes_path), checkpoint,
                        output_mode="complete" if complete else "update", available_now=available_now)
 
 
@@ -259,10 +278,17 @@ def run_section_flow(records: DataFrame, table_path: str, checkpoint: str, avail
 
 
 def run_speeding_alerts(records: DataFrame, table_path: str, checkpoint: str, limit_kmh: float = 130.0,
-                        available_now: bool = False) -> StreamingQuery:
-    """Append each speeding traversal to the alert table exactly once."""
-    alerts = speeding_stream(records, limit_kmh).withColumn("day", F.to_date("departed_at"))
-    writer = sinks.keyed_append_writer(table_path, PASSAGE_KEY, partition_by=["day"])
+                        available_now: bool = False, section_limits: DataFrame | None = None) -> StreamingQuery:
+    """Append each speeding traversal to the alert table exactly once.
+
+    With `section_limits`, each section has its own limit and `limit_kmh` holds for the others.
+    """
+    if section_limits is None:
+        alerts, key = speeding_stream(records, limit_kmh), PASSAGE_KEY
+    else:
+        alerts, key = over_limit(traversal_speed_stream(records), section_limits, int(limit_kmh)), [*PASSAGE_KEY, "length_km"]
+    alerts = alerts.withColumn("day", F.to_date("departed_at"))
+    writer = sinks.keyed_append_writer(table_path, key, partition_by=["day"])
     return sinks.start(alerts, writer, checkpoint, output_mode="append", available_now=available_now)
 
 
@@ -308,9 +334,10 @@ def run_pipeline(spark, detection_records: DataFrame, road_sections: DataFrame,
             q.awaitTermination()
     passage_feed = read_passage_topic_files(spark, topic)
     speeds = run_latest_travel_times(passage_feed, f"{root}/topics/speeds", f"{root}/checkpoints/speeds",
-                                     available_now=available_now)
+                                     available_now=available_now, changes_path=f"{root}/tables/speeds")
     presence = run_section_presence(read_passage_topic_files(spark, topic), f"{root}/topics/presence",
-                                    f"{root}/checkpoints/presence", available_now=available_now)
+                                    f"{root}/checkpoints/presence", available_now=available_now,
+                                    changes_path=f"{root}/tables/presence")
     return queries + [speeds, presence]
 
 

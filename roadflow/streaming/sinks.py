@@ -110,6 +110,27 @@ def record_file_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def keeping_changes(writer: Callable[[DataFrame, int], None], path: str) -> Callable[[DataFrame, int], None]:
+    """Publish each micro-batch with `writer` and also add its rows to the change table at `path`."""
+    keep = batch_folder_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            keep(batch, batch_id)
+            writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
+def current_rows(changes: DataFrame, key: list[str]) -> DataFrame:
+    """The newest row of every key in a change table."""
+    rest = [c for c in changes.columns if c not in {*key, "batch_id"}]
+    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_newest"))
+    return newest.select(*key, "_newest.*")
+
+
 def preview_writer(rows: int = 20) -> Callable[[DataFrame, int], None]:
     """Print a preview of each micro-batch (for the smoke job)."""
     def write(batch: DataFrame, batch_id: int) -> None:
