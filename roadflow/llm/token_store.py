@@ -70,7 +70,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes pieces of text, each different one once; keeps up to `limit` of them for later texts."""
 
-    def __init__(self, definition: str, limit: int = 1_500_000) -> None:
+    def __init__(self, definition: str, limit: int = 700_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.first_rule = self.tokenizer.get_vocab_size()
@@ -151,6 +151,14 @@ def encode_texts(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[n
     return out, total[first] + np.arange(len(texts) + 1)
 
 
+def encode_slices(encoder: PieceEncoder, part: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """`encode_texts` of a whole shard, a megabyte at a time: its arrays take many times the memory of the text."""
+    found = [encode_texts(encoder, rows.column("text"), end_id) for rows in slices(part)]
+    before = np.cumsum([0, *(len(ids) for ids, _ in found)])
+    starts = [first[:-1] + n for (_, first), n in zip(found, before)]
+    return np.concatenate([ids for ids, _ in found]), np.concatenate([*starts, before[-1:]])
+
+
 def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair in rounds: symbols, where each document's symbols begin, rules (pairs of symbols), and their lengths."""
     symbols, rules = ids.astype(np.uint64), []
@@ -238,7 +246,7 @@ def write(docs: DataFrame, tokenizer_file: str, path: str, key: str = "doc_id",
         encoder = piece_encoder(definition.value)
         for batch in batches:
             for part in slices(batch, "text", SHARD_BYTES):
-                ids, starts = encode_texts(encoder, part.column("text"), end_id)
+                ids, starts = encode_slices(encoder, part, end_id)
                 symbols, offsets, rules, lengths = compress(ids, starts, encoder.first_rule)
                 keys = part.column("key").to_numpy()
                 columns = [keys.astype("<i8"), starts.astype("<i8"), offsets.astype("<i8"), symbols.astype("<i4"), np.append(rules.ravel(), encoder.first_rule).astype("<i4"), lengths.astype("<i4")]
