@@ -112,8 +112,10 @@ def cutoffs(
     tests = counts.withColumns({"rejected_good": add("good"), "rejected": add("n")}).withColumn(
         "tests", F.count("*").over(Window.partitionBy(F.lit(1))))
     level = F.log(F.lit(1 - confidence) / F.col("tests"))
-    certified = tests.where(F.col("rejected") > F.col("rejected_good")).where(
-        binomial_tail(F.col("n_good").cast("double"), F.col("rejected_good"), limit / len(MEASURES)) <= level)
+    share = limit / len(MEASURES)
+    # From the expected number on, the tail is a half or more, so it need not be added up.
+    tail = F.when(F.col("rejected_good") < F.col("n_good") * share, binomial_tail(F.col("n_good").cast("double"), F.col("rejected_good"), share))
+    certified = tests.where(F.col("rejected") > F.col("rejected_good")).where(tail <= level)
     return certified.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"))
 
 
@@ -126,19 +128,19 @@ def passes(stratum: Column, chosen: dict[tuple[str, str], float]) -> Column:
 
 def judge(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang",
-    label: str = "quality", max_rows: int = 20_000, **options,
+    label: str = "quality", **options,
 ) -> DataFrame:
     """Measure every document and add `kept`: whether it passes the certified rules of its stratum.
 
-    Cutoffs are chosen on at most `max_rows` labelled texts, taken by a hash of
-    their key. Columns besides the key and the stratum are left out.
+    Cutoffs are chosen on all labelled texts, so that small strata get theirs
+    once they have labels enough. Repeated labels count once. Columns besides
+    the key and the stratum are left out.
     """
-    sample = (
-        labels.select(F.col(key).alias("key"), F.col(label).alias("good")).dropna()
-        .orderBy(F.xxhash64("key"), "key", "good").limit(max_rows)
-    )
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("good")).dropna().distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(stratum).alias("stratum"), F.col(text).alias("text"))
-    # The sample and the cutoffs have a fixed bound, hence the broadcast and the collected rows.
-    measured = checkpointed(measure(texts.join(F.broadcast(sample), "key")))
-    chosen = {(row["stratum"], row["measure"]): row["cutoff"] for row in cutoffs(measured, **options).collect()}
-    return measure(texts).withColumn("kept", passes(F.col("stratum"), chosen)).withColumnsRenamed({"key": key, "stratum": stratum})
+    # Texts are measured once; only their counts are joined to the labels.
+    measured = checkpointed(measure(texts))
+    labelled = checkpointed(measured.join(known, "key"))
+    # One row for each stratum and measure.
+    chosen = {(row["stratum"], row["measure"]): row["cutoff"] for row in cutoffs(labelled, **options).collect()}
+    return measured.withColumn("kept", passes(F.col("stratum"), chosen)).withColumnsRenamed({"key": key, "stratum": stratum})
