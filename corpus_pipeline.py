@@ -22,9 +22,19 @@ TOXIC_FROM = 0.3
 MAX_BROADCAST_IDS = 1_000_000
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a `row` number each, since doc_ids may be missing or repeated.
+
+    They are written out, as numbers given anew by each scan could differ.
+    """
+    path = work_dir(spark, "numbered")
+    docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones; those without a doc_id stay."""
-    return docs.join(sized_broadcast(rejected.select("doc_id").distinct(), MAX_BROADCAST_IDS), "doc_id", "left_anti").select(COLUMNS)
+    """The numbered documents whose row is not among the rejected ones."""
+    return docs.join(sized_broadcast(rejected.select("row").distinct(), MAX_BROADCAST_IDS), "row", "left_anti").select(COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,9 +44,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    found = simhash.with_components(docs, size=4, radius=4)
-    return without(docs, found.where("doc_id != component_id"))
+    """One document of each near-duplicate group: the first row of its smallest doc_id, or of all if none has one."""
+    rows = numbered(spark, docs)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("key"), "text")
+    found = simhash.with_components(keyed, key="key", size=4, radius=4)
+    return without(rows, found.where("key.row != component_id.row").select("key.row"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +60,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item, neither verbatim nor with other values."""
-    return without(docs, templates.find_items(docs, read_texts(spark, tables_dir, "benchmark")))
+    rows = numbered(spark, docs)
+    return without(rows, templates.find_items(rows, read_texts(spark, tables_dir, "benchmark"), key="row"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
