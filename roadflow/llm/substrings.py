@@ -1,19 +1,18 @@
-"""Removal of passages that occur more than once, by prefix-partitioned suffix trees.
+"""Removal of passages that occur more than once, by hashes of all runs of words.
 
 A passage of `size` words repeats when two suffixes of the corpus, each read
-from one word on to the end of its text, share their first `size` words: they
-then meet below an inner node of that depth in the suffix tree. The tree is
-never built as a whole:
-
-1. Suffixes are told apart by a prefix of variable length, which runs from the
-   suffix's first word to the end of the run of words with the least hash among
-   its first `size` words. Equal passages have equal runs, and one run serves
-   many neighbouring suffixes. A first pass counts the runs; a suffix whose run
-   occurs once is a leaf near the root and drops out.
-2. A second pass deals the others to groups by their run. A group sorts its
-   suffixes by the hash of their first `size` words, which brings those below
-   one deep inner node together, and returns where such nodes have several.
-   Repeats within one batch are found before the shuffle and sent once.
+from one word on to the end of its text, share their first `size` words. No
+suffix tree is built; suffixes are compared by the hash of those words:
+
+1. Each suffix is marked by a shorter run of words, the one with the least hash
+   among its first `size` words. Equal passages have equal runs, and one run
+   serves many neighbouring suffixes. A first pass counts the runs; a suffix
+   whose run occurs once cannot repeat and drops out.
+2. A second pass deals the others to groups by the hash of their first `size`
+   words, so a phrase that many texts share in differing surroundings is spread
+   over all groups. There are as many groups as keep each at a bounded size. A
+   group sorts its suffixes and returns those that have an equal. Repeats
+   within one batch are found before the shuffle and sent once.
 3. The spans found are joined to the texts and cut out.
 
 Hashes have 64 bits, so unequal passages are confused with a probability of
@@ -37,6 +36,9 @@ from roadflow.session import checkpointed
 BUCKET_BITS = 28
 PARTS = 64
 
+# Suffixes of one group, at 20 bytes each, if none dropped out.
+GROUP_SUFFIXES = 8_000_000
+
 # Spans are broadcast up to this many texts and bytes; more are joined by a shuffle.
 MAX_BROADCAST_TEXTS = 1_000_000
 MAX_BROADCAST_BYTES = 48 << 20
@@ -71,15 +73,16 @@ def suffixes_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return row, at - words.rows[row], mix(least[at]), whole[at], mix(places)
 
 
-def repeated_runs(texts: DataFrame, size: int) -> np.ndarray:
-    """A table of bits: whether runs of each bucket start suffixes in two places or more."""
+def repeated_runs(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """A table of bits, whether runs of each bucket start suffixes in two places or more; and the number of suffixes."""
     part_bits = BUCKET_BITS - PARTS.bit_length() + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, n = [], np.zeros(PARTS, np.int64)
             for part in slices(batch):
-                places = suffixes_of(part.column("text"), size)[-1]
+                row, *_, places = suffixes_of(part.column("text"), size)
+                n[0] += len(row)
                 found.append((places >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32))
             buckets = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint32)
             # Two of a kind say as much as a thousand.
@@ -88,26 +91,30 @@ def repeated_runs(texts: DataFrame, size: int) -> np.ndarray:
             buckets = buckets[~third]
             cuts = np.searchsorted(buckets, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(part_bits))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([buckets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                ["part", "buckets"])
+                [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([buckets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array(n)],
+                ["part", "buckets", "n"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
+        total: dict[int, int] = {}
         for batch in batches:
-            for part, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for part, data, n in zip(*[column.to_pylist() for column in batch.columns]):
+                total[part] = total.get(part, 0) + n
                 seen = tables.setdefault(part, np.zeros(1 << part_bits, np.uint8))
                 buckets = np.frombuffer(data, np.uint32) & np.uint32((1 << part_bits) - 1)
                 again = buckets[1:][buckets[1:] == buckets[:-1]]
                 seen[buckets] = np.minimum(seen[buckets] + 1, 2)
                 seen[again] = 2
         for part, seen in tables.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())], ["part", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary()), pa.array([total[part]])], ["part", "bits", "n"])
 
     table = np.zeros((PARTS, 1 << (part_bits - 3)), np.uint8)
-    parts = texts.select("text").mapInArrow(spread, "part int, buckets binary").repartition(PARTS, "part").mapInArrow(gather, "part int, bits binary")
+    suffixes = 0
+    parts = texts.select("text").mapInArrow(spread, "part int, buckets binary, n long").repartition(PARTS, "part").mapInArrow(gather, "part int, bits binary, n long")
     for row in parts.toLocalIterator():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+        suffixes += row["n"]
+    return table.ravel(), suffixes
 
 
 def intervals(owner: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,14 +131,12 @@ def pack(*columns: np.ndarray) -> bytes:
     return b"".join(c.tobytes() for c in columns)
 
 
-def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
-    """`id` and `spans` (first word, word after the last) of all repeated passages.
-
-    `texts` has a 64-bit `id` for each different text and the text itself.
-    """
+def dealt_suffixes(texts: DataFrame, size: int) -> DataFrame:
+    """Suffixes that may repeat, packed by `group`, and the spans `known` to repeat within a batch."""
     spark = texts.sparkSession
-    table = spark.sparkContext.broadcast(repeated_runs(texts, size))
-    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits, n = repeated_runs(texts, size)
+    table = spark.sparkContext.broadcast(bits)
+    groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n // GROUP_SUFFIXES + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
@@ -141,7 +146,7 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
                 row, at, run, whole, _ = suffixes_of(part.column("text"), size)
                 bucket = run >> np.uint64(64 - BUCKET_BITS)
                 held = (bits[bucket >> np.uint64(3)] >> (np.uint64(7) - (bucket & np.uint64(7))).astype(np.uint8)) & 1 > 0
-                found.append((part.column("id").to_numpy()[row[held]], at[held].astype(np.int32), (mix(run[held]) % np.uint64(groups)).astype(np.int32), whole[held]))
+                found.append((part.column("id").to_numpy()[row[held]], at[held].astype(np.int32), (mix(whole[held]) % np.uint64(groups)).astype(np.int32), whole[held]))
             owner, at, group, whole = map(np.concatenate, zip(*found))
             order = np.argsort(whole, kind="stable")
             owner, at, group, whole = owner[order], at[order], group[order], whole[order]
@@ -165,6 +170,15 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
                 pa.array([pack(known_owner[a:b], known_at[a:b], known_end[a:b]) for a, b in zip(known_cuts[used], known_cuts[used + 1])], pa.binary()),
             ], ["group", "suffixes", "known"])
 
+    return texts.mapInArrow(deal, "group int, suffixes binary, known binary")
+
+
+def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
+    """`id` and `spans` (first word, word after the last) of all repeated passages.
+
+    `texts` has a 64-bit `id` for each different text and the text itself.
+    """
+
     def unpack(rows: list[bytes], *kinds: type) -> list[np.ndarray]:
         width = sum(np.dtype(k).itemsize for k in kinds)
         columns: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
@@ -189,7 +203,7 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
         columns = [np.concatenate([a, b]).astype(kind) for a, b, kind in zip(found, known, (np.int64, np.int32, np.int32))]
         return pa.table(dict(zip(("id", "first", "end"), columns)))
 
-    spans = texts.mapInArrow(deal, "group int, suffixes binary, known binary").groupBy("group").applyInArrow(subtree, "id long, first int, end int")
+    spans = dealt_suffixes(texts, size).groupBy("group").applyInArrow(subtree, "id long, first int, end int")
     return spans.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
 
 
