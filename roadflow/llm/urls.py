@@ -4,11 +4,13 @@ Two variable-order Markov models, one of accepted and one of rejected URL
 texts, give each character a probability from its last five, four, ... zero
 predecessors, blended by how much was seen after each of them. A URL is
 rejected when the difference of the two log-likelihoods for each character
-passes a threshold calibrated on accepted texts that the models did not see.
+passes a threshold calibrated on accepted texts that the models did not see;
+one that is likelier as an accepted text never is.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +38,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """From the first `?` after the host or path up to `#` or the end; empty without one."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+
+
+def wording(host: Column, path: Column, query: Column, rules: list[str]) -> Column:
+    """The URL's text without what the rules decide by, lest the models learn the rules back.
+
+    Left out are domain labels that rules name, at the host's end, and leading
+    folders under a domain where a rule tells folders apart. Digits of path
+    and query become 0.
+    """
+    split = [rule.partition("/")[::2] for rule in rules]
+    named = "|".join(sorted({re.escape(label) for domain, _ in split for label in domain.split(".") if label}))
+    left = F.regexp_replace(host, rf"(^|\.)({named})(\.({named}))*$", "") if named else host
+    rest = path
+    for depth, domain in sorted({(len(start.strip("/").split("/")), domain) for domain, start in split if start.strip("/")}):
+        rest = F.when((host == domain) | host.endswith("." + domain), F.regexp_replace(path, f"^(/[^/]*){{1,{depth}}}(?=/)", "")).otherwise(rest)
+    return F.concat(left, F.regexp_replace(F.concat(rest, query), "[0-9]", "0"))
+
+
 def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of the rules (like `example.org/en/`) that fits the host or a parent domain, and the path's start."""
     found = F.lit(None).cast("string")
@@ -136,7 +159,7 @@ def fit(labelled: DataFrame, text: str = "text", accepted: str = "accepted", max
     }
     model = UrlModel(train([t for i, t in enumerate(taken[True]) if i % 5]), train(taken[False]))
     if taken[False] and (held := taken[True][::5]):
-        model.threshold = float(np.quantile(model.ratio(pa.array(held, pa.string())), 1 - false_rejections, method="higher"))
+        model.threshold = max(0.0, float(np.quantile(model.ratio(pa.array(held, pa.string())), 1 - false_rejections, method="higher")))
     return model
 
 
@@ -160,14 +183,12 @@ def judge(
     """Add host, path, rule and verdict (`allow` or `block`) to pages.
 
     Pages that a rule fits get its verdict and teach the models; the models
-    judge the rest. They read the host without its registered domain and the
-    path without its first folder, since rules already speak about those.
+    judge the rest. They read host, path and query, except what rules decide by.
     Columns of the added names are replaced.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
-    text = F.concat(F.regexp_replace("host", r"[^.]*\.?[^.]*$", ""), F.regexp_replace(F.regexp_replace("path", "^/[^/]*", ""), "[0-9]", "0"))
-    judged = judged.withColumn("_text", text)
+    judged = judged.withColumn("_text", wording(F.col("host"), F.col("path"), query_of(F.col(url)), [*allow, *block]))
     allowed = F.col("rule").isin(allow)
     model = fit(judged.where("rule IS NOT NULL").select(F.col("_text").alias("text"), allowed.alias("accepted")), max_texts=max_texts)
     verdict = F.when(F.col("rule").isNotNull(), allowed).otherwise(F.col("_ratio") <= model.threshold)
