@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import byte_bpe, language, mixing, quality, simhash, substrings, templates, token_store, toxicity, urls
+from roadflow.llm import byte_bpe, language, mixing, quality, sentence_pieces, simhash, substrings, templates, token_store, toxicity, urls
 from roadflow.llm.tables import fold, read_texts
 from roadflow.session import work_dir
 
@@ -44,6 +44,16 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of each document's SentencePiece ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(read_texts(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, the fixed length and repetition rule, and the verdict."""
     judged = quality.judge(read_texts(spark, tables_dir, "documents"), read_texts(spark, tables_dir, "labels"))
