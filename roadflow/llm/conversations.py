@@ -34,7 +34,9 @@ CUT_OFF = 1  # added for every turn left in that breaks off
 # A turn is one letter: four kinds of faults, each for the initials s, u, a and any other.
 FAULTS = ["none", "truncated", "blank", "duplicate"]
 CODES = "abcdefghijklmnop"
-NOTHING = len(CODES)  # fills up the last block
+# To the edits, all turns that must go are the same.
+GONE = 4 * FAULTS.index("blank")
+NOTHING = GONE + 1  # fills up the last block
 BLOCK = 4
 
 # States of the grammar: nothing yet, after system, after user, after assistant.
@@ -114,7 +116,7 @@ class Blocks:
 
     def repair(self, turns: str) -> tuple[int, str]:
         """The least cost and the edits of a conversation, given as one letter of CODES for each turn."""
-        codes = np.frombuffer(turns.encode(), np.uint8).astype(np.int64) - ord(CODES[0])
+        codes = np.minimum(np.frombuffer(turns.encode(), np.uint8).astype(np.int64) - ord(CODES[0]), GONE)
         codes = np.append(codes, np.full(-len(codes) % BLOCK, NOTHING)).reshape(-1, BLOCK)
         blocks = (codes @ (NOTHING + 1) ** np.arange(BLOCK)[::-1]).tolist()
         cost, vector, behind = 0, 0, []
@@ -130,6 +132,12 @@ class Blocks:
         return cost, "".join(out) + "I" * (AT_END[state] // INSERT)
 
 
+@lru_cache(maxsize=1)
+def block_tables() -> Blocks:
+    """The tables, built once in every Python process."""
+    return Blocks()
+
+
 def cleaned(turns: DataFrame) -> DataFrame:
     """Conversation, turn number, role and text without NULLs in the last two, and a digest of the text."""
     text = F.coalesce("text", F.lit(""))
@@ -183,7 +191,7 @@ def repairs(turns: DataFrame) -> DataFrame:
         T.StructField(name, T.LongType()) for name in ("blank", "duplicate", "truncated", "illegal", "cost")], T.StructField("audit", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = Blocks()
+        blocks = block_tables()
         for batch in batches:
             found = []
             for codes in batch.column("codes").to_pylist():
