@@ -99,10 +99,11 @@ def variants(words: DataFrame, factor: int = 5) -> DataFrame:
     else NULL. `root` follows the forms to the last one; a word without a form
     is its own root. `n_near` counts near words, `form_n` is the form's count.
     """
+    words = checkpointed(words.select("word", "n"))
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near"))
     near = near_words(words).groupBy("word").agg(best.alias("best"), F.count(F.lit(1)).alias("n_near"))
     fits = -F.col("best.rank") >= factor * F.col("n")
-    formed = checkpointed(words.select("word", "n").join(near, "word", "left").select(
+    formed = checkpointed(words.join(near, "word", "left").select(
         "word", F.when(fits, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(fits, -F.col("best.rank")).alias("form_n")))
     # Counts grow along the forms, so they end; each round doubles the steps that `root` has gone.
