@@ -39,10 +39,6 @@ PARTS = 64
 # Suffixes of one group, at 20 bytes each, if none dropped out.
 GROUP_SUFFIXES = 8_000_000
 
-# Spans are broadcast up to this many texts and bytes; more are joined by a shuffle.
-MAX_BROADCAST_TEXTS = 1_000_000
-MAX_BROADCAST_BYTES = 48 << 20
-
 
 def slide(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     """The least or greatest of each `size` neighbouring values, in a logarithmic number of steps."""
@@ -228,9 +224,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35) -> DataF
     kept = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "_id", "_spans")]
     rows = docs.select(*[F.col(f"`{f.name}`") for f in kept]).withColumn("_id", F.xxhash64(F.col(text)))
     spans = checkpointed(repeated_spans(rows.select(F.col("_id").alias("id"), F.col(text).alias("text")), size)).withColumnsRenamed({"id": "_id", "spans": "_spans"})
-    amount = spans.agg(F.count("*").alias("texts"), F.sum(16 + 8 * F.size("_spans")).alias("bytes")).first()
-    if amount["texts"] <= MAX_BROADCAST_TEXTS and (amount["bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        spans = F.broadcast(spans)
     schema = T.StructType([*kept, T.StructField("n_words", T.LongType(), False), T.StructField("n_removed", T.LongType(), False)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
