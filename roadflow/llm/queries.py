@@ -90,7 +90,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a unigram model and a bit-mixing model of six of seven folds."""
     docs = read_texts(spark, tables_dir, "documents")
-    return mixing.score(docs, docs.where(fold("doc_id", 7) != 2), group="lang").withColumn("held_out", fold("doc_id", 7) == 2)
+    scored = mixing.score(docs, docs.where(fold("doc_id", 7) != 2), group="lang")
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
