@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.text import normalize_country
 from roadflow.operators.limits import over_limit
 from roadflow.operators.sections import sized_broadcast
 from roadflow.plans.steps import STEPS_SQL, section_steps_of
-from roadflow.sources.tables import read_section_limits
+from roadflow.sources.tables import read_road_sections, read_section_limits
 
 SECTION = ["entry_gate", "exit_gate", "length_km"]
 WINDOW_S = 15 * 60
@@ -71,3 +72,60 @@ SELECT plate, entry_gate, exit_gate, timezone('UTC', departed_at) AS departed_at
        length_km, travel_s, limit_kmh, speed_kmh, speed_kmh - limit_kmh AS excess_kmh
 FROM j WHERE speed_kmh > limit_kmh
 """
+
+
+PLACES = {"all": [], "road": ["road"], "section": ["road", "entry_gate", "exit_gate"]}
+TIMES = {"all": [], "day": ["day"], "hour": ["hour"], "day_hour": ["day", "hour"]}
+CUBE = [*PLACES["section"], *TIMES["day_hour"], "country"]
+
+
+def cube(steps: DataFrame, road_sections: DataFrame) -> DataFrame:
+    """Traversals, vehicles and mean speed by every mix of road or section, day, hour and country.
+
+    The columns place_level, time_level and by_country say which columns a row
+    is grouped by; the others are NULL. A NULL in a column in use is a group of its own.
+    All subtotals come from one table of what each plate did on a section in an
+    hour, in one pass. A section on two roads, or with two lengths, counts for each.
+    """
+    roads = sized_broadcast(road_sections.select(*SECTION, "road").distinct())
+    on_roads = steps.join(roads, [steps[c].eqNullSafe(roads[c]) for c in SECTION]).select(
+        "plate", "road", *[steps[c] for c in SECTION[:2]], F.to_date("arrived_at").alias("day"), F.hour("arrived_at").alias("hour"),
+        normalize_country("country").alias("country"), "speed_kmh")
+    driven = on_roads.groupBy("plate", *CUBE).agg(F.count(F.lit(1)).alias("steps"), F.sum("speed_kmh").alias("kmh"), F.count("speed_kmh").alias("timed"))
+    sets = [[*place, *time, *country] for place in PLACES.values() for time in TIMES.values() for country in ([], ["country"])]
+
+    def used(column: str) -> Column:
+        return F.grouping(column) == 0
+
+    levels = [
+        F.when(used("entry_gate"), "section").when(used("road"), "road").otherwise("all").alias("place_level"),
+        F.when(used("day") & used("hour"), "day_hour").when(used("day"), "day").when(used("hour"), "hour").otherwise("all").alias("time_level"),
+        used("country").alias("by_country")]
+    return driven.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE).agg(
+        *levels, F.sum("steps").alias("traversals"), F.countDistinct("plate").alias("vehicles"),
+        F.try_divide(F.sum("kmh"), F.sum("timed")).alias("mean_speed_kmh"),
+    ).where("traversals > 0").select("place_level", "time_level", "by_country", *CUBE, "traversals", "vehicles", "mean_speed_kmh")
+
+
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table with all subtotals that the traffic dashboard shows, of real plates."""
+    steps = section_steps_of(spark, tables_dir, real_plates=True).select("plate", *SECTION, "arrived_at", "country", "speed_kmh")
+    return cube(steps, read_road_sections(spark, tables_dir))
+
+
+TRAFFIC_CUBE_SQL = STEPS_SQL + """
+, d AS (
+  SELECT plate, road, sp.entry_gate, sp.exit_gate, CAST(arrived_at AS DATE) AS day, CAST(hour(arrived_at) AS INTEGER) AS hour,
+         nullif(upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')), '') AS country, speed_kmh
+  FROM sp JOIN (SELECT DISTINCT * FROM road_sections) q
+    ON sp.entry_gate = q.entry_gate AND sp.exit_gate = q.exit_gate AND sp.length_km IS NOT DISTINCT FROM q.length_km
+  WHERE plate <> 0
+)
+SELECT CASE WHEN grouping(entry_gate) = 0 THEN 'section' WHEN grouping(road) = 0 THEN 'road' ELSE 'all' END AS place_level,
+       CASE WHEN grouping(day) + grouping(hour) = 0 THEN 'day_hour' WHEN grouping(day) = 0 THEN 'day'
+            WHEN grouping(hour) = 0 THEN 'hour' ELSE 'all' END AS time_level,
+       grouping(country) = 0 AS by_country, road, entry_gate, exit_gate, day, hour, country,
+       count(*) AS traversals, count(DISTINCT plate) AS vehicles, avg(speed_kmh) AS mean_speed_kmh
+FROM d GROUP BY GROUPING SETS ((), road, (road, entry_gate, exit_gate)), GROUPING SETS ((), day, hour, (day, hour)), GROUPING SETS ((), country)
+HAVING count(*) > 0
+"""

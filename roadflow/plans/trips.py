@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.speed import travel_seconds
 from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, HOT_KEY, with_previous, with_running_sum
+from roadflow.operators.routes import common_runs
 from roadflow.operators.steps import plate_steps, section_steps
 from roadflow.plans.common import reads_and_sections
 
@@ -68,6 +69,20 @@ def trips_from_reads(numbered: DataFrame) -> DataFrame:
     )
 
 
+def trip_paths(reads: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """The gates of each real plate's trips in driving order (`path`), with the trip's number and start.
+
+    A gate read several times in a row counts once; reads without a gate are
+    passed over. A vehicle can only drive so far without a pause, so paths stay
+    short however much data there is.
+    """
+    numbered = numbered_reads(reads.where(F.col("plate") != HOT_KEY), gap_seconds, None)
+    gates = F.transform(F.sort_array(F.collect_list(F.when(F.col("gate").isNotNull(), F.struct("ts", "read_id", "gate")))), lambda read: read["gate"])
+    trips = numbered.groupBy("plate", "trip_no").agg(F.min("ts").alias("start_ts"), gates.alias("_gates"))
+    path = F.filter("_gates", lambda gate, i: (i == 0) | (gate != F.get("_gates", i - 1)))
+    return trips.select("plate", "trip_no", "start_ts", path.alias("path"))
+
+
 def plate_trips(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per trip: number, start and end time, first and last gate, reads."""
     reads, _ = reads_and_sections(spark, tables_dir)
@@ -183,3 +198,22 @@ SELECT plate, CAST(trip_no AS INTEGER) AS trip_no,
        count(*) AS traversals
 FROM st GROUP BY plate, trip_no
 """
+
+
+def common_routes(spark: SparkSession, tables_dir: str, min_percent: float = 1.0) -> DataFrame:
+    """Routes that at least `min_percent` % of the trips of real plates follow, to plan signs and diversions."""
+    reads, _ = reads_and_sections(spark, tables_dir)
+    return common_runs(trip_paths(reads), min_percent)
+
+
+COMMON_ROUTES_SQL = TRIPS_SQL + """
+, g AS (
+  SELECT plate, trip_no, ts, read_id, gate, lag(gate) OVER (PARTITION BY plate, trip_no ORDER BY ts, read_id) AS before
+  FROM n WHERE gate IS NOT NULL AND plate <> 0
+),
+p AS (SELECT plate, trip_no, list(gate ORDER BY ts, read_id) AS path FROM g WHERE before IS NULL OR before <> gate GROUP BY ALL),
+ends AS (SELECT *, unnest(generate_series(2, len(path))) AS last FROM p),
+runs AS (SELECT DISTINCT plate, trip_no, path[first:last] AS route FROM (SELECT *, unnest(generate_series(1, last - 1)) AS first FROM ends))
+SELECT route, count(*) AS trips, count(*) / (SELECT count(*) FROM p) AS share
+FROM runs GROUP BY route HAVING count(*) * 100 >= (SELECT count(*) FROM p)
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.speed import rounded_speed_kmh, speed_kmh, travel_seconds
+from roadflow.functions.speed import rounded_speed_kmh, speed_kmh, step_speed_kmh, travel_seconds
 from roadflow.operators.limits import over_limit
 from roadflow.operators.matching import match_sections
 from roadflow.operators.records import (
@@ -35,9 +35,9 @@ from roadflow.operators.records import (
     encode_fields,
     render_ts,
 )
+from roadflow.operators.sections import distinct_sections, sized_broadcast
 from roadflow.operators.windows import windowed_passages, with_presence
-from roadflow.fs import make_dirs
-from roadflow.streaming import sinks
+from roadflow.streaming import sinks, topic_log
 
 DELAY = "20 minutes"
 SIZE = "20 minutes"
@@ -137,11 +137,10 @@ def latest_travel_time_stream(records: DataFrame, delay: str | None = None) -> D
 
 
 def speed_records(latest: DataFrame) -> DataFrame:
-    """Latest traversals with lag_s measured at processing time and their speed record, keyed by plate."""
+    """Latest traversals with lag_s measured at processing time and their speed record."""
     lag = F.unix_seconds(F.current_timestamp()) - F.unix_seconds("arrived_at")
     return latest.withColumn("lag_s", lag).select(
-        "*", F.col("plate").cast("string").alias("key"),
-        encode_fields(
+        "*", encode_fields(
             F.col("plate").cast("string"), render_ts("arrived_at"),
             F.col("entry_gate").cast("string"), F.col("exit_gate").cast("string"),
             F.col("travel_s").cast("string"), F.col("speed_kmh").cast("string"), F.col("lag_s").cast("string"),
@@ -233,6 +232,33 @@ def gate_count_stream(reads: DataFrame, delay: str = DELAY, window: str = FLOW_W
     )
 
 
+def traversal_stream(reads: DataFrame, road_sections: DataFrame, max_travel: str = "2 hours", delay: str = DELAY) -> DataFrame:
+    """Every section traversal of a real plate, once neither of its reads can change (append mode).
+
+    A read at a section's entry gate is joined with the later reads at either
+    gate within `max_travel`; it began a traversal if the next of them is at the
+    exit gate. Slow drives are found as well, and re-sent copies change nothing. The
+    time bound of the join lets Spark drop reads as the watermark passes them.
+    """
+    located = with_lateness(reads, "ts", delay).filter("ts IS NOT NULL AND gate IS NOT NULL AND plate != 0")
+    gates = road_sections.select("entry_gate", "exit_gate", F.lit(None).cast("double").alias("length_km"))
+    matched = match_sections(located.select("read_id", "plate", "gate", "ts"), gates).filter("entry_gate IS NOT NULL")
+    entered = matched.filter("gate = entry_gate").select(
+        F.col("read_id").alias("entry_read_id"), "plate", "entry_gate", "exit_gate", F.col("ts").alias("departed_at"))
+    later = matched.select(*[F.col(c).alias(f"later_{c}") for c in ("plate", "entry_gate", "exit_gate", "ts", "read_id", "gate")])
+    pairs = entered.join(later, F.expr(f"""
+        plate = later_plate AND entry_gate = later_entry_gate AND exit_gate = later_exit_gate
+        AND later_ts >= departed_at AND later_ts <= departed_at + INTERVAL {max_travel}
+        AND (later_ts > departed_at OR later_read_id > entry_read_id)"""))
+    following = pairs.groupBy("entry_read_id", "plate", "entry_gate", "exit_gate", "departed_at").agg(
+        F.min(F.struct("later_ts", "later_read_id", "later_gate")).alias("next"))
+    travel = travel_seconds("departed_at", "arrived_at")
+    return following.filter("next.later_gate = exit_gate").join(sized_broadcast(distinct_sections(road_sections)), ["entry_gate", "exit_gate"]).select(
+        "entry_read_id", F.col("next.later_read_id").alias("exit_read_id"), "plate", "entry_gate", "exit_gate", "length_km",
+        "departed_at", F.col("next.later_ts").alias("arrived_at"),
+    ).withColumn("travel_s", travel).withColumn("speed_kmh", step_speed_kmh("length_km", "travel_s"))
+
+
 INGEST_KEY = ["plate", "gate", "lane", "ts", "country"]
 
 
@@ -305,6 +331,13 @@ def run_gate_counts(reads: DataFrame, table_path: str, checkpoint: str, availabl
                        output_mode="append", available_now=available_now)
 
 
+def run_traversals(reads: DataFrame, road_sections: DataFrame, table_path: str, checkpoint: str,
+                   available_now: bool = False, max_travel: str = "2 hours") -> StreamingQuery:
+    """Append every section traversal to a table, once."""
+    return sinks.start(traversal_stream(reads, road_sections, max_travel), sinks.batch_folder_writer(table_path), checkpoint,
+                       output_mode="append", available_now=available_now)
+
+
 def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                available_now: bool = False) -> list[StreamingQuery]:
     """Ingest detections into a day-partitioned table; quarantine records that do not decode."""
@@ -325,26 +358,15 @@ def run_pipeline(spark, detection_records: DataFrame, road_sections: DataFrame,
     next one starts.
     """
     topic = f"{root}/topics/passages"
-    # Readers of the passage topic may start before its first batch is written.
-    make_dirs(spark, topic)
     queries = run_live_passages(detection_records, road_sections, topic, f"{root}/quarantine",
-                                f"{root}/checkpoints/passages", available_now=available_now)
+                                f"{root}/checkpoints/passages", available_now=available_now, writer=topic_log.writer(topic))
     if available_now:
         for q in queries:
             q.awaitTermination()
-    passage_feed = read_passage_topic_files(spark, topic)
-    speeds = run_latest_travel_times(passage_feed, f"{root}/topics/speeds", f"{root}/checkpoints/speeds",
-                                     available_now=available_now, changes_path=f"{root}/tables/speeds")
-    presence = run_section_presence(read_passage_topic_files(spark, topic), f"{root}/topics/presence",
+    speeds = run_latest_travel_times(topic_log.follow(spark, topic), f"{root}/topics/speeds", f"{root}/checkpoints/speeds",
+                                     available_now=available_now, changes_path=f"{root}/tables/speeds",
+                                     writer=topic_log.writer(f"{root}/topics/speeds"))
+    presence = run_section_presence(topic_log.follow(spark, topic), f"{root}/topics/presence",
                                     f"{root}/checkpoints/presence", available_now=available_now,
-                                    changes_path=f"{root}/tables/presence")
+                                    changes_path=f"{root}/tables/presence", writer=topic_log.writer(f"{root}/topics/presence"))
     return queries + [speeds, presence]
-
-
-def read_passage_topic_files(spark, path: str) -> DataFrame:
-    """Read passage records published by `record_file_writer` back as a stream of topic records."""
-    raw = spark.readStream.schema("value string").option("recursiveFileLookup", "true").parquet(path)
-    return raw.select(
-        F.lit(0).alias("kafka_partition"), F.lit(None).cast("long").alias("msg_offset"),
-        F.current_timestamp().alias("msg_time"), F.lit(None).cast("string").alias("msg_key"), "value",
-    )
