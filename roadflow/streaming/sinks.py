@@ -75,7 +75,7 @@ def keyed_append_writer(
             rows = batch.dropDuplicates(key)
         spark = batch.sparkSession
         if path_exists(spark, path):
-            existing = spark.read.parquet(path)
+            existing = spark.read.schema(rows.schema).parquet(path)
             if partition_by:
                 values = [r[0] for r in rows.select(partition_by[0]).distinct().collect()]
                 existing = existing.filter(partition_filter(partition_by[0], values))
