@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from roadflow.operators.passages import with_travel
 
 FEATURES = ["mean_speed_kmh", "traversals"]
+# Centres that move less than this, in scaled units, only do so by rounding.
+SETTLED = 1e-9
 
 
 def vehicle_features(traversal_rows: DataFrame) -> DataFrame:
@@ -29,12 +31,12 @@ def vehicle_features(traversal_rows: DataFrame) -> DataFrame:
 
 
 def cluster_pipeline(k: int = 4, seed: int = 7) -> Pipeline:
-    """Assemble, scale to unit variance, then k-means run until assignments stop changing."""
+    """Assemble, scale to unit variance, then k-means run until the centres stand still."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=False, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="_scaled", predictionCol="cluster", maxIter=300, tol=0.0),
+            KMeans(k=k, seed=seed, featuresCol="_scaled", predictionCol="cluster", maxIter=1000, tol=SETTLED),
         ]
     )
 

@@ -121,6 +121,10 @@ class PassageTable:
             .partitionBy("day")
             .parquet(self.data)
         )
+        self.mark(batch_id)
+
+    def mark(self, batch_id: str) -> None:
+        """Note that a batch is wholly applied."""
         self.spark.createDataFrame([(batch_id,)], "value string").write.mode("append").text(self.markers)
 
     def apply_all(self, batches: list[tuple[str, DataFrame]]) -> None:

@@ -82,6 +82,7 @@ def write_clean_reads(classified: DataFrame, out_path: str) -> None:
     clean = classified.filter(F.col("reason").isNull()).withColumn("country", normalize_country("country"))
     (
         clean.select(*READ_COLUMNS, F.to_date("ts").alias("day"))
+        .repartitionByRange("day", "ts", "read_id")  # few files a day, however many tasks there are
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

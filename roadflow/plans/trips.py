@@ -7,6 +7,8 @@ plate 0 goes its own way through time buckets, so that no task gets all of it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from roadflow.operators.ordering import DEFAULT_BUCKET_SECONDS, HOT_KEY, with_pr
 from roadflow.operators.routes import common_runs
 from roadflow.operators.steps import plate_steps, section_steps
 from roadflow.plans.common import reads_and_sections
+from roadflow.session import checkpointed
 
 DEFAULT_GAP_SECONDS = 30 * 60
 
@@ -53,9 +56,12 @@ def numbered_reads(
 
 
 def real_and_unreadable(reads: DataFrame) -> list[tuple[DataFrame, int | None]]:
-    """Reads of real plates and of plate 0, each with the width of its time buckets."""
+    """Reads of real plates and of plate 0, each with the width of its time buckets.
+
+    Ordering by buckets reads its input several times, so plate 0 is written out once.
+    """
     unreadable = F.col("plate").eqNullSafe(F.lit(HOT_KEY))
-    return [(reads.filter(~unreadable), None), (reads.filter(unreadable), DEFAULT_BUCKET_SECONDS)]
+    return [(reads.filter(~unreadable), None), (checkpointed(reads.filter(unreadable)), DEFAULT_BUCKET_SECONDS)]
 
 
 def trips_from_reads(numbered: DataFrame) -> DataFrame:
@@ -83,6 +89,11 @@ def trip_paths(reads: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Data
     return trips.select("plate", "trip_no", "start_ts", path.alias("path"))
 
 
+def real_trips(reads: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per trip of a real plate."""
+    return trips_from_reads(numbered_reads(reads.filter(F.col("plate") != HOT_KEY), gap_seconds, None))
+
+
 def plate_trips(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per trip: number, start and end time, first and last gate, reads."""
     reads, _ = reads_and_sections(spark, tables_dir)
@@ -98,7 +109,8 @@ SELECT plate, trip_no, timezone('UTC', start_ts) AS start_ts, timezone('UTC', en
 
 def trip_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between each first and last gate, with distinct plates and mean duration."""
-    trips = plate_trips(spark, tables_dir).filter((F.col("plate") != 0) & (F.col("reads") > 1))
+    reads, _ = reads_and_sections(spark, tables_dir)
+    trips = real_trips(reads).filter(F.col("reads") > 1)
     return trips.groupBy(
         F.col("first_gate").alias("origin_gate"), F.col("last_gate").alias("destination_gate")
     ).agg(
@@ -115,15 +127,22 @@ FROM trips WHERE plate <> 0 AND reads > 1 GROUP BY ALL
 """
 
 
-def trip_section_steps(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Section traversal steps that lie inside one trip (both reads in the same trip)."""
+def trip_section_steps(
+    spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS, real_plates: bool = False
+) -> DataFrame:
+    """Section traversal steps that lie inside one trip (both reads in the same trip), of all plates or of real ones."""
     reads, sections = reads_and_sections(spark, tables_dir)
-    real, unreadable = [
-        plate_steps(numbered_reads(part, gap_seconds, width).filter(F.col("gate").isNotNull()), width, extra_carry=("trip_no",))
-        for part, width in real_and_unreadable(reads)
-    ]
-    inside = real.union(unreadable).filter(F.col("prev_trip_no") == F.col("trip_no"))
-    return section_steps(inside, sections)
+
+    def steps_of(numbered: DataFrame, width: int | None) -> DataFrame:
+        return plate_steps(numbered.filter(F.col("gate").isNotNull()), width, extra_carry=("trip_no",))
+
+    if real_plates:
+        steps = steps_of(numbered_reads(reads.filter(F.col("plate") != HOT_KEY), gap_seconds, None), None)
+    else:
+        (real, _), (unreadable, width) = real_and_unreadable(reads)
+        steps = steps_of(numbered_reads(real, gap_seconds, None), None).union(
+            steps_of(checkpointed(numbered_reads(unreadable, gap_seconds, width)), width))
+    return section_steps(steps.filter(F.col("prev_trip_no") == F.col("trip_no")), sections)
 
 
 def trip_speeds(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -166,7 +185,7 @@ def trip_routes(spark: SparkSession, tables_dir: str, gap_seconds: int = DEFAULT
     30-minute gap, so each row stays small however much data there is.
     Plate 0 (unreadable) is left out: its reads belong to many vehicles.
     """
-    steps = trip_section_steps(spark, tables_dir, gap_seconds).filter(F.col("plate") != 0)
+    steps = trip_section_steps(spark, tables_dir, gap_seconds, real_plates=True)
     legs = F.sort_array(F.collect_list(F.struct("departed_at", "arrived_at", "entry_gate", "exit_gate", "speed_kmh")))
     return steps.groupBy("plate", "trip_no").agg(legs.alias("sections")).select(
         "plate", "trip_no", "sections", F.size("sections").cast("long").alias("traversals")
@@ -217,3 +236,41 @@ runs AS (SELECT DISTINCT plate, trip_no, path[first:last] AS route FROM (SELECT
 SELECT route, count(*) AS trips, count(*) / (SELECT count(*) FROM p) AS share
 FROM runs GROUP BY route HAVING count(*) * 100 >= (SELECT count(*) FROM p)
 """
+
+
+def anonymous_trips(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Trip counts between gates that can be given away: no row tells of fewer than `k` vehicles, but for the one withheld.
+
+    Trips are counted by hour; hours with too few vehicles are counted by day, and then over
+    all days. Groups that stay too small are summed up in one row without gates.
+    """
+    reads, _ = reads_and_sections(spark, tables_dir)
+    gates = [F.col("first_gate").alias("origin_gate"), F.col("last_gate").alias("destination_gate")]
+    rest = real_trips(reads).filter("reads > 1").select(*gates, F.col("start_ts").alias("starts_at"), "plate", F.lit(1).cast("long").alias("trips"))
+    published = []
+    for level in ("hour", "day", "all"):
+        start = F.lit(None).cast("timestamp") if level == "all" else F.date_trunc(level, "starts_at")
+        # One row for each vehicle of a group: what is left over is grouped again by the vehicles in it.
+        vehicles = checkpointed(rest.groupBy(F.struct("origin_gate", "destination_gate", start.alias("starts_at")).alias("group"), "plate").agg(F.sum("trips").alias("trips")))
+        groups = vehicles.groupBy("group").agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("plates"))
+        published.append(groups.filter(F.col("plates") >= k).select(F.lit(level).alias("level"), "group.*", "trips", "plates"))
+        rest = vehicles.join(groups.filter(F.col("plates") < k).select("group"), "group").select("group.*", "plate", "trips")
+    nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("origin_gate", "int"), ("destination_gate", "int"), ("starts_at", "timestamp"))]
+    withheld = rest.agg(F.sum("trips").alias("trips"), F.countDistinct("plate").alias("plates")).filter("plates > 0")
+    return reduce(DataFrame.union, [*published, withheld.select(F.lit("withheld").alias("level"), *nothing, "trips", "plates")])
+
+
+ANONYMOUS_TRIPS_SQL = TRIPS_SQL + """
+, t AS (SELECT plate, first_gate AS o, last_gate AS d, timezone('UTC', start_ts) AS s FROM trips WHERE plate <> 0 AND reads > 1),
+h AS (SELECT *, date_trunc('hour', s) AS h, date_trunc('day', s) AS day FROM t),
+by_hour AS (SELECT o, d, h, count(*) AS trips, count(DISTINCT plate) AS plates FROM h GROUP BY ALL),
+r1 AS (SELECT h.* FROM h JOIN by_hour b ON h.o IS NOT DISTINCT FROM b.o AND h.d IS NOT DISTINCT FROM b.d AND h.h = b.h WHERE plates < 5),
+by_day AS (SELECT o, d, day, count(*) AS trips, count(DISTINCT plate) AS plates FROM r1 GROUP BY ALL),
+r2 AS (SELECT r1.* FROM r1 JOIN by_day b ON r1.o IS NOT DISTINCT FROM b.o AND r1.d IS NOT DISTINCT FROM b.d AND r1.day = b.day WHERE plates < 5),
+overall AS (SELECT o, d, count(*) AS trips, count(DISTINCT plate) AS plates FROM r2 GROUP BY ALL),
+r3 AS (SELECT r2.* FROM r2 JOIN overall b ON r2.o IS NOT DISTINCT FROM b.o AND r2.d IS NOT DISTINCT FROM b.d WHERE plates < 5)
+SELECT 'hour' AS level, o AS origin_gate, d AS destination_gate, h AS starts_at, trips, plates FROM by_hour WHERE plates >= 5
+UNION ALL SELECT 'day', o, d, day, trips, plates FROM by_day WHERE plates >= 5
+UNION ALL SELECT 'all', o, d, NULL, trips, plates FROM overall WHERE plates >= 5
+UNION ALL SELECT 'withheld', NULL, NULL, NULL, count(*), count(DISTINCT plate) FROM r3 HAVING count(*) > 0
+"""

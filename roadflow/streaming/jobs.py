@@ -85,10 +85,10 @@ def passage_records(passages: DataFrame) -> DataFrame:
     return passages.withColumn("value", encode_passage_value())
 
 
-def publisher(writer: BatchWriter | None, out_path: str, changes_path: str | None) -> BatchWriter:
+def publisher(writer: BatchWriter | None, out_path: str, changes_path: str | None, whole: bool = False) -> BatchWriter:
     """The given writer, or record files at `out_path`; also keeps a change table if it has a path."""
     publish = writer or sinks.record_file_writer(out_path)
-    return sinks.keeping_changes(publish, changes_path) if changes_path else publish
+    return sinks.keeping_changes(publish, changes_path, whole) if changes_path else publish
 
 
 def run_live_passages(records: DataFrame, road_sections: DataFrame, out_path: str, quarantine_path: str,
@@ -293,7 +293,7 @@ def run_section_presence(records: DataFrame, out_path: str, checkpoint: str, com
                          changes_path: str | None = None) -> StreamingQuery:
     """Publish net presence per section and window: the whole table each trigger, or only changes."""
     out = presence_records(presence_stream(records))
-    return sinks.start(out, publisher(writer, out_path, changes_path), checkpoint,
+    return sinks.start(out, publisher(writer, out_path, changes_path, complete), checkpoint,
                        output_mode="complete" if complete else "update", available_now=available_now)
 
 

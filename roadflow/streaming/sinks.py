@@ -39,19 +39,21 @@ def start(
     return writer.start()
 
 
-def batch_folder_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                        whole: bool = False) -> Callable[[DataFrame, int], None]:
     """Write each micro-batch under `<path>/<partitions>/batch_id=<id>/`, replacing it on re-runs.
 
     The table's own partition columns (such as day) come first, so readers
     prune by them; the batch id level makes a re-run overwrite exactly the
-    folders that batch wrote before.
+    folders that batch wrote before. With `whole`, every batch is the whole
+    result and takes the place of all earlier ones.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         parts = (partition_by or []) + ["batch_id"]
         (
             out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(*parts)
             .format(fmt)
             .save(path)
@@ -110,9 +112,12 @@ def record_file_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def keeping_changes(writer: Callable[[DataFrame, int], None], path: str) -> Callable[[DataFrame, int], None]:
-    """Publish each micro-batch with `writer` and also add its rows to the change table at `path`."""
-    keep = batch_folder_writer(path)
+def keeping_changes(writer: Callable[[DataFrame, int], None], path: str, whole: bool = False) -> Callable[[DataFrame, int], None]:
+    """Publish each micro-batch with `writer` and also add its rows to the change table at `path`.
+
+    If every batch is the `whole` result, the table only holds the newest.
+    """
+    keep = batch_folder_writer(path, whole=whole)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

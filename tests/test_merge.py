@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators.merge import PassageTable, last_record_per_key, merge_reads_batch, read_table_with_day
@@ -43,15 +44,25 @@ def test_merge_reads_is_idempotent(spark, sf_small, scratch):
     assert table.groupBy("read_id").count().filter("count > 1").count() == 0
 
 
-def test_incremental_merge_equals_single_merge_on_a_small_topic(spark, sf_small, scratch):
-    from roadflow.plans.records import merge_passage_updates, merge_passage_updates_incremental
+def test_a_half_applied_merge_resumes(spark, sf_small, scratch, monkeypatch):
+    from roadflow.plans.records import keyed_passages, merge_passages_into
 
     # Only the first six hours of records, to keep the number of batches small.
     records = read_passage_messages(spark, sf_small)
     start = records.agg(F.min("msg_time")).first()[0]
-    folder = os.path.join(scratch, "tables")
-    records.filter(F.col("msg_time") < F.lit(start + timedelta(hours=6))).write.parquet(
-        os.path.join(folder, "passage_messages.parquet"))
-    got = merge_passage_updates_incremental(spark, folder, os.path.join(scratch, "table"))
-    want = merge_passage_updates(spark, folder)
+    folder, path = os.path.join(scratch, "tables"), os.path.join(scratch, "table")
+    records.filter(F.col("msg_time") < F.lit(start + timedelta(hours=6))).write.parquet(os.path.join(folder, "passage_messages.parquet"))
+    mark = PassageTable.mark
+
+    def fail_once(table, batch_id):
+        if table.applied():
+            monkeypatch.setattr(PassageTable, "mark", mark)
+            raise OSError("stopped after the data was written, before the batch was marked")
+        mark(table, batch_id)
+
+    monkeypatch.setattr(PassageTable, "mark", fail_once)
+    with pytest.raises(OSError):
+        merge_passages_into(spark, folder, path, hours=2)
+    got = merge_passages_into(spark, folder, path, hours=2)
+    want = last_record_per_key(keyed_passages(spark, folder)).drop("_order")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
