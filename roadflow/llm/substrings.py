@@ -36,6 +36,9 @@ from roadflow.session import checkpointed
 BUCKET_BITS = 28
 PARTS = 64
 
+# Text that a task works on at a time; repeats within it are found before the shuffle.
+PORTION_BYTES = 8 << 20
+
 # Suffixes of one group, at 20 bytes each, if none dropped out.
 GROUP_SUFFIXES = 8_000_000
 
@@ -69,12 +72,18 @@ def suffixes_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return row, at - words.rows[row], mix(least[at]), whole[at], mix(places)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of at most PORTION_BYTES of text, one row at least."""
+    for batch in batches:
+        yield from slices(batch, limit=PORTION_BYTES)
+
+
 def repeated_runs(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """A table of bits, whether runs of each bucket start suffixes in two places or more; and the number of suffixes."""
     part_bits = BUCKET_BITS - PARTS.bit_length() + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found, n = [], np.zeros(PARTS, np.int64)
             for part in slices(batch):
                 row, *_, places = suffixes_of(part.column("text"), size)
@@ -136,7 +145,7 @@ def dealt_suffixes(texts: DataFrame, size: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
-        for batch in batches:
+        for batch in portions(batches):
             found = []
             for part in slices(batch):
                 row, at, run, whole, _ = suffixes_of(part.column("text"), size)
