@@ -69,10 +69,10 @@ def _powers_of(base: int, size: int) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0, base**1, ... modulo 2**64; kept for the usual sizes."""
-    for size in (SLICE_BYTES + (1 << 16), 4 * SLICE_BYTES + (1 << 16)):
-        if n <= size:
-            return _powers_of(base, size)[:n]
+    """base**0, base**1, ... modulo 2**64; kept for the usual size."""
+    size = SLICE_BYTES + (1 << 16)
+    if n <= size:
+        return _powers_of(base, size)[:n]
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]))
 
 
