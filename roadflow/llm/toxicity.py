@@ -22,6 +22,9 @@ from roadflow.llm.words import NOT_LETTER, slices, word_hashes, words_of
 
 TERM_BITS = 20
 
+# How strongly factors may be pulled to zero: from pairs that matter much to pairs that hardly count.
+FACTOR_DECAYS = (1e-3, 3e-3, 1e-1)
+
 
 @dataclass
 class FactorizationMachine:
@@ -50,12 +53,14 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    max_rows: int = 20_000, max_terms: int = 2048, n_factors: int = 4, steps: int = 120, decay: float = 1e-3,
+    max_rows: int = 20_000, max_terms: int = 2048, n_factors: int = 4, steps: int = 120, decay: float = 1e-4,
 ) -> FactorizationMachine:
     """Fit on at most `max_rows` labelled texts, chosen by a hash of their key.
 
     `labels` gives 0 or 1 for a key; rows with a NULL are left out. The
     `max_terms` terms most unevenly spread over the two labels take part.
+    Each fifth text is held back to choose how freely pairs of terms may count;
+    the chosen model is then fitted on all of them.
     Without both labels present, every text gets the share of label 1.
     """
     chosen = (
@@ -86,7 +91,16 @@ def fit(
     known = uneven_terms(terms, y[rows], y, max_terms)
     at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
     hit = known[at] == terms
-    return train(known, rows[hit], at[hit], y, n_factors, steps, decay)
+    rows, terms = rows[hit], at[hit]
+    held = np.arange(len(y)) % 5 == 0
+    inside = ~held[rows]
+
+    def loss(factor_decay: float) -> float:
+        model = train(known, (np.cumsum(~held) - 1)[rows[inside]], terms[inside], y[~held], n_factors, steps, decay, factor_decay)
+        p = model.score((np.cumsum(held) - 1)[rows[~inside]], terms[~inside], held.sum())
+        return -float(np.log(np.where(y[held] > 0, p, 1 - p)).mean())
+
+    return train(known, rows, terms, y, n_factors, steps, decay, min(FACTOR_DECAYS, key=loss) if n_factors else 0.0)
 
 
 def uneven_terms(terms: np.ndarray, label: np.ndarray, y: np.ndarray, limit: int) -> np.ndarray:
@@ -98,9 +112,10 @@ def uneven_terms(terms: np.ndarray, label: np.ndarray, y: np.ndarray, limit: int
     return np.sort(top[z[top] > 0]) if (z[top] > 0).any() else np.sort(top)
 
 
-def train(known: np.ndarray, rows: np.ndarray, terms: np.ndarray, y: np.ndarray, n_factors: int, steps: int, decay: float) -> FactorizationMachine:
+def train(known: np.ndarray, rows: np.ndarray, terms: np.ndarray, y: np.ndarray, n_factors: int, steps: int, decay: float, factor_decay: float) -> FactorizationMachine:
     """Minimise the log loss by Adam on all sampled rows; the same input gives the same model."""
-    share, k, n = y.mean(), len(known), len(y)
+    share, k, n = np.clip(y.mean(), 1e-6, 1 - 1e-6), len(known), len(y)
+    pull = np.concatenate([[0], np.full(k, decay), np.full(k * n_factors, factor_decay)])
     start = np.random.default_rng(7).normal(0, 0.05, (k, n_factors))
     at = np.concatenate([[np.log(share / (1 - share))], np.zeros(k), start.ravel()])
     first, second = np.zeros_like(at), np.zeros_like(at)
@@ -113,8 +128,7 @@ def train(known: np.ndarray, rows: np.ndarray, terms: np.ndarray, y: np.ndarray,
         for f, column in enumerate(model.factors.T):
             value = column[terms]
             factors[:, f] = np.bincount(terms, each * (np.bincount(rows, value, n)[rows] - value), k)
-        slope = np.concatenate([*slope, factors.ravel()])
-        slope[1:] += decay / 10 * at[1:]
+        slope = np.concatenate([*slope, factors.ravel()]) + pull * at
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         at = at - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return FactorizationMachine(known, float(at[0]), at[1:k + 1], at[k + 1:].reshape(k, n_factors))
