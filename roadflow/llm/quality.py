@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs come with a bound on how many good texts they reject.
 
 A text fails a rule when a measure, such as symbols for each word, lies above
-the cutoff of its stratum. Cutoffs are chosen on labelled texts: a candidate is
-allowed only if an exact binomial test, corrected for the number of tests
-made, shows that it rejects less than the permitted share of good texts. The
+the cutoff of its stratum. Labelled texts are split in two: one part proposes
+candidates, the other tests them. A candidate is allowed only if an exact
+binomial test, corrected for the number of tests made, shows that it rejects
+less than the permitted share of good texts. The
 lowest allowed candidate becomes the cutoff; a stratum without one, for want
 of labels, rejects nothing by that rule. All steps are DataFrame expressions.
 """
@@ -82,7 +83,7 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
 
 
 def cutoffs(
-    measured: DataFrame, stratum: str = "stratum", good: str = "good",
+    measured: DataFrame, key: str = "key", stratum: str = "stratum", good: str = "good",
     limit: float = 0.02, confidence: float = 0.95, candidates: int = 24,
 ) -> DataFrame:
     """One row for each stratum and measure with its certified cutoff.
@@ -90,17 +91,20 @@ def cutoffs(
     `measured` holds labelled texts with their counts; `good` is 1 for texts
     to keep. At most `limit` of a stratum's good texts are rejected over all
     measures together, with the given confidence for all strata at once.
-    Candidates are spread over the upper half of each measure's values.
+    Candidates are spread over the upper half of each measure's values in a
+    fifth of the texts, taken by a hash of their key, and tested on the others,
+    so that the bound is exact.
     """
     shares = [0.5 + 0.5 * i / candidates for i in range(candidates)] + [0.99, 0.995, 0.999]
     values = measured.where(F.col("n_words") > 0).select(
+        (F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(5)) == 0).alias("proposes"),
         F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), F.col(good).cast("int").alias("good"),
         F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value().alias("value")) for name, value in MEASURES.items()])).alias("m"),
-    ).dropna().select("stratum", "good", "m.*")
-    tried = values.groupBy("measure").agg(F.array_sort(F.array_distinct(F.percentile_approx("value", F.array(*map(F.lit, shares)), 10_000))).alias("tried"))
+    ).dropna().select("proposes", "stratum", "good", "m.*")
+    tried = values.where("proposes").groupBy("measure").agg(F.array_sort(F.array_distinct(F.percentile_approx("value", F.array(*map(F.lit, shares)), 10_000))).alias("tried"))
     # Each value counts once, under the highest candidate below it; running sums then give the texts above each candidate.
     counts = (
-        values.join(F.broadcast(tried), "measure")
+        values.where("NOT proposes").join(F.broadcast(tried), "measure")
         .withColumn("above", F.size(F.filter("tried", lambda c: c < F.col("value"))))
         .groupBy("stratum", "measure", "tried", "above").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
         .groupBy("stratum", "measure", "tried").agg(
