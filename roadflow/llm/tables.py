@@ -13,6 +13,13 @@ def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spare_name(name: str, columns: list[str]) -> str:
+    """`name`, with as many underscores in front as it takes to differ from all columns."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = "_" + name
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold number from a row's key: crc32 of the key as text, modulo `folds`."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.words import BASE, BYTE_CODES, mix, text_bytes
+from roadflow.llm.tables import spare_name
+from roadflow.llm.words import BASE, BYTE_CODES, mix, slices, text_bytes
 
 ORDER = 5
 START, END = 2, 3  # control characters around each text
@@ -164,15 +165,19 @@ def fit(labelled: DataFrame, text: str = "text", accepted: str = "accepted", max
 
 
 def score(rows: DataFrame, model: UrlModel, text: str = "text", name: str = "ratio") -> DataFrame:
-    """Add each text's log-likelihood difference for each character; NULL counts as empty."""
+    """Add each text's log-likelihood difference for each character; NULL counts as empty.
+
+    Texts are scored a megabyte at a time, so long ones take no more memory than short ones.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     kept = [f for f in rows.schema.fields if f.name != name]
     schema = T.StructType([*kept, T.StructField(name, T.DoubleType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in kept] + [pa.array(shared.value.ratio(batch.column(text)))], schema.names)
+            for part in slices(batch, text):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(f.name) for f in kept] + [pa.array(shared.value.ratio(part.column(text)))], schema.names)
 
     return rows.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, schema)
 
@@ -188,8 +193,9 @@ def judge(
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
-    judged = judged.withColumn("_text", wording(F.col("host"), F.col("path"), query_of(F.col(url)), [*allow, *block]))
+    wording_name, ratio = spare_name("wording", judged.columns), spare_name("ratio", judged.columns)
+    judged = judged.withColumn(wording_name, wording(F.col("host"), F.col("path"), query_of(F.col(url)), [*allow, *block]))
     allowed = F.col("rule").isin(allow)
-    model = fit(judged.where("rule IS NOT NULL").select(F.col("_text").alias("text"), allowed.alias("accepted")), max_texts=max_texts)
-    verdict = F.when(F.col("rule").isNotNull(), allowed).otherwise(F.col("_ratio") <= model.threshold)
-    return score(judged, model, "_text", "_ratio").withColumn("verdict", F.when(verdict, "allow").otherwise("block")).drop("_text", "_ratio")
+    model = fit(judged.where("rule IS NOT NULL").select(F.col(wording_name).alias("text"), allowed.alias("accepted")), max_texts=max_texts)
+    verdict = F.when(F.col("rule").isNotNull(), allowed).otherwise(F.col(ratio) <= model.threshold)
+    return score(judged, model, wording_name, ratio).withColumn("verdict", F.when(verdict, "allow").otherwise("block")).drop(wording_name, ratio)
