@@ -4,9 +4,9 @@ A text fails a rule when a measure, such as symbols for each word, lies above
 the cutoff of its stratum. Labelled texts are split in two: one part proposes
 candidates, the other tests them. A candidate is allowed only if an exact
 binomial test, corrected for the number of tests made, shows that it rejects
-less than the permitted share of good texts. The
-lowest allowed candidate becomes the cutoff; a stratum without one, for want
-of labels, rejects nothing by that rule. All steps are DataFrame expressions.
+less than the permitted share of good texts. The lowest allowed candidate
+becomes the cutoff; a stratum without one, for want of labels, rejects nothing
+by that rule. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations

@@ -1,27 +1,29 @@
-"""Removal of passages that occur more than once, by hashes of all runs of words.
-
-A passage of `size` words repeats when two suffixes of the corpus, each read
-from one word on to the end of its text, share their first `size` words. No
-suffix tree is built; suffixes are compared by the hash of those words:
-
-1. Each suffix is marked by a shorter run of words, the one with the least hash
-   among its first `size` words. Equal passages have equal runs, and one run
-   serves many neighbouring suffixes. A first pass counts the runs; a suffix
-   whose run occurs once cannot repeat and drops out.
-2. A second pass deals the others to groups by the hash of their first `size`
-   words, so a phrase that many texts share in differing surroundings is spread
-   over all groups. There are as many groups as keep each at a bounded size. A
-   group sorts its suffixes and returns those that have an equal. Repeats
-   within one batch are found before the shuffle and sent once.
-3. The spans found are joined to the texts and cut out.
-
-Hashes have 64 bits, so unequal passages are confused with a probability of
-about (number of words)**2 / 2**65.
+"""Removal of passages that occur more than once, by suffix trees of parts of the corpus.
+
+A suffix is a text read from one of its words on. Suffixes that start with the
+same words share a path from the root of the corpus's suffix tree, and a node
+`size` words deep with two leaves below it is a repeated passage. The whole
+tree would fit nowhere, so it is built in parts:
+
+1. A first pass counts suffixes by their first word, their first few words, and
+   so on (`depths`). It also marks each suffix by a shorter run of words, the
+   one with the least hash among its first `size` words. Equal passages have
+   equal runs, so a suffix whose run occurs once cannot repeat and drops out.
+2. A second pass gives each suffix to a group by its prefix: by its first word,
+   or by more words where too many suffixes share fewer. So a group holds whole
+   subtrees and keeps to a bounded size. Prefixes grow to `size` words at most;
+   repeats within one batch are found before the shuffle and sent once.
+3. Each group sorts its suffixes, which lays out the leaves of its subtrees,
+   and returns those below a deep node. Neighbouring ones join into spans, the
+   maximal repeats, which are then joined to the texts and cut out.
+
+Words are compared by two independent 64-bit hashes of the whole path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.llm.tables import spare_name
 from roadflow.llm.words import mix, slices, text_bytes, window_hashes, word_hashes, words_of
 from roadflow.session import checkpointed
 
@@ -39,8 +42,12 @@ PARTS = 64
 # Text that a task works on at a time; repeats within it are found before the shuffle.
 PORTION_BYTES = 8 << 20
 
-# Suffixes of one group, at 20 bytes each, if none dropped out.
-GROUP_SUFFIXES = 8_000_000
+# Suffixes of one group, at 28 bytes each, if none dropped out.
+GROUP_SUFFIXES = 6_000_000
+
+# Prefixes are counted in 2**16 buckets for each depth. One that holds over an eighth of a group grows.
+PREFIX_BITS = 16
+PREFIXES_IN_GROUP = 8
 
 
 def slide(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -53,23 +60,56 @@ def slide(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def suffixes_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, run and hash of every suffix that has `size` words left in its text; and all places of such runs."""
+def depths(size: int) -> list[int]:
+    """Lengths, in words, that a prefix may have."""
+    return [n for n in (1, 3, 9) if n < size] + [size]
+
+
+@dataclass
+class Suffixes:
+    """Suffixes with `size` words or more left in their text: row, first word, run, and a hash of the path to each depth."""
+
+    row: np.ndarray
+    at: np.ndarray
+    run: np.ndarray
+    paths: list[np.ndarray]
+    check: np.ndarray  # a second hash of the longest path
+    places: np.ndarray  # one run for each place where it marks suffixes
+
+
+def suffixes_of(texts: pa.Array, size: int) -> Suffixes:
     words = words_of(texts)
     hashes = word_hashes(words)
     run = size // 2
     runs, reach = window_hashes(hashes, run), size - run + 1
-    whole = window_hashes(hashes, size)
     least = slide(np.minimum, runs, reach)
-    row = words.row_of()[:len(whole)]
-    at = np.arange(len(whole))
+    n = max(len(words) - size + 1, 0)
+    row, at = words.row_of()[:n], np.arange(n)
     inside = at + size <= words.rows[1:][row]
     # A run is in use where it is the least one of a suffix around it.
-    around = np.zeros(len(whole) + 2 * (reach - 1), np.uint64)
-    around[reach - 1:len(whole) + reach - 1] = np.where(inside, least, 0)
-    places = runs[runs == slide(np.maximum, around, reach)] if len(whole) else runs[:0]
+    around = np.zeros(n + 2 * (reach - 1), np.uint64)
+    around[reach - 1:n + reach - 1] = np.where(inside, least, 0)
+    places = runs[runs == slide(np.maximum, around, reach)] if n else runs[:0]
     row, at = row[inside], at[inside]
-    return row, at - words.rows[row], mix(least[at]), whole[at], mix(places)
+    paths = [window_hashes(hashes, depth)[at] for depth in depths(size)]
+    return Suffixes(row, at - words.rows[row], mix(least[at]), paths, window_hashes(mix(hashes), size)[at], mix(places))
+
+
+def path_order(path: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal paths together, and where a new path begins in it."""
+    order = np.argsort(path, kind="stable")
+    same = path[order][1:] == path[order][:-1]
+    if (same & (check[order][1:] != check[order][:-1])).any():
+        order = np.lexsort((check, path))
+        same = path[order][1:] == path[order][:-1]
+    new = np.ones(len(order), bool)
+    new[1:] = ~(same & (check[order][1:] == check[order][:-1]))
+    return order, new
+
+
+def alone(new: np.ndarray) -> np.ndarray:
+    """Which leaves share their node with no other, given where new nodes begin."""
+    return new & np.append(new[1:], True)[:len(new)]
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,17 +118,20 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slices(batch, limit=PORTION_BYTES)
 
 
-def repeated_runs(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """A table of bits, whether runs of each bucket start suffixes in two places or more; and the number of suffixes."""
+def survey(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table of bits, whether runs of each bucket start suffixes in two places or more; and suffixes by depth and bucket of their prefix."""
     part_bits = BUCKET_BITS - PARTS.bit_length() + 1
+    levels = len(depths(size))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prefixes = np.zeros((levels, 1 << PREFIX_BITS), np.int64)
         for batch in portions(batches):
-            found, n = [], np.zeros(PARTS, np.int64)
+            found = []
             for part in slices(batch):
-                row, *_, places = suffixes_of(part.column("text"), size)
-                n[0] += len(row)
-                found.append((places >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32))
+                suffixes = suffixes_of(part.column("text"), size)
+                found.append((suffixes.places >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32))
+                for level, path in enumerate(suffixes.paths):
+                    prefixes[level] += np.bincount(bucket_of(path), minlength=1 << PREFIX_BITS)
             buckets = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint32)
             # Two of a kind say as much as a thousand.
             third = np.zeros(len(buckets), bool)
@@ -96,30 +139,49 @@ def repeated_runs(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
             buckets = buckets[~third]
             cuts = np.searchsorted(buckets, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(part_bits))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([buckets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array(n)],
-                ["part", "buckets", "n"])
+                [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([buckets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array([b""] * PARTS, pa.binary())],
+                ["part", "buckets", "prefixes"])
+        if prefixes.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([b""] * PARTS, pa.binary()), pa.array([p.tobytes() for p in prefixes.reshape(PARTS, -1)], pa.binary())],
+                ["part", "buckets", "prefixes"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
-        total: dict[int, int] = {}
+        prefixes: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, data, n in zip(*[column.to_pylist() for column in batch.columns]):
-                total[part] = total.get(part, 0) + n
+            for part, data, counts in zip(*[column.to_pylist() for column in batch.columns]):
+                if counts:
+                    prefixes[part] = prefixes.get(part, 0) + np.frombuffer(counts, np.int64)
                 seen = tables.setdefault(part, np.zeros(1 << part_bits, np.uint8))
                 buckets = np.frombuffer(data, np.uint32) & np.uint32((1 << part_bits) - 1)
                 again = buckets[1:][buckets[1:] == buckets[:-1]]
                 seen[buckets] = np.minimum(seen[buckets] + 1, 2)
                 seen[again] = 2
         for part, seen in tables.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary()), pa.array([total[part]])], ["part", "bits", "n"])
+            counts = prefixes[part].tobytes() if part in prefixes else b""
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary()), pa.array([counts], pa.binary())], ["part", "bits", "prefixes"])
 
     table = np.zeros((PARTS, 1 << (part_bits - 3)), np.uint8)
-    suffixes = 0
-    parts = texts.select("text").mapInArrow(spread, "part int, buckets binary, n long").repartition(PARTS, "part").mapInArrow(gather, "part int, bits binary, n long")
+    prefixes = np.zeros((PARTS, levels << PREFIX_BITS >> PARTS.bit_length() - 1), np.int64)
+    parts = texts.select("text").mapInArrow(spread, "part int, buckets binary, prefixes binary").repartition(PARTS, "part").mapInArrow(gather, "part int, bits binary, prefixes binary")
     for row in parts.toLocalIterator():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-        suffixes += row["n"]
-    return table.ravel(), suffixes
+        if row["prefixes"]:
+            prefixes[row["part"]] = np.frombuffer(row["prefixes"], np.int64)
+    return table.ravel(), prefixes.reshape(levels, -1)
+
+
+def bucket_of(path: np.ndarray) -> np.ndarray:
+    return (path >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
+
+
+def group_of(paths: list[np.ndarray], grows: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each suffix: that of its shortest prefix that need not grow."""
+    prefix = paths[-1]
+    for level in range(len(paths) - 2, -1, -1):
+        prefix = np.where(grows[level][bucket_of(paths[level])], prefix, paths[level])
+    return (mix(prefix) % np.uint64(groups)).astype(np.int32)
 
 
 def intervals(owner: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,39 +201,40 @@ def pack(*columns: np.ndarray) -> bytes:
 def dealt_suffixes(texts: DataFrame, size: int) -> DataFrame:
     """Suffixes that may repeat, packed by `group`, and the spans `known` to repeat within a batch."""
     spark = texts.sparkSession
-    bits, n = repeated_runs(texts, size)
-    table = spark.sparkContext.broadcast(bits)
+    bits, prefixes = survey(texts, size)
+    n = int(prefixes[0].sum())
     groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n // GROUP_SUFFIXES + 1)
+    table = spark.sparkContext.broadcast((bits, prefixes > n // (groups * PREFIXES_IN_GROUP)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
+        bits, grows = table.value
         for batch in portions(batches):
             found = []
             for part in slices(batch):
-                row, at, run, whole, _ = suffixes_of(part.column("text"), size)
-                bucket = run >> np.uint64(64 - BUCKET_BITS)
+                suffixes = suffixes_of(part.column("text"), size)
+                bucket = suffixes.run >> np.uint64(64 - BUCKET_BITS)
                 held = (bits[bucket >> np.uint64(3)] >> (np.uint64(7) - (bucket & np.uint64(7))).astype(np.uint8)) & 1 > 0
-                found.append((part.column("id").to_numpy()[row[held]], at[held].astype(np.int32), (mix(whole[held]) % np.uint64(groups)).astype(np.int32), whole[held]))
-            owner, at, group, whole = map(np.concatenate, zip(*found))
-            order = np.argsort(whole, kind="stable")
-            owner, at, group, whole = owner[order], at[order], group[order], whole[order]
-            first = np.concatenate([[True], whole[1:] != whole[:-1]])[:len(whole)]
-            alone = first & np.concatenate([first[1:], [True]])[:len(whole)]
+                paths = [path[held] for path in suffixes.paths]
+                found.append((part.column("id").to_numpy()[suffixes.row[held]], suffixes.at[held].astype(np.int32), group_of(paths, grows, groups), paths[-1], suffixes.check[held]))
+            owner, at, group, path, check = map(np.concatenate, zip(*found))
+            order, first = path_order(path, check)
+            owner, at, group, path, check = owner[order], at[order], group[order], path[order], check[order]
+            single = alone(first)
             # Repeats within the batch are settled here; one of each goes on, for the sake of other batches.
-            known_owner, known_at, known_end = intervals(owner[~alone], at[~alone], size)
+            known_owner, known_at, known_end = intervals(owner[~single], at[~single], size)
             known_group = (mix(known_owner.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
-            settled = ~alone[first]
-            owner, at, group, whole = owner[first], at[first], group[first], whole[first]
+            settled = ~single[first]
+            owner, at, group, path, check = owner[first], at[first], group[first], path[first], check[first]
             at = np.where(settled, -1, at).astype(np.int32)
             order, known = np.argsort(group, kind="stable"), np.argsort(known_group, kind="stable")
-            owner, at, group, whole = owner[order], at[order], group[order], whole[order]
+            owner, at, group, path, check = owner[order], at[order], group[order], path[order], check[order]
             known_owner, known_at, known_end, known_group = known_owner[known], known_at[known].astype(np.int32), known_end[known].astype(np.int32), known_group[known]
             numbers = np.arange(groups + 1)
             cuts, known_cuts = np.searchsorted(group, numbers), np.searchsorted(known_group, numbers)
             used = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(known_cuts) > 0))
             yield pa.RecordBatch.from_arrays([
                 pa.array(used.astype(np.int32)),
-                pa.array([pack(whole[a:b], owner[a:b], at[a:b]) for a, b in zip(cuts[used], cuts[used + 1])], pa.binary()),
+                pa.array([pack(path[a:b], check[a:b], owner[a:b], at[a:b]) for a, b in zip(cuts[used], cuts[used + 1])], pa.binary()),
                 pa.array([pack(known_owner[a:b], known_at[a:b], known_end[a:b]) for a, b in zip(known_cuts[used], known_cuts[used + 1])], pa.binary()),
             ], ["group", "suffixes", "known"])
 
@@ -195,14 +258,10 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
         return [np.concatenate(c) for c in columns]
 
     def subtree(group: pa.Table) -> pa.Table:
-        whole, owner, at = unpack(group.column("suffixes").to_pylist(), np.uint64, np.int64, np.int32)
-        order = np.argsort(whole, kind="stable")
-        whole, owner, at = whole[order], owner[order], at[order]
-        same = whole[1:] == whole[:-1]
-        deep = np.zeros(len(whole), bool)
-        deep[1:] |= same
-        deep[:-1] |= same
-        deep &= at >= 0
+        path, check, owner, at = unpack(group.column("suffixes").to_pylist(), np.uint64, np.uint64, np.int64, np.int32)
+        order, new = path_order(path, check)
+        owner, at = owner[order], at[order]
+        deep = ~alone(new) & (at >= 0)
         found = intervals(owner[deep], at[deep], size)
         known = unpack(group.column("known").to_pylist(), np.int64, np.int32, np.int32)
         columns = [np.concatenate([a, b]).astype(kind) for a, b, kind in zip(found, known, (np.int64, np.int32, np.int32))]
@@ -230,9 +289,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35) -> DataF
     names. NULL texts stay NULL and hold no words. Repeated rows repeat each
     other, so they lose everything if they have `size` words.
     """
-    kept = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "_id", "_spans")]
-    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept]).withColumn("_id", F.xxhash64(F.col(text)))
-    spans = checkpointed(repeated_spans(rows.select(F.col("_id").alias("id"), F.col(text).alias("text")), size)).withColumnsRenamed({"id": "_id", "spans": "_spans"})
+    kept = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed")]
+    text_id, spans_name = spare_name("id", docs.columns), spare_name("spans", docs.columns)
+    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept]).withColumn(text_id, F.xxhash64(F.col(text)))
+    spans = checkpointed(repeated_spans(rows.select(F.col(text_id).alias("id"), F.col(text).alias("text")), size)).withColumnsRenamed({"id": text_id, "spans": spans_name})
     schema = T.StructType([*kept, T.StructField("n_words", T.LongType(), False), T.StructField("n_removed", T.LongType(), False)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +301,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35) -> DataF
                 column = part.column(text)
                 words = words_of(column)
                 n = np.diff(words.rows)
-                spans = part.column("_spans").to_pylist()
+                spans = part.column(spans_name).to_pylist()
                 gone = np.concatenate([covered(k, s) for k, s in zip(n, spans)]) if len(words) else np.zeros(0, bool)
                 data, offsets = text_bytes(column)
                 # A word's stretch goes on to the next word of its text, or to the text's end.
@@ -260,4 +320,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = 35) -> DataF
                     [texts if f.name == text else part.column(f.name) for f in kept] + [pa.array(n.astype(np.int64)), pa.array(np.diff(removed).astype(np.int64))],
                     schema.names)
 
-    return rows.join(spans, "_id", "left").select(*[f"`{f.name}`" for f in kept], "_spans").mapInArrow(cut, schema)
+    return rows.join(spans, text_id, "left").select(*[f"`{f.name}`" for f in kept], spans_name).mapInArrow(cut, schema)
