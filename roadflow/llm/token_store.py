@@ -160,16 +160,21 @@ def encode_slices(encoder: PieceEncoder, part: pa.RecordBatch, end_id: int) -> t
 
 
 def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair in rounds: symbols, where each document's symbols begin, rules (pairs of symbols), and their lengths."""
+    """Re-Pair in rounds: symbols, where each document's symbols begin, rules (pairs of symbols), and their lengths.
+
+    A pair that was too rare once only gets rarer, so after the first round
+    only pairs with a new symbol, and those that had to wait, are counted.
+    """
     symbols, rules = ids.astype(np.uint64), []
     last = np.zeros(len(ids), bool)
     last[starts[1:] - 1] = True
     next_rule = first_rule
+    live = np.ones(max(len(ids) - 1, 0), bool)
     for _ in range(ROUNDS):
-        pairs = (symbols[:-1] << KEY_BITS) | symbols[1:]
         # The end id stands alone, so that no rule crosses it.
-        open_pairs = ~(last[:-1] | last[1:])
-        ordered = np.sort(pairs[open_pairs])
+        place = np.flatnonzero(live & ~(last[:-1] | last[1:]))
+        pairs = (symbols.take(place) << KEY_BITS) | symbols.take(place + 1)
+        ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, np.int64)
         counts = np.diff(edges)
         often = np.flatnonzero(counts >= MIN_COUNT)
@@ -182,13 +187,19 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
         table = np.full(1 << TABLE_BITS, -1, np.int32)
         table[cell(chosen)] = np.arange(len(chosen))
         number = table.take(cell(pairs))
-        at = np.flatnonzero(open_pairs & (number >= 0))
-        at = at[chosen.take(number.take(at)) == pairs.take(at)]
+        met = np.flatnonzero(number >= 0)
+        place, number = place.take(met), number.take(met)
+        right = chosen.take(number) == pairs.take(met)
+        waiting, right = place[~right], np.flatnonzero(right)
+        at, number = place.take(right), number.take(right)
         # In a row of overlapping pairs each second one is replaced.
-        new = np.concatenate([[True], at[1:] != at[:-1] + 1])[:len(at)]
-        begin = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - begin) % 2 == 0]
-        number = number.take(at)
+        after = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
+        row = np.flatnonzero(np.diff(after, prepend=-1) != 1)
+        in_row = np.arange(len(after)) - np.repeat(row, np.diff(row, append=len(after)))
+        left = np.ones(len(at), bool)
+        left[after[in_row & 1 == 0]] = False
+        left = np.flatnonzero(left)
+        at, number = at.take(left), number.take(left)
         seen = np.bincount(number, minlength=len(chosen)) > 0
         used, rule = np.flatnonzero(seen), (np.cumsum(seen) - 1).take(number)
         rules.append(np.stack([chosen[used] >> KEY_BITS, chosen[used] & ((np.uint64(1) << KEY_BITS) - np.uint64(1))], 1))
@@ -196,7 +207,12 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
         next_rule += len(used)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        keep = np.flatnonzero(keep)
+        live = np.zeros(len(symbols), np.uint8)
+        live[waiting] = 1
+        live[at] = 2
+        symbols, last, live = symbols.take(keep), last.take(keep), live.take(keep)
+        live = (live[:-1] > 0) | (live[1:] > 1)
     rules = np.concatenate(rules).astype(np.int32) if rules else np.zeros((0, 2), np.int32)
     flat, offsets = expansions(rules, first_rule)
     return symbols.astype(np.int32), np.concatenate([[0], np.flatnonzero(last) + 1]), rules, np.diff(offsets)
