@@ -13,17 +13,21 @@ Spark rules shape the layout:
   window), which Spark supports since 3.4;
 - a windowed aggregate cannot feed another aggregate in update mode, so the
   passage changelog is published to a topic (or files) and the speed and
-  presence jobs read it back, as separate queries.
+  presence jobs read it back, as separate queries;
+- "the next read of the same plate" is an analytic function as well, so
+  traversals are found in each micro-batch, together with the reads that
+  earlier ones left open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.fs import make_dirs
 from roadflow.functions.speed import rounded_speed_kmh, speed_kmh, step_speed_kmh, travel_seconds
 from roadflow.operators.limits import over_limit
 from roadflow.operators.matching import match_sections
@@ -232,31 +236,57 @@ def gate_count_stream(reads: DataFrame, delay: str = DELAY, window: str = FLOW_W
     )
 
 
-def traversal_stream(reads: DataFrame, road_sections: DataFrame, max_travel: str = "2 hours", delay: str = DELAY) -> DataFrame:
-    """Every section traversal of a real plate, once neither of its reads can change (append mode).
+OPEN_READS = "read_id long, plate long, gate int, ts timestamp"
+TRAVERSALS = ("entry_read_id long, exit_read_id long, plate long, entry_gate int, exit_gate int, length_km double, "
+              "departed_at timestamp, arrived_at timestamp, travel_s long, speed_kmh double")
 
-    A read at a section's entry gate is joined with the later reads at either
-    gate within `max_travel`; it began a traversal if the next of them is at the
-    exit gate. Slow drives are found as well, and re-sent copies change nothing. The
-    time bound of the join lets Spark drop reads as the watermark passes them.
+
+def next_gate_traversals(reads: DataFrame, road_sections: DataFrame, max_travel: str = "2 hours") -> DataFrame:
+    """Every traversal of a section: a read at its entry gate whose next read at either gate is at the exit gate.
+
+    Slow drives of up to `max_travel` are found as well. Copies of a read
+    follow each other, and only the last one is followed by another read.
     """
-    located = with_lateness(reads, "ts", delay).filter("ts IS NOT NULL AND gate IS NOT NULL AND plate != 0")
     gates = road_sections.select("entry_gate", "exit_gate", F.lit(None).cast("double").alias("length_km"))
-    matched = match_sections(located.select("read_id", "plate", "gate", "ts"), gates).filter("entry_gate IS NOT NULL")
-    entered = matched.filter("gate = entry_gate").select(
-        F.col("read_id").alias("entry_read_id"), "plate", "entry_gate", "exit_gate", F.col("ts").alias("departed_at"))
-    later = matched.select(*[F.col(c).alias(f"later_{c}") for c in ("plate", "entry_gate", "exit_gate", "ts", "read_id", "gate")])
-    pairs = entered.join(later, F.expr(f"""
-        plate = later_plate AND entry_gate = later_entry_gate AND exit_gate = later_exit_gate
-        AND later_ts >= departed_at AND later_ts <= departed_at + INTERVAL {max_travel}
-        AND (later_ts > departed_at OR later_read_id > entry_read_id)"""))
-    following = pairs.groupBy("entry_read_id", "plate", "entry_gate", "exit_gate", "departed_at").agg(
-        F.min(F.struct("later_ts", "later_read_id", "later_gate")).alias("next"))
-    travel = travel_seconds("departed_at", "arrived_at")
-    return following.filter("next.later_gate = exit_gate").join(sized_broadcast(distinct_sections(road_sections)), ["entry_gate", "exit_gate"]).select(
-        "entry_read_id", F.col("next.later_read_id").alias("exit_read_id"), "plate", "entry_gate", "exit_gate", "length_km",
-        "departed_at", F.col("next.later_ts").alias("arrived_at"),
-    ).withColumn("travel_s", travel).withColumn("speed_kmh", step_speed_kmh("length_km", "travel_s"))
+    matched = match_sections(reads.repartition("plate"), gates).filter("entry_gate IS NOT NULL")
+    following = F.lead(F.struct("ts", "read_id", "gate")).over(Window.partitionBy("plate", "entry_gate", "exit_gate").orderBy("ts", "read_id"))
+    found = matched.drop("length_km").withColumn("next", following).filter(
+        f"gate = entry_gate AND next.gate = exit_gate AND next.read_id != read_id AND next.ts <= ts + INTERVAL {max_travel}")
+    return found.join(sized_broadcast(distinct_sections(road_sections)), ["entry_gate", "exit_gate"]).select(
+        F.col("read_id").alias("entry_read_id"), F.col("next.read_id").alias("exit_read_id"), "plate", "entry_gate", "exit_gate",
+        "length_km", F.col("ts").alias("departed_at"), F.col("next.ts").alias("arrived_at"),
+    ).withColumn("travel_s", travel_seconds("departed_at", "arrived_at")).withColumn("speed_kmh", step_speed_kmh("length_km", "travel_s"))
+
+
+def traversal_writer(road_sections: DataFrame, table_path: str, open_path: str, max_travel: str = "2 hours",
+                     delay: str = DELAY) -> BatchWriter:
+    """A batch writer that appends each traversal of a real plate to a table, once no read in time can change it.
+
+    A read is late, and left out, if it lies `delay` or more behind the latest
+    one of all earlier batches. Reads that may still belong to a traversal are
+    kept under `open_path` for the next batch: those of the last `max_travel`
+    and `delay`, however long the stream runs. Two folders take turns, so a
+    batch that runs again finds what the one before it left.
+    """
+    append = sinks.batch_folder_writer(table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before, after = (f"{open_path}/{n % 2}" for n in (batch_id + 1, batch_id))
+        make_dirs(spark, before)
+        held = spark.read.schema(OPEN_READS).parquet(before)
+        usable = batch.select("read_id", "plate", "gate", "ts").filter("ts IS NOT NULL AND gate IS NOT NULL AND plate != 0")
+        # The latest read is always among those kept.
+        newest = lambda df: df.agg(F.max(F.unix_micros("ts"))).first()[0]
+        earlier, latest = newest(held), newest(usable)
+        settled = lambda micros: F.timestamp_micros(F.lit(micros).cast("long")) - F.expr(f"INTERVAL {delay}")
+        if earlier is not None:
+            usable, latest = usable.filter(F.col("ts") > settled(earlier)), max(earlier, latest or earlier)
+        reads = held.unionByName(usable)
+        done = next_gate_traversals(reads, road_sections, max_travel).filter(F.col("arrived_at") <= settled(latest))
+        append(done if earlier is None else done.filter(F.col("arrived_at") > settled(earlier)), batch_id)
+        reads.filter(F.col("ts") >= settled(latest) - F.expr(f"INTERVAL {max_travel}")).write.mode("overwrite").parquet(after)
+    return write
 
 
 INGEST_KEY = ["plate", "gate", "lane", "ts", "country"]
@@ -334,8 +364,8 @@ def run_gate_counts(reads: DataFrame, table_path: str, checkpoint: str, availabl
 def run_traversals(reads: DataFrame, road_sections: DataFrame, table_path: str, checkpoint: str,
                    available_now: bool = False, max_travel: str = "2 hours") -> StreamingQuery:
     """Append every section traversal to a table, once."""
-    return sinks.start(traversal_stream(reads, road_sections, max_travel), sinks.batch_folder_writer(table_path), checkpoint,
-                       output_mode="append", available_now=available_now)
+    writer = traversal_writer(road_sections, table_path, f"{checkpoint}/open", max_travel)
+    return sinks.start(reads, writer, f"{checkpoint}/query", output_mode="append", available_now=available_now)
 
 
 def run_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,

@@ -42,6 +42,18 @@ def test_slow_drives_are_traversals_however_the_stream_is_cut(spark, scratch, cu
     assert got == [(1, 2, 25.7, 2400), (2, 3, 4.0, 240), (2, 3, 5.0, 240), (5, 6, 25.7, 300)]
 
 
+def test_only_reads_of_the_last_hours_are_kept_for_the_next_run(spark, scratch):
+    rows = [read(i, 7, 1 + i % 2, 60 * i) for i in range(20)]
+    sections = spark.createDataFrame(SECTIONS, "entry_gate int, exit_gate int, length_km double")
+    kept = []
+    for n in (10, 20):
+        land(spark.createDataFrame(rows[n - 10:n], PLATE_READS), f"{scratch}/in", f"part-{n}")
+        jobs.run_traversals(read_plate_read_files(spark, f"{scratch}/in"), sections, f"{scratch}/out", f"{scratch}/state", True).awaitTermination()
+        kept.append(sorted(r[0] for r in spark.read.parquet(f"{scratch}/state/open/{len(kept)}").select("read_id").collect()))
+    assert kept == [[7, 8, 9], [17, 18, 19]]
+    assert spark.read.parquet(f"{scratch}/out").count() == 9
+
+
 def split_into_trips(rows):
     found, reads = set(), {}
     for read_id, plate, gate, _, ts, *_ in rows:
