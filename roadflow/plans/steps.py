@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadflow.functions.text import normalize_country
+from roadflow.operators.ordering import dealt_by
+from roadflow.operators.reads import unique_reads
 from roadflow.operators.sections import gate_roads, sized_broadcast
 from roadflow.operators.steps import located_reads, plate_steps, section_steps
 from roadflow.plans.common import reads_and_sections
+from roadflow.sources.tables import read_plate_reads, read_road_sections
 
 SECTION = ["entry_gate", "exit_gate"]
 
@@ -37,9 +40,12 @@ sp AS (SELECT *, length_km * 3600 / NULLIF(travel_s, 0) AS speed_kmh FROM st)
 
 def section_steps_of(spark: SparkSession, tables_dir: str, real_plates: bool = False) -> DataFrame:
     """Section steps of all plates, or of real ones only (plate 0 then never reaches the window)."""
-    reads, sections = reads_and_sections(spark, tables_dir)
     if real_plates:
-        return section_steps(plate_steps(located_reads(reads.filter(F.col("plate") != 0)), bucket_seconds=None), sections)
+        table = read_plate_reads(spark, tables_dir).drop("received_at")
+        # One shuffle by plate serves the dropping of copies, the order of reads and later steps by plate.
+        reads = unique_reads(dealt_by(located_reads(table.filter(F.col("plate") != 0)), ["plate"], table))
+        return section_steps(plate_steps(reads, bucket_seconds=None), read_road_sections(spark, tables_dir))
+    reads, sections = reads_and_sections(spark, tables_dir)
     return section_steps(plate_steps(located_reads(reads)), sections)
 
 

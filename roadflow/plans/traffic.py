@@ -77,6 +77,11 @@ FROM j WHERE speed_kmh > limit_kmh
 PLACES = {"all": [], "road": ["road"], "section": ["road", "entry_gate", "exit_gate"]}
 TIMES = {"all": [], "day": ["day"], "hour": ["hour"], "day_hour": ["day", "hour"]}
 CUBE = [*PLACES["section"], *TIMES["day_hour"], "country"]
+# Each mix of place, time and country is the beginning of one of these orders.
+ORDERS = [
+    CUBE, ["day", "road", "hour", "country"], ["hour", "road", "entry_gate", "exit_gate", "country"], ["country", "road", "entry_gate", "exit_gate", "day"],
+    ["day", "hour", "country"], ["day", "country", "road"], ["hour", "country", "road"],
+]
 
 
 def cube(steps: DataFrame, road_sections: DataFrame) -> DataFrame:
@@ -84,27 +89,42 @@ def cube(steps: DataFrame, road_sections: DataFrame) -> DataFrame:
 
     The columns place_level, time_level and by_country say which columns a row
     is grouped by; the others are NULL. A NULL in a column in use is a group of its own.
-    All subtotals come from one table of what each plate did on a section in an
-    hour, in one pass. A section on two roads, or with two lengths, counts for each.
+    A section on two roads, or with two lengths, counts for each.
+
+    A plate's rows are put in a few orders, which show where it enters a group
+    for the first time. So vehicles are counted by adding up, and only groups
+    are shuffled, not the plates in each of them.
     """
     roads = sized_broadcast(road_sections.select(*SECTION, "road").distinct())
     on_roads = steps.join(roads, [steps[c].eqNullSafe(roads[c]) for c in SECTION]).select(
         "plate", "road", *[steps[c] for c in SECTION[:2]], F.to_date("arrived_at").alias("day"), F.hour("arrived_at").alias("hour"),
         normalize_country("country").alias("country"), "speed_kmh")
     driven = on_roads.groupBy("plate", *CUBE).agg(F.count(F.lit(1)).alias("steps"), F.sum("speed_kmh").alias("kmh"), F.count("speed_kmh").alias("timed"))
-    sets = [[*place, *time, *country] for place in PLACES.values() for time in TIMES.values() for country in ([], ["country"])]
+    for i, order in enumerate(ORDERS):
+        # How many columns of this order a row shares with the plate's row before it, or -1 for the plate's first row.
+        last = F.lag(F.struct(*order)).over(Window.partitionBy("plate").orderBy(*order))
+        shared = F.when(F.col("_last").isNull(), -1)
+        for n, column in enumerate(order):
+            shared = shared.when(~F.col(f"_last.{column}").eqNullSafe(F.col(column)), n)
+        driven = driven.withColumn("_last", last).withColumn(f"_shared{i}", shared.otherwise(len(order))).drop("_last")
+
+    levels = [(place, time, by_country) for place in PLACES for time in TIMES for by_country in (False, True)]
+    columns = [[*PLACES[place], *TIMES[time], *["country"] * by_country] for place, time, by_country in levels]
+
+    def enters(group: list[str]) -> Column:
+        i = next(i for i, order in enumerate(ORDERS) if set(order[:len(group)]) == set(group))
+        return (F.col(f"_shared{i}") < len(group)).cast("int") if group else (F.col("_shared0") < 0).cast("int")
 
     def used(column: str) -> Column:
-        return F.grouping(column) == 0
-
-    levels = [
-        F.when(used("entry_gate"), "section").when(used("road"), "road").otherwise("all").alias("place_level"),
-        F.when(used("day") & used("hour"), "day_hour").when(used("day"), "day").when(used("hour"), "hour").otherwise("all").alias("time_level"),
-        used("country").alias("by_country")]
-    return driven.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE).agg(
-        *levels, F.sum("steps").alias("traversals"), F.countDistinct("plate").alias("vehicles"),
-        F.try_divide(F.sum("kmh"), F.sum("timed")).alias("mean_speed_kmh"),
-    ).where("traversals > 0").select("place_level", "time_level", "by_country", *CUBE, "traversals", "vehicles", "mean_speed_kmh")
+        return F.when(F.col("level").isin([i for i, group in enumerate(columns) if column in group]), F.col(column)).alias(column)
+
+    def named(part: int) -> Column:
+        return F.get(F.array(*[F.lit(level[part]) for level in levels]), F.col("level"))
+
+    each = driven.select("*", F.posexplode(F.array(*map(enters, columns))).alias("level", "vehicles"))
+    return each.select("level", *map(used, CUBE), "vehicles", "steps", "kmh", "timed").groupBy("level", *CUBE).agg(
+        F.sum("steps").alias("traversals"), F.sum("vehicles").alias("vehicles"), F.try_divide(F.sum("kmh"), F.sum("timed")).alias("mean_speed_kmh"),
+    ).select(named(0).alias("place_level"), named(1).alias("time_level"), named(2).alias("by_country"), *CUBE, "traversals", "vehicles", "mean_speed_kmh")
 
 
 def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
