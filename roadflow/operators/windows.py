@@ -20,6 +20,21 @@ PASSAGE_GROUP = ["window_start", "plate", "entry_gate", "exit_gate"]
 PASSAGE_KEY = ["plate", "entry_gate", "exit_gate", "departed_at", "arrived_at"]
 
 
+def with_windows(rows: DataFrame, size: str, slide: str) -> DataFrame:
+    """Each row once for every window that holds its `ts`, with `window_start` and `window_end`.
+
+    For tables. Rows stay in their task, so those dealt by plate and section can
+    be grouped in their windows without a shuffle; with `window()`, which streams
+    need, Spark loses track of how rows are dealt.
+    """
+    at = F.unix_micros("ts")
+    length, step = (F.unix_micros(F.timestamp_micros(F.lit(0).cast("long")) + F.expr(f"INTERVAL {span}")) for span in (size, slide))
+    last = at - F.pmod(at, step)
+    first = last - F.floor((last + length - at - 1) / step) * step
+    each = rows.withColumn("_start", F.explode(F.sequence(first, last, step)))
+    return each.withColumns({"window_start": F.timestamp_micros("_start"), "window_end": F.timestamp_micros(F.col("_start") + length)}).drop("_start")
+
+
 def windowed_passages(matched: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
     """Per window, plate and section: first and last sighting and count.
 
@@ -27,14 +42,12 @@ def windowed_passages(matched: DataFrame, size: str = SIZE, slide: str = SLIDE)
     time are ignored. Works in batch and as a streaming aggregation.
     """
     rows = matched.filter(F.col("entry_gate").isNotNull() & F.col("ts").isNotNull())
-    return (
-        rows.groupBy(F.window("ts", size, slide).alias("w"), "plate", "entry_gate", "exit_gate", "length_km")
-        .agg(F.min("ts").alias("departed_at"), F.max("ts").alias("arrived_at"), F.count("ts").alias("sightings"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "plate", "entry_gate", "exit_gate", "length_km", "departed_at", "arrived_at", "sightings",
-        )
-    )
+    seen = [F.min("ts").alias("departed_at"), F.max("ts").alias("arrived_at"), F.count("ts").alias("sightings")]
+    columns = ["window_start", "window_end", "plate", "entry_gate", "exit_gate", "length_km"]
+    if rows.isStreaming:
+        grouped = rows.groupBy(F.window("ts", size, slide).alias("w"), *columns[2:]).agg(*seen)
+        return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *columns[2:], "departed_at", "arrived_at", "sightings")
+    return with_windows(rows, size, slide).groupBy(*columns).agg(*seen)
 
 
 def passage_updates(
@@ -45,15 +58,11 @@ def passage_updates(
     For each read and each window and section it falls in: the passage of
     that window, plate and section over the reads up to and including it in
     (ts, read_id) order, as a running count and minimum. Groups are confined
-    to one time window; those of plate 0 are split further by time.
+    to one time window; those of plate 0 are split further by time, unless
+    `bucket_seconds` is None.
     """
     rows = matched.filter(F.col("entry_gate").isNotNull() & F.col("ts").isNotNull())
-    windowed = rows.select(
-        "read_id", "plate", "entry_gate", "exit_gate", "length_km", "ts",
-        F.window("ts", size, slide).alias("w"),
-    ).select(
-        "*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.lit(1).alias("_one")
-    ).drop("w")
+    windowed = with_windows(rows.select("read_id", "plate", "entry_gate", "exit_gate", "length_km", "ts"), size, slide).withColumn("_one", F.lit(1))
     running = with_running(
         windowed, PASSAGE_GROUP, ["ts", "read_id"],
         {"sightings": ("sum", "_one"), "departed_at": ("min", "ts")},

@@ -5,29 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import windows as W
-from roadflow.operators.matching import match_sections
-from roadflow.plans.common import reads_and_sections, traversals_of
+from roadflow.plans.common import matched_reads, traversals_of
 from roadflow.plans.reports import PASSAGES_SQL
 
 
-def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reads, sections = reads_and_sections(spark, tables_dir)
-    return match_sections(reads.select("read_id", "plate", "gate", "ts"), sections)
-
-
 def windowed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sliding 20-minute window, plate and section: first and last sighting and count."""
-    return W.windowed_passages(_matched(spark, tables_dir))
+    return W.windowed_passages(matched_reads(spark, tables_dir))
 
 
 def passage_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changelog of windowed passages, one update per read, window and section."""
-    return W.passage_updates(_matched(spark, tables_dir))
+    return W.passage_updates(matched_reads(spark, tables_dir), bucket_seconds=None)
 
 
 def section_presence_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net section presence per arrival window, each read taken as its own micro-batch."""
-    updates = W.passage_updates(_matched(spark, tables_dir))
+    updates = W.passage_updates(matched_reads(spark, tables_dir), bucket_seconds=None)
     return W.presence_from_updates(updates)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from roadflow.operators import ordering
-from roadflow.plans import traffic
+from roadflow.plans import traffic, windows
 from roadflow.schemas import PLATE_READS
 
 START = datetime(2021, 3, 1, 8)
@@ -34,3 +34,7 @@ def test_large_tables_are_dealt_to_more_tasks(spark, tables, monkeypatch):
 
 def test_traffic_cube_shuffles_no_plates_to_count_vehicles(spark, tables):
     assert shuffles_of_reads(traffic.traffic_cube(spark, tables)) == 1
+
+
+def test_windowed_passages_shuffle_reads_once(spark, tables):
+    assert shuffles_of_reads(windows.windowed_passages(spark, tables)) == 1
