@@ -5,6 +5,8 @@ These are the first checks a data team runs on a new delivery of reads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -189,24 +191,18 @@ GROUP BY gate
 def export_plate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per column of plate_reads: type, rows, non-null and distinct values.
 
-    All counts come from one scan and one aggregate.
+    Each column is read and counted on its own, so no task holds the values of
+    more than one.
     """
     reads = read_plate_reads(spark, tables_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name in reads.columns:
-        aggs += [F.count(name).alias(f"nn_{name}"), F.countDistinct(name).alias(f"nd_{name}")]
-    stats = reads.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(dtype).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"nn_{name}").alias("non_null"),
-            F.col(f"nd_{name}").alias("distinct_values"),
-        )
-        for name, dtype in reads.dtypes
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+
+    def profile(name: str, dtype: str) -> DataFrame:
+        n = F.coalesce(F.sum("n"), F.lit(0))
+        return reads.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"), n.alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"), F.count("value").alias("distinct_values"))
+
+    return reduce(DataFrame.unionAll, [profile(*column) for column in reads.dtypes])
 
 
 EXPORT_PLATE_PROFILE_SQL = """

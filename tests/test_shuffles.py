@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from roadflow.operators import ordering
-from roadflow.plans import traffic, windows
+from roadflow.plans import explore, traffic, windows
 from roadflow.schemas import PLATE_READS
 
 START = datetime(2021, 3, 1, 8)
@@ -38,3 +38,9 @@ def test_traffic_cube_shuffles_no_plates_to_count_vehicles(spark, tables):
 
 def test_windowed_passages_shuffle_reads_once(spark, tables):
     assert shuffles_of_reads(windows.windowed_passages(spark, tables)) == 1
+
+
+def test_profile_counts_each_column_on_its_own(spark, tables):
+    profile = explore.export_plate_profile(spark, tables)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [(r[0], *r[2:]) for r in profile.collect()][:3] == [("read_id", 60, 60, 60), ("plate", 60, 60, 7), ("gate", 60, 60, 3)]
