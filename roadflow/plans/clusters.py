@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.clustering import (
@@ -14,23 +14,21 @@ from roadflow.operators.clustering import (
     fit_vehicle_clusters,
     vehicle_features,
 )
-from roadflow.operators.matching import match_sections
 from roadflow.operators.passages import plate_passages, traversals
-from roadflow.plans.common import reads_and_sections
+from roadflow.plans.common import matched_reads
 from roadflow.session import checkpointed, work_dir
 
 DEFAULT_SPLIT = "2021-03-05 00:00:00"
 
 
-def features_of(reads: DataFrame, sections: DataFrame) -> DataFrame:
-    matched = match_sections(reads.select("read_id", "plate", "gate", "ts"), sections)
-    return vehicle_features(traversals(plate_passages(matched)))
+def features_of(spark: SparkSession, tables_dir: str, only: Column | None = None) -> DataFrame:
+    """Features of every plate, from all reads or `only` some."""
+    return vehicle_features(traversals(plate_passages(matched_reads(spark, tables_dir, only))))
 
 
 def vehicle_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Cluster plates by mean traversal speed and count; the model and centres are saved."""
-    reads, sections = reads_and_sections(spark, tables_dir)
-    features = checkpointed(features_of(reads, sections))
+    features = checkpointed(features_of(spark, tables_dir))
     out = work_dir(spark, "vehicle_clusters")
     model = fit_vehicle_clusters(features, os.path.join(out, "model"), k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
@@ -44,12 +42,11 @@ def assign_vehicle_clusters(
     spark: SparkSession, tables_dir: str, split: str | datetime = DEFAULT_SPLIT, k: int = 4
 ) -> DataFrame:
     """Fit on reads before `split`, save the model, then score the later reads with the saved model."""
-    reads, sections = reads_and_sections(spark, tables_dir)
     cut = F.lit(str(split)).cast("timestamp")
     out = work_dir(spark, "assign_vehicle_clusters")
     model_path = os.path.join(out, "model")
-    early = checkpointed(features_of(reads.filter(F.col("ts") < cut), sections))
+    early = checkpointed(features_of(spark, tables_dir, F.col("ts") < cut))
     model = fit_vehicle_clusters(early, model_path, k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
-    late = features_of(reads.filter(F.col("ts") >= cut), sections)
+    late = features_of(spark, tables_dir, F.col("ts") >= cut)
     return assign_clusters(late, model_path)

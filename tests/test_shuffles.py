@@ -3,9 +3,10 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.operators import ordering
-from roadflow.plans import explore, traffic, windows
+from roadflow.plans import clusters, explore, traffic, windows
 from roadflow.schemas import PLATE_READS
 
 START = datetime(2021, 3, 1, 8)
@@ -44,3 +45,8 @@ def test_profile_counts_each_column_on_its_own(spark, tables):
     profile = explore.export_plate_profile(spark, tables)
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
     assert [(r[0], *r[2:]) for r in profile.collect()][:3] == [("read_id", 60, 60, 60), ("plate", 60, 60, 7), ("gate", 60, 60, 3)]
+
+
+def test_vehicle_features_shuffle_reads_once(spark, tables):
+    # A second, small shuffle brings the sections of a plate together.
+    assert shuffles_of_reads(clusters.features_of(spark, tables, F.col("ts").isNotNull())) == 2
