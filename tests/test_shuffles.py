@@ -50,3 +50,7 @@ def test_profile_counts_each_column_on_its_own(spark, tables):
 def test_vehicle_features_shuffle_reads_once(spark, tables):
     # A second, small shuffle brings the sections of a plate together.
     assert shuffles_of_reads(clusters.features_of(spark, tables, F.col("ts").isNotNull())) == 2
+
+
+def test_section_presence_shuffles_reads_once(spark, tables):
+    assert shuffles_of_reads(windows.section_presence_batch(spark, tables)) == 1
