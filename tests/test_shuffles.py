@@ -54,3 +54,7 @@ def test_vehicle_features_shuffle_reads_once(spark, tables):
 
 def test_section_presence_shuffles_reads_once(spark, tables):
     assert shuffles_of_reads(windows.section_presence_batch(spark, tables)) == 1
+
+
+def test_passage_updates_shuffle_reads_once(spark, tables):
+    assert shuffles_of_reads(windows.passage_updates(spark, tables)) == 1
