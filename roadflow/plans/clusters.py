@@ -24,24 +24,26 @@ from roadflow.sources.tables import read_plate_reads
 DEFAULT_SPLIT = "2021-03-05 00:00:00"
 
 
-def features_of(spark: SparkSession, tables_dir: str, only: Column | None = None) -> DataFrame:
-    """Features of every plate, from all reads or `only` some.
+def features_of(reads: DataFrame, sections: DataFrame) -> DataFrame:
+    matched = match_sections(reads.select("read_id", "plate", "gate", "ts"), sections)
+    return vehicle_features(traversals(plate_passages(matched)))
+
+
+def table_features(spark: SparkSession, tables_dir: str, only: Column | None = None) -> DataFrame:
+    """Features of every plate, from all reads of the table or `only` some.
 
     k-means starts from the order of rows. Tables that fit a plain shuffle are
     left in theirs, so that their clusters stay as they are.
     """
     if many_parts(read_plate_reads(spark, tables_dir)):
-        matched = matched_reads(spark, tables_dir, only)
-    else:
-        reads, sections = reads_and_sections(spark, tables_dir)
-        chosen = reads if only is None else reads.filter(only)
-        matched = match_sections(chosen.select("read_id", "plate", "gate", "ts"), sections)
-    return vehicle_features(traversals(plate_passages(matched)))
+        return vehicle_features(traversals(plate_passages(matched_reads(spark, tables_dir, only))))
+    reads, sections = reads_and_sections(spark, tables_dir)
+    return features_of(reads if only is None else reads.filter(only), sections)
 
 
 def vehicle_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Cluster plates by mean traversal speed and count; the model and centres are saved."""
-    features = checkpointed(features_of(spark, tables_dir))
+    features = checkpointed(table_features(spark, tables_dir))
     out = work_dir(spark, "vehicle_clusters")
     model = fit_vehicle_clusters(features, os.path.join(out, "model"), k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
@@ -58,8 +60,8 @@ def assign_vehicle_clusters(
     cut = F.lit(str(split)).cast("timestamp")
     out = work_dir(spark, "assign_vehicle_clusters")
     model_path = os.path.join(out, "model")
-    early = checkpointed(features_of(spark, tables_dir, F.col("ts") < cut))
+    early = checkpointed(table_features(spark, tables_dir, F.col("ts") < cut))
     model = fit_vehicle_clusters(early, model_path, k=k)
     cluster_centres(spark, model).write.mode("overwrite").parquet(os.path.join(out, "centres"))
-    late = features_of(spark, tables_dir, F.col("ts") >= cut)
+    late = table_features(spark, tables_dir, F.col("ts") >= cut)
     return assign_clusters(late, model_path)

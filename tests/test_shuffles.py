@@ -50,7 +50,7 @@ def test_profile_counts_each_column_on_its_own(spark, tables):
 def test_vehicle_features_of_large_tables_shuffle_reads_once(spark, tables, monkeypatch):
     monkeypatch.setattr(ordering, "BYTES_PER_TASK", 50)
     # A second, small shuffle brings the sections of a plate together.
-    assert shuffles_of_reads(clusters.features_of(spark, tables, F.col("ts").isNotNull())) == 2
+    assert shuffles_of_reads(clusters.table_features(spark, tables, F.col("ts").isNotNull())) == 2
 
 
 def test_section_presence_shuffles_reads_once(spark, tables):
