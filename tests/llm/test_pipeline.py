@@ -3,6 +3,12 @@
 import random
 
 import corpus_pipeline
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from roadflow.llm import byte_bpe, simhash, substrings, toxicity
+from roadflow.llm.tables import BATCH_BYTES, BATCH_CONF
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,3 +39,34 @@ def test_leaks_go_with_and_without_a_key(spark, scratch):
     rows = [(None, f"so {item} it goes"), (3, f"so {item} it goes"), (3, clean), (None, clean)]
     left = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, rows), scratch)
     assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) == sorted([(3, clean), (None, clean)], key=str)
+
+
+@pytest.mark.parametrize("use", [
+    lambda docs, file: toxicity.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic")),
+    lambda docs, file: simhash.with_fingerprints(docs),
+    lambda docs, file: substrings.remove_repeats(docs),
+    lambda docs, file: byte_bpe.encode(docs, file),
+])
+def test_python_workers_get_long_texts_in_small_batches(spark, scratch, use):
+    with open(scratch + "/ranks", "wb"):
+        pass
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("ab "), 1 << 18).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    def largest():
+        return long.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0]
+
+    docs = documents(spark, [(i, text_of(i)) for i in range(4)])
+    try:
+        spark.conf.unset(BATCH_CONF)
+        use(docs, scratch + "/ranks")
+        assert largest() < BATCH_BYTES + (2 << 20)
+        # A limit that the session already has stays.
+        spark.conf.set(BATCH_CONF, str(20 << 20))
+        use(docs, scratch + "/ranks")
+        assert largest() > 2 * BATCH_BYTES
+    finally:
+        spark.conf.unset(BATCH_CONF)
